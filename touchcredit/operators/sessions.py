@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.dates import minutes_since_epoch
+from touchcredit.schemas import CONVERSION_TYPES
 
 # A user with more events than this is split into time buckets.
 SPLIT_MIN_ROWS = 5_000_000
@@ -30,6 +31,9 @@ MAX_SPLIT_USERS = 10_000
 # Width of the time buckets of a split user.
 BUCKET_MINUTES = 1
 
+SESSION_COLUMNS = ("session_id", "user_id", "session_num", "session_start", "session_end",
+                   "entry_source", "entry_medium", "entry_campaign")
+
 _NULL_TS_BUCKET = 2**62  # sorts after every real minute bucket
 
 
@@ -76,6 +80,8 @@ def assign_sessions(events: DataFrame, timeout_minutes: int = 30,
         tagged = _tag_single_window(events, timeout_minutes)
     else:
         tagged = _tag_split(events, hot, timeout_minutes)
+    # Untimed events have no touch count (their conversions get no touches).
+    tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
     return tagged.withColumn(
         "session_id",
         F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"), F.col("session_num").cast("string")),
@@ -166,6 +172,8 @@ def flag_session_starts(events: DataFrame, timeout_minutes: int = 30, split_rows
 def user_sessions(tagged: DataFrame) -> DataFrame:
     """One row per session: bounds and the entry channel of its first event (NULLs kept).
 
+    ``converting`` tells whether the session is the session of some conversion.
+
     Grouping by (user_id, session_num) hash-partitions the sessions on the key the
     touchpoint lookups use, so those joins reuse this shuffle.
     """
@@ -177,6 +185,8 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.max(F.when(F.col("is_session_start"), entry)).alias("_entry"),
+            F.max(F.col("event_type").isin(*CONVERSION_TYPES) & F.col("user_id").isNotNull()
+                  & F.col("event_ts").isNotNull()).alias("converting"),
         )
         .select(
             F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"),
@@ -185,5 +195,6 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.col("_entry.s").alias("entry_source"),
             F.col("_entry.m").alias("entry_medium"),
             F.col("_entry.c").alias("entry_campaign"),
+            "converting",
         )
     )

@@ -7,14 +7,15 @@ whole tables; results are lazy DataFrames whose columns are the job's contract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators import attribution, roi
+from touchcredit.operators import attribution, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
+from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
 from touchcredit.plans.journeys import Journeys
 from touchcredit.sources.tables import ad_spend, web_events
@@ -52,7 +53,7 @@ def assign_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions mart: bounds and entry channel per session."""
-    return _j(spark, data_dir).sessions
+    return _j(spark, data_dir).sessions.select(*SESSION_COLUMNS)
 
 
 def conversion_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,149 @@ def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_roi_aggregated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel ROI with spend summed per date and channel first."""
     return roi.channel_roi(_j(spark, data_dir).daily_credit, ad_spend(spark, data_dir), aggregate_spend=True)
+
+
+# --- reports over journeys ----------------------------------------------------------
+
+def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend on dates and channels that received no credit (left out of the ROI rows)."""
+    return reports.unattributed_spend(ad_spend(spark, data_dir), _j(spark, data_dir).daily_credit)
+
+
+def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions no model can credit, with the reason."""
+    return reports.unattributed_conversions(_j(spark, data_dir).conversions)
+
+
+def channel_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, users, conversions and purchase revenue per source and medium."""
+    return reports.channel_traffic_daily(keyed_events(web_events(spark, data_dir)))
+
+
+def session_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions holding a conversion, per entry channel."""
+    return reports.session_conversion_rate(_j(spark, data_dir).sessions)
+
+
+def conversion_path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of conversion path lengths with purchases and revenue."""
+    return reports.conversion_path_lengths(_j(spark, data_dir).conversions)
+
+
+def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most common source sequences leading to a conversion."""
+    j = _j(spark, data_dir)
+    return reports.top_conversion_paths(j.touches, j.conversions)
+
+
+def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: conversions closed, opened and assisted."""
+    return reports.assisted_conversions(_j(spark, data_dir).touches)
+
+
+def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from first touch to conversion per first-touch channel."""
+    return reports.time_to_conversion(_j(spark, data_dir).first_touch)
+
+
+def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user conversion history."""
+    return reports.customer_revenue_summary(_j(spark, data_dir).conversions)
+
+
+def model_credit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model credited conversions and totals, which must agree across models."""
+    return reports.model_credit_reconciliation(_j(spark, data_dir).attribution_view)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign credit under each model side by side."""
+    return reports.model_comparison(_j(spark, data_dir).attribution_view)
+
+
+def new_vs_returning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions from first-day versus returning visitors per entry source."""
+    return reports.new_vs_returning_sessions(_j(spark, data_dir).sessions)
+
+
+def heavy_user_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The users with the most keyed events, with their days, sessions and conversions.
+
+    Per-user counts are one aggregation; only the top users' events are then
+    sessionised, so this never runs a window over the whole log.
+    """
+    events = keyed_events(web_events(spark, data_dir))
+    total = events.select(F.count(F.lit(1))).scalar()
+    counts = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.count(F.when(F.col("event_type").isin(*schemas.CONVERSION_TYPES), 1)).alias("conversions")))
+    top_users = counts.orderBy(F.desc("events"), F.asc("user_id")).limit(top)
+    theirs = events.join(F.broadcast(top_users.select("user_id")), "user_id", "left_semi")
+    days = (theirs.filter(F.col("event_ts").isNotNull()).groupBy("user_id")
+            .agg(F.countDistinct(F.to_date("event_ts")).alias("active_days")))
+    sessions = (_assign_sessions(theirs).filter(F.col("is_session_start")).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("sessions")))
+    w = Window.orderBy(F.desc("events"), F.asc("user_id"))
+    return (top_users.join(days, "user_id", "left").join(sessions, "user_id", "left")
+            .select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "events",
+                    (F.col("events").cast("double") / total.cast("double")).alias("share"),
+                    F.coalesce("active_days", F.lit(0)).cast("bigint").alias("active_days"),
+                    F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+                    "conversions"))
+
+
+def nonstandard_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event types that never count as conversions because they are off-canon."""
+    return reports.nonstandard_event_types(keyed_events(web_events(spark, data_dir)))
+
+
+def offcanon_utm_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTM values with stray case or white space in events and spend."""
+    events = reports.offcanon_values(keyed_events(web_events(spark, data_dir)), "web_events")
+    spend = reports.offcanon_values(ad_spend(spark, data_dir), "ad_spend")
+    return events.unionByName(spend)
+
+
+def spend_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per date and channel as delivered, with line counts."""
+    return reports.spend_daily_totals(ad_spend(spark, data_dir))
+
+
+# --- ROI reports ------------------------------------------------------------------------
+
+def _roi_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roi.channel_roi(_j(spark, data_dir).daily_credit, ad_spend(spark, data_dir), aggregate_spend=True)
+
+
+def weekly_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregated channel ROI rolled up to Monday weeks."""
+    return reports.weekly_channel_roi(_roi_agg(spark, data_dir))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline conversions, CPA, CAC and ROAS over all credited dates and channels."""
+    return reports.kpi_summary(_roi_agg(spark, data_dir))
+
+
+def cpa_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, credited conversions and CPA per campaign."""
+    return reports.cpa_by_campaign(_roi_agg(spark, data_dir))
+
+
+def roas_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited revenue, matched cost and ROAS per conversion date."""
+    return reports.roas_over_time(_roi_agg(spark, data_dir))
+
+
+def spend_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign cost, credited revenue and conversions."""
+    return reports.spend_efficiency(_roi_agg(spark, data_dir))
+
+
+# Report slice used by the filtered ROI job: April 2024, Google and Meta.
+FILTER_START, FILTER_END, FILTER_SOURCES = "2024-04-01", "2024-04-30", ("google", "meta")
+
+
+def filtered_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregated ROI rows of April 2024 for google and meta, sliced after attribution."""
+    return reports.filter_report(_roi_agg(spark, data_dir), FILTER_START, FILTER_END, sources=FILTER_SOURCES)
