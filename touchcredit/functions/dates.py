@@ -19,7 +19,7 @@ def iso_date_or_null(text: Column) -> Column:
     y = F.regexp_extract(stripped, _ISO_DAY, 1)
     m = F.lpad(F.regexp_extract(stripped, _ISO_DAY, 2), 2, "0")
     d = F.lpad(F.regexp_extract(stripped, _ISO_DAY, 3), 2, "0")
-    return F.when(ok, F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def week_start(day: Column) -> Column:

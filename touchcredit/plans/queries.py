@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators import attribution, reports, roi
+from touchcredit.operators import attribution, normalize, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
 from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
 from touchcredit.plans.journeys import Journeys
-from touchcredit.sources.tables import ad_spend, web_events
+from touchcredit.sources import exports
+from touchcredit.sources.sinks import replace_table, scratch_path
+from touchcredit.sources.tables import ad_spend, table_path, web_events
 
 UTM = list(schemas.UTM)
 
@@ -270,3 +272,98 @@ FILTER_START, FILTER_END, FILTER_SOURCES = "2024-04-01", "2024-04-30", ("google"
 def filtered_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregated ROI rows of April 2024 for google and meta, sliced after attribution."""
     return reports.filter_report(_roi_agg(spark, data_dir), FILTER_START, FILTER_END, sources=FILTER_SOURCES)
+
+
+# --- raw exports ------------------------------------------------------------------------
+
+def _event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_event_export(spark, table_path(data_dir, "event_export"))
+
+
+def _spend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.read_spend_export(spark, table_path(data_dir, "spend_export"))
+
+
+def read_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer marketing export, all text, NA tokens as NULL."""
+    return _event_export(spark, data_dir)
+
+
+def read_spend_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign spend export, all text, NA tokens as NULL."""
+    return _spend_export(spark, data_dir)
+
+
+def normalize_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """utm_source for each event export row."""
+    return normalize.normalize_source(_event_export(spark, data_dir)).select(
+        "CustomerID", "CampaignChannel", "AdvertisingPlatform", "utm_source")
+
+
+def derive_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """utm_medium for each event export row."""
+    df = normalize.derive_medium(normalize.normalize_source(_event_export(spark, data_dir)))
+    return df.select("CustomerID", "utm_source", "CampaignType", "utm_medium")
+
+
+def normalize_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign slug for each event export row."""
+    return normalize.normalize_campaign(_event_export(spark, data_dir)).select("CustomerID", "CampaignType", "utm_campaign")
+
+
+def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """purchase / signup / page_view for each event export row."""
+    return normalize.classify_events(_event_export(spark, data_dir)).select(
+        "CustomerID", "Conversion", "EmailOpens", "EmailClicks", "event_type")
+
+
+def assign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic 7-minute timeline over the export sorted by customer id as text."""
+    return normalize.assign_timeline(_event_export(spark, data_dir), "CustomerID").select("event_ts", "CustomerID")
+
+
+def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content-derived ids for timed events of known users (repeats kept)."""
+    events = web_events(spark, data_dir).filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    return normalize.assign_event_ids(events, out="id_hash").select(
+        "event_id", "user_id", "event_ts", "utm_campaign", "id_hash")
+
+
+def coerce_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric acquisition cost per spend export line."""
+    return normalize.coerce_cost(_spend_export(spark, data_dir)).select("Campaign_ID", "Acquisition_Cost", "cost")
+
+
+def coerce_spend_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed spend date; lines without a readable date are dropped."""
+    return normalize.coerce_spend_date(_spend_export(spark, data_dir)).select(
+        "Campaign_ID", "Date", F.col("spend_date").alias("date"))
+
+
+def spend_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend export lines that normalisation drops or zeroes, with the reason."""
+    return normalize.spend_rejects(_spend_export(spark, data_dir))
+
+
+def channel_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw channel labels of both exports and their utm_source."""
+    return normalize.channel_label_mapping(_event_export(spark, data_dir), _spend_export(spark, data_dir))
+
+
+def campaign_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slugs that several distinct raw campaign labels collapse into."""
+    return normalize.campaign_slug_collisions(_event_export(spark, data_dir), _spend_export(spark, data_dir))
+
+
+def export_events_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical web events from the event export, written under the checkpoint folder."""
+    events = normalize.normalize_events(_event_export(spark, data_dir))
+    folder, _ = replace_table(events, scratch_path(spark, "web_events"))
+    return spark.read.parquet(folder)
+
+
+def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical spend lines from the spend export, written under the checkpoint folder."""
+    spend = normalize.normalize_spend(_spend_export(spark, data_dir))
+    folder, _ = replace_table(spend, scratch_path(spark, "ad_spend"))
+    return spark.read.parquet(folder)

@@ -1,31 +1,91 @@
-"""Table sinks and lineage cuts that survive executor loss."""
+"""Table sinks and lineage cuts that survive executor loss.
+
+Full-refresh tables are published as versions: each write goes to a fresh
+``version=<id>`` folder under the table's location and is marked complete only
+after every file is in place. Readers take the newest complete version, so a
+refresh replaces the visible rows atomically, a write that stops part way is never
+seen, and nothing a previous run wrote is deleted by this library.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_VERSION_PREFIX = "version="
+_COMPLETE = "_COMPLETE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
 
-def replace_table(df: DataFrame, target: str, fmt: str = "parquet", **options) -> int:
-    """Full-refresh sink: the new rows replace all old rows at ``target``.
+def new_version_id() -> str:
+    """Sortable, unique id: UTC time to the millisecond plus a random suffix."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:17]
+    return f"{now}-{uuid.uuid4().hex[:8]}"
 
-    Returns the number of rows written, read back from the written files' metadata.
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    _touch(spark, os.path.join(folder, _COMPLETE))
+
+
+def latest_complete(spark: SparkSession, location: str, prefix: str = _VERSION_PREFIX) -> str | None:
+    """Newest ``<prefix><id>`` folder under ``location`` that carries the completion marker."""
+    if not _exists(spark, location):
+        return None
+    fs, hpath = _fs(spark, location)
+    names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith(prefix) and _exists(spark, os.path.join(location, name, _COMPLETE)):
+            return os.path.join(location, name)
+    return None
+
+
+def replace_table(df: DataFrame, target: str, fmt: str = "parquet", **options) -> tuple[str, int]:
+    """Full-refresh sink: publish ``df`` as the new current version of ``target``.
+
+    Returns the version folder and its row count (read back from the written files).
     """
-    df.write.mode("overwrite").format(fmt).options(**options).save(target)
     spark = df.sparkSession
-    rows = spark.read.format(fmt).options(**options).load(target).count()
-    log.info("replaced %s with %d rows", target, rows)
-    return rows
+    folder = os.path.join(target, _VERSION_PREFIX + new_version_id())
+    df.write.mode("errorifexists").format(fmt).options(**options).save(folder)
+    rows = spark.read.format(fmt).options(**options).load(folder).count()
+    mark_complete(spark, folder)
+    log.info("published %s with %d rows", folder, rows)
+    return folder, rows
+
+
+def read_current(spark: SparkSession, target: str, fmt: str = "parquet", **options) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    folder = latest_complete(spark, target)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version under {target}")
+    return spark.read.format(fmt).options(**options).load(folder)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headered CSV directory; quotes inside fields are doubled."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a headered CSV folder (fails if it exists); quotes inside fields are doubled."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -55,5 +115,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for intermediate tables inside the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)
+    """A fresh folder for this run's intermediate tables inside the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "touchcredit-" + new_version_id(), name)
