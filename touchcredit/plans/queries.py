@@ -7,6 +7,8 @@ whole tables; results are lazy DataFrames whose columns are the job's contract.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
 from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
+from touchcredit.plans import marts
 from touchcredit.plans.journeys import Journeys
 from touchcredit.sources import exports
 from touchcredit.sources.sinks import replace_table, scratch_path
@@ -367,3 +370,33 @@ def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     spend = normalize.normalize_spend(_spend_export(spark, data_dir))
     folder, _ = replace_table(spend, scratch_path(spark, "ad_spend"))
     return spark.read.parquet(folder)
+
+
+# --- loading and end-to-end builds ---------------------------------------------------------
+
+def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed raw events table, written with violators quarantined beside it."""
+    return marts.load_raw_events(web_events(spark, data_dir), scratch_path(spark, "load")).table
+
+
+def load_raw_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spend table as given, written in full."""
+    return marts.load_raw_spend(ad_spend(spark, data_dir), scratch_path(spark, "load")).table
+
+
+def build_attribution_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all marts from the raw tables and report the eleven relation row counts."""
+    build = marts.build_marts(web_events(spark, data_dir), ad_spend(spark, data_dir), scratch_path(spark, "marts"))
+    return build.counts_frame(spark)
+
+
+def exports_to_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the two raw exports through canonical tables and marts to the ROI view rows."""
+    work = scratch_path(spark, "exports")
+    events = normalize.normalize_events(_event_export(spark, data_dir))
+    spend = normalize.normalize_spend(_spend_export(spark, data_dir))
+    events_folder, _ = replace_table(events, os.path.join(work, "web_events"))
+    spend_folder, _ = replace_table(spend, os.path.join(work, "ad_spend"))
+    build = marts.build_marts(spark.read.parquet(events_folder), spark.read.parquet(spend_folder),
+                              os.path.join(work, "marts"))
+    return build.tables["v_roi"]
