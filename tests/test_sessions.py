@@ -121,3 +121,18 @@ def test_split_plan_is_used_for_heavy_users(spark):
     events = keyed_events(web_events(spark, sf_dir("sf0.001")))
     plan = assign_sessions(events, split_rows=50)._jdf.queryExecution().optimizedPlan().toString()
     assert "_bts" in plan
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_touches_same_under_both_plans(spark, folder):
+    """Window-carried touch lists (single window) and the explode-and-join plan (split users) agree."""
+    raw = web_events(spark, sf_dir(folder))
+    whole = Journeys(keyed_events(raw), count_source=raw)
+    split = Journeys(keyed_events(raw), split_rows=50, count_source=raw)
+    assert not whole.split and split.split
+    cols = ["conversion_id", "touch_order", "total_touches", "session_id", "session_start", *schemas.UTM]
+    assert normalized_rows(whole.touches.select(*cols).collect()) == normalized_rows(split.touches.select(*cols).collect())
+    for which in ("first_touch", "last_touch"):
+        a = getattr(whole, which).select("conversion_id", *schemas.UTM, "credit_revenue")
+        b = getattr(split, which).select("conversion_id", *schemas.UTM, "credit_revenue")
+        assert normalized_rows(a.collect()) == normalized_rows(b.collect())

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than task slots.
+
+    Large inputs arrive in many file splits and keep map-side partial aggregation;
+    a small input in one or two splits would otherwise run that step on one core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def keyed_events(events: DataFrame) -> DataFrame:
     """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld.
 
@@ -19,7 +31,7 @@ def keyed_events(events: DataFrame) -> DataFrame:
     cols = list(schemas.EVENT_COLUMNS)
     row = F.struct(*[F.col(c) for c in cols])
     return (
-        events.filter(F.col("event_id").isNotNull())
+        spread(events.filter(F.col("event_id").isNotNull()), "event_id")
         .groupBy("event_id")
         .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         .filter(F.col("_lo").eqNullSafe(F.col("_hi")))

@@ -53,7 +53,9 @@ def split_users(events: DataFrame, split_rows: int | None = None,
 
     The threshold is at least total_rows / max_split_users, so the returned frame has
     at most ``max_split_users`` rows and is safe to broadcast. One small aggregation
-    job decides whether any user qualifies.
+    job decides whether any user qualifies. ``events`` may be any superset of the
+    rows to sessionise (for example the raw table before keying): over-counting only
+    splits a user that did not need it, which never changes results.
     """
     counts = (events.groupBy(F.col("user_id").isNull().alias("_unull"),
                              F.coalesce(F.col("user_id"), F.lit("")).alias("_ukey"))
@@ -68,24 +70,63 @@ def split_users(events: DataFrame, split_rows: int | None = None,
     return counts.filter(F.col("_n") > threshold).select("_unull", "_ukey")
 
 
+_SPLIT_DECISIONS: dict[tuple, DataFrame | None] = {}
+
+
+def _cached_split_users(source: DataFrame, split_rows: int | None) -> DataFrame | None:
+    """``split_users``, remembered per set of input files (path, size, modification time).
+
+    Several jobs over the same table then pay for one counting pass. Inputs that are
+    not plain file scans are always counted.
+    """
+    files = source.inputFiles()
+    if not files:
+        return split_users(source, split_rows)
+    spark = source.sparkSession
+    stamps = []
+    for f in sorted(files):
+        jvm = spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    key = (tuple(stamps), split_rows, source.semanticHash())
+    if key not in _SPLIT_DECISIONS:
+        _SPLIT_DECISIONS[key] = split_users(source, split_rows)
+    return _SPLIT_DECISIONS[key]
+
+
 def assign_sessions(events: DataFrame, timeout_minutes: int = 30,
-                    split_rows: int | None = None) -> DataFrame:
+                    split_rows: int | None = None, count_source: DataFrame | None = None) -> DataFrame:
     """Events with ``is_session_start``, ``session_num``, ``session_id`` and ``sessions_by_ts``.
 
     ``sessions_by_ts`` is the number of the user's sessions that started at or before
     the event's time (ties on time included); it is the touch count of a conversion.
+    ``count_source`` (default ``events``) is where per-user row counts are taken to
+    decide which users to split; a cheap superset such as the raw table will do.
+    """
+    return sessionize(events, timeout_minutes, split_rows, count_source)[0]
+
+
+def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | None = None,
+               count_source: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """``assign_sessions`` plus whether heavy users were split into time buckets.
+
+    Without a split the result stays hash-partitioned by ``user_id`` and sorted by
+    (user_id, event_ts, event_id), which later per-user windows reuse as is.
     """
-    hot = split_users(events, split_rows)
+    source = events if count_source is None else count_source
+    hot = _cached_split_users(source.select("user_id"), split_rows)
     if hot is None:
         tagged = _tag_single_window(events, timeout_minutes)
     else:
         tagged = _tag_split(events, hot, timeout_minutes)
     # Untimed events have no touch count (their conversions get no touches).
     tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
-    return tagged.withColumn(
+    tagged = tagged.withColumn(
         "session_id",
         F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"), F.col("session_num").cast("string")),
     )
+    return tagged, hot is not None
 
 
 def _tag_single_window(events: DataFrame, timeout_minutes: int) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import keyed_events
-from touchcredit.operators.sessions import assign_sessions, user_sessions
-from touchcredit.operators.touchpoints import conversion_events, conversion_touchpoints, touch_at
+from touchcredit.operators.sessions import sessionize, user_sessions
+from touchcredit.operators.touchpoints import (
+    conversion_events, conversion_touchpoints, touch_at, touch_from_lists, touch_lists, touches_from_lists,
+)
 from touchcredit.sources.tables import ad_spend, web_events
 
 
@@ -25,15 +27,34 @@ class Journeys:
     events: DataFrame
     timeout_minutes: int = 30
     split_rows: int | None = None
+    count_source: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Journeys":
-        """Journeys over the keyed events of ``<data_dir>/web_events``."""
-        return cls(keyed_events(web_events(spark, data_dir)), **kwargs)
+        """Journeys over the keyed events of ``<data_dir>/web_events``.
+
+        Heavy users are detected on the raw table's user column (a pruned scan),
+        so deciding on the plan does not key the events twice.
+        """
+        raw = web_events(spark, data_dir)
+        return cls(keyed_events(raw), count_source=raw, **kwargs)
 
     @cached_property
+    def _sessionized(self) -> tuple[DataFrame, bool]:
+        return sessionize(self.events, self.timeout_minutes, self.split_rows, self.count_source)
+
+    @property
     def tagged(self) -> DataFrame:
-        return assign_sessions(self.events, self.timeout_minutes, self.split_rows)
+        return self._sessionized[0]
+
+    @property
+    def split(self) -> bool:
+        """True when heavy users were split into time buckets (touches then come from a join)."""
+        return self._sessionized[1]
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        return touch_lists(self.tagged)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -45,15 +66,22 @@ class Journeys:
 
     @cached_property
     def touches(self) -> DataFrame:
-        return conversion_touchpoints(self.conversions, self.sessions)
+        if self.split or "conversions" in self.__dict__:
+            return conversion_touchpoints(self.conversions, self.sessions)
+        return touches_from_lists(self.lists)
+
+    def _touch(self, which: str) -> DataFrame:
+        if self.split or "conversions" in self.__dict__:
+            return touch_at(self.conversions, self.sessions, which)
+        return touch_from_lists(self.lists, which)
 
     @cached_property
     def first_touch(self) -> DataFrame:
-        return attribution.single_touch(touch_at(self.conversions, self.sessions, "first"), "first_touch")
+        return attribution.single_touch(self._touch("first"), "first_touch")
 
     @cached_property
     def last_touch(self) -> DataFrame:
-        return attribution.single_touch(touch_at(self.conversions, self.sessions, "last"), "last_touch")
+        return attribution.single_touch(self._touch("last"), "last_touch")
 
     @cached_property
     def position_based(self) -> DataFrame:
