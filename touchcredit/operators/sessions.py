@@ -226,8 +226,8 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.max(F.when(F.col("is_session_start"), entry)).alias("_entry"),
-            F.max(F.col("event_type").isin(*CONVERSION_TYPES) & F.col("user_id").isNotNull()
-                  & F.col("event_ts").isNotNull()).alias("converting"),
+            F.max(F.coalesce(F.col("event_type").isin(*CONVERSION_TYPES), F.lit(False))
+                  & F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).alias("converting"),
         )
         .select(
             F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators import attribution, normalize, reports, roi
+from touchcredit.operators import approx, attribution, datadriven, normalize, propensity, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
@@ -21,6 +21,7 @@ from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
 from touchcredit.plans import marts
 from touchcredit.plans.journeys import Journeys
+from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
 from touchcredit.sources.sinks import replace_table, scratch_path
 from touchcredit.sources.tables import ad_spend, table_path, web_events
@@ -400,3 +401,70 @@ def exports_to_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     build = marts.build_marts(spark.read.parquet(events_folder), spark.read.parquet(spend_folder),
                               os.path.join(work, "marts"))
     return build.tables["v_roi"]
+
+
+# --- approximate and data-driven -----------------------------------------------------------
+
+def approx_daily_users_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated daily distinct users per traffic source."""
+    return approx.daily_users_by_source(keyed_events(web_events(spark, data_dir)))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per source."""
+    return approx.revenue_quantiles(keyed_events(web_events(spark, data_dir)))
+
+
+def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most requested page paths."""
+    return approx.top_landing_pages(keyed_events(web_events(spark, data_dir)))
+
+
+def approx_weekly_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated weekly distinct users entering through each campaign."""
+    return approx.weekly_campaign_reach(_j(spark, data_dir).sessions)
+
+
+def markov_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop in conversion probability when each channel is removed from the session chain."""
+    return datadriven.markov_removal_effect(_j(spark, data_dir).sessions)
+
+
+def shapley_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley value of each channel in the conversion game over channel coalitions."""
+    return datadriven.shapley_channel_value(_j(spark, data_dir).touches)
+
+
+def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel response of credited conversions to daily spend, with budget advice."""
+    return datadriven.spend_response(_roi_agg(spark, data_dir))
+
+
+def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion probability for held-out sessions (users whose id ends in 7)."""
+    j = _j(spark, data_dir)
+    return propensity.conversion_propensity(propensity.session_features(j.tagged, j.sessions))
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def streaming_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions kept current while events stream in; final result after the whole log."""
+    return streaming.sessions(streaming.event_stream(spark, data_dir), scratch_path(spark, "streaming_sessions"))
+
+
+def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked event once from a stream that resends and corrects rows."""
+    return streaming.event_dedup(streaming.event_stream(spark, data_dir), scratch_path(spark, "streaming_dedup"))
+
+
+def streaming_conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running daily signups, purchases and revenue per event channel."""
+    return streaming.conversion_counts(streaming.event_stream(spark, data_dir),
+                                       scratch_path(spark, "streaming_counts"))
+
+
+def streaming_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregated channel ROI kept current as events stream in, against the spend table."""
+    return streaming.channel_roi(streaming.event_stream(spark, data_dir), ad_spend(spark, data_dir),
+                                 scratch_path(spark, "streaming_roi"))
