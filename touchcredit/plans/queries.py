@@ -468,3 +468,13 @@ def streaming_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregated channel ROI kept current as events stream in, against the spend table."""
     return streaming.channel_roi(streaming.event_stream(spark, data_dir), ad_spend(spark, data_dir),
                                  scratch_path(spark, "streaming_roi"))
+
+
+def roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aggregated-spend ROI per date and channel under each of the three attribution models."""
+    j = _j(spark, data_dir)
+    daily = roi.daily_channel_credit(j.attribution_view, by_model=True)
+    spend = roi.sum_spend(ad_spend(spark, data_dir))
+    joined = daily.join(spend, list(roi.KEYS), "left").withColumn(
+        "cost", F.coalesce(F.col("cost"), F.lit(0).cast(schemas.SUM_COST)).cast(schemas.SUM_COST))
+    return roi.with_ratios(joined).select("model", *roi.ROI_COLUMNS)
