@@ -1,44 +1,57 @@
-"""The event_id primary key of the raw events table."""
+"""The event_id primary key of the raw events table.
+
+A key violation is an event_id that is NULL or carried by rows that differ. Exact
+repeats (resent rows) are not violations; they load once.
+
+The check shuffles only (event_id, row hash) pairs: two 64-bit hashes of the whole
+row (NULL markers included, so NULL placement changes the hash) per event_id, with
+map-side partial min/max, so a hot id or a huge group of copies costs one small
+row per map task. Rows of ids whose hashes all agree are identical; two different
+rows agreeing on both 64-bit hashes has probability around 2^-128.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than task slots.
-
-    Large inputs arrive in many file splits and keep map-side partial aggregation;
-    a small input in one or two splits would otherwise run that step on one core.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, key)
-    return df
-
+def _row_hashes(cols) -> tuple[Column, Column]:
+    parts = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("touchcredit-row"), *reversed(parts))
 
-def keyed_events(events: DataFrame) -> DataFrame:
-    """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld.
 
-    One shuffle on event_id. Each id keeps the smallest and the largest whole row
-    seen (partial aggregation collapses resent copies before the shuffle, so a hot
-    id costs one row per map task); the id is kept exactly when both are equal,
-    i.e. when all of its rows are the same row.
-    """
-    cols = list(schemas.EVENT_COLUMNS)
-    row = F.struct(*[F.col(c) for c in cols])
+def violating_ids(events: DataFrame) -> DataFrame:
+    """Non-NULL event_id values carried by rows that differ in any column."""
+    h1, h2 = _row_hashes(schemas.EVENT_COLUMNS)
     return (
-        spread(events.filter(F.col("event_id").isNotNull()), "event_id")
+        events.filter(F.col("event_id").isNotNull())
+        .select("event_id", h1.alias("_h1"), h2.alias("_h2"))
         .groupBy("event_id")
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select(*[F.col("_lo")[c].alias(c) for c in cols])
+        .agg(F.min("_h1").alias("_a"), F.max("_h1").alias("_b"), F.min("_h2").alias("_c"), F.max("_h2").alias("_d"))
+        .filter((F.col("_a") != F.col("_b")) | (F.col("_c") != F.col("_d")))
+        .select("event_id")
     )
 
 
+def events_with_copies(events: DataFrame) -> DataFrame:
+    """Rows that pass the key check, exact repeats still present.
+
+    Every event_id left here has identical rows, so consumers that group or order by
+    a key including event_id can drop the repeats without another shuffle. The set
+    of violating ids is small in practice; the join strategy is left to AQE, which
+    broadcasts it only once its measured size is under the broadcast threshold.
+    """
+    return events.filter(F.col("event_id").isNotNull()).join(violating_ids(events), "event_id", "left_anti")
+
+
+def keyed_events(events: DataFrame) -> DataFrame:
+    """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld."""
+    return events_with_copies(events).select(*schemas.EVENT_COLUMNS).distinct()
+
+
 def event_key_violations(events: DataFrame) -> DataFrame:
     """event_id values that are NULL or carried by two or more rows.
 

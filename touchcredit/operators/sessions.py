@@ -96,19 +96,23 @@ def _cached_split_users(source: DataFrame, split_rows: int | None) -> DataFrame
 
 
 def assign_sessions(events: DataFrame, timeout_minutes: int = 30,
-                    split_rows: int | None = None, count_source: DataFrame | None = None) -> DataFrame:
+                    split_rows: int | None = None, count_source: DataFrame | None = None,
+                    has_copies: bool = False) -> DataFrame:
     """Events with ``is_session_start``, ``session_num``, ``session_id`` and ``sessions_by_ts``.
 
     ``sessions_by_ts`` is the number of the user's sessions that started at or before
     the event's time (ties on time included); it is the touch count of a conversion.
     ``count_source`` (default ``events``) is where per-user row counts are taken to
     decide which users to split; a cheap superset such as the raw table will do.
+    With ``has_copies`` the input may still hold exact repeats of keyed rows (see
+    ``keys.events_with_copies``); they are dropped inside the per-user partitions,
+    which saves a whole shuffle of the event rows.
     """
-    return sessionize(events, timeout_minutes, split_rows, count_source)[0]
+    return sessionize(events, timeout_minutes, split_rows, count_source, has_copies)[0]
 
 
 def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | None = None,
-               count_source: DataFrame | None = None) -> tuple[DataFrame, bool]:
+               count_source: DataFrame | None = None, has_copies: bool = False) -> tuple[DataFrame, bool]:
     """``assign_sessions`` plus whether heavy users were split into time buckets.
 
     Without a split the result stays hash-partitioned by ``user_id`` and sorted by
@@ -117,9 +121,9 @@ def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | N
     source = events if count_source is None else count_source
     hot = _cached_split_users(source.select("user_id"), split_rows)
     if hot is None:
-        tagged = _tag_single_window(events, timeout_minutes)
+        tagged = _tag_single_window(events, timeout_minutes, has_copies)
     else:
-        tagged = _tag_split(events, hot, timeout_minutes)
+        tagged = _tag_split(events, hot, timeout_minutes, has_copies)
     # Untimed events have no touch count (their conversions get no touches).
     tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
     tagged = tagged.withColumn(
@@ -129,11 +133,24 @@ def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | N
     return tagged, hot is not None
 
 
-def _tag_single_window(events: DataFrame, timeout_minutes: int) -> DataFrame:
+def _drop_adjacent_copies(df: DataFrame, w) -> DataFrame:
+    """Drop rows equal in event_id to the previous row of their window partition.
+
+    Only used on rows that passed the key check, where rows sharing an id are
+    identical and therefore adjacent in (event_ts, event_id) order.
+    """
+    return (df.withColumn("_prev_id", F.lag("event_id").over(w))
+            .filter(F.coalesce(F.col("_prev_id") != F.col("event_id"), F.lit(True)))
+            .drop("_prev_id"))
+
+
+def _tag_single_window(events: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
     ts, camp = F.col("event_ts"), F.col("utm_campaign")
     w = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
     w_ts = (Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"))
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    if has_copies:
+        events = _drop_adjacent_copies(events, w)
     start = _opens_session(ts, camp, F.lag(ts).over(w), F.lag(camp).over(w), timeout_minutes)
     return (
         events.withColumn("is_session_start", start)
@@ -143,7 +160,7 @@ def _tag_single_window(events: DataFrame, timeout_minutes: int) -> DataFrame:
     )
 
 
-def _tag_split(events: DataFrame, hot: DataFrame, timeout_minutes: int) -> DataFrame:
+def _tag_split(events: DataFrame, hot: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
     ts, camp = F.col("event_ts"), F.col("utm_campaign")
     keys = ["_ukey", "_unull", "_bts", "_bid"]
     hot_flag = hot.withColumn("_hot", F.lit(True))
@@ -164,6 +181,9 @@ def _tag_split(events: DataFrame, hot: DataFrame, timeout_minutes: int) -> DataF
     wl = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
     wl_ts = (Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    if has_copies:
+        # Copies share time and id, hence bucket, so they are adjacent here too.
+        e = _drop_adjacent_copies(e, wl)
     rn = F.row_number().over(wl)
     local_start = (rn > 1) & _opens_session(ts, camp, F.lag(ts).over(wl), F.lag(camp).over(wl), timeout_minutes)
     e = (

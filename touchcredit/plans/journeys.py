@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import attribution, roi
-from touchcredit.operators.keys import keyed_events
+from touchcredit.operators.keys import events_with_copies
 from touchcredit.operators.sessions import sessionize, user_sessions
 from touchcredit.operators.touchpoints import (
     conversion_events, conversion_touchpoints, touch_at, touch_from_lists, touch_lists, touches_from_lists,
@@ -28,6 +28,7 @@ class Journeys:
     timeout_minutes: int = 30
     split_rows: int | None = None
     count_source: DataFrame | None = None
+    has_copies: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Journeys":
@@ -37,11 +38,11 @@ class Journeys:
         so deciding on the plan does not key the events twice.
         """
         raw = web_events(spark, data_dir)
-        return cls(keyed_events(raw), count_source=raw, **kwargs)
+        return cls(events_with_copies(raw), count_source=raw, has_copies=True, **kwargs)
 
     @cached_property
     def _sessionized(self) -> tuple[DataFrame, bool]:
-        return sessionize(self.events, self.timeout_minutes, self.split_rows, self.count_source)
+        return sessionize(self.events, self.timeout_minutes, self.split_rows, self.count_source, self.has_copies)
 
     @property
     def tagged(self) -> DataFrame:

@@ -29,11 +29,21 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols)
 
 
+def _read_canonical(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Read with the declared schema (no footer-sampling job); fall back to conforming on mismatch."""
+    try:
+        df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+        df.schema  # resolves the plan, which checks the path exists
+        return df
+    except Exception:
+        return _conform(read_table(spark, data_dir, name), schema)
+
+
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker's event log as delivered, in the canonical ten columns."""
-    return _conform(read_table(spark, data_dir, "web_events"), schemas.RAW_WEB_EVENTS)
+    return _read_canonical(spark, data_dir, "web_events", schemas.RAW_WEB_EVENTS)
 
 
 def ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical ad spend lines as delivered (no key, repeats kept)."""
-    return _conform(read_table(spark, data_dir, "ad_spend"), schemas.AD_SPEND)
+    return _read_canonical(spark, data_dir, "ad_spend", schemas.AD_SPEND)
