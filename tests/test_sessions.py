@@ -136,3 +136,14 @@ def test_touches_same_under_both_plans(spark, folder):
         a = getattr(whole, which).select("conversion_id", *schemas.UTM, "credit_revenue")
         b = getattr(split, which).select("conversion_id", *schemas.UTM, "credit_revenue")
         assert normalized_rows(a.collect()) == normalized_rows(b.collect())
+
+
+def test_list_based_reports_same_under_both_plans(spark):
+    from touchcredit.operators import reports
+    raw = web_events(spark, sf_dir("odd"))
+    whole = Journeys(keyed_events(raw), count_source=raw)
+    split = Journeys(keyed_events(raw), split_rows=50, count_source=raw)
+    for fn in (lambda j: reports.top_conversion_paths(j.touch_lists),
+               lambda j: reports.assisted_conversions(j.touch_lists),
+               lambda j: j.attribution_view.drop("conversion_type")):
+        assert normalized_rows(fn(whole).collect()) == normalized_rows(fn(split).collect())

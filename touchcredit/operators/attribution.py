@@ -73,6 +73,35 @@ def time_decay(touches: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     )
 
 
+def stacked_models(touches: DataFrame) -> DataFrame:
+    """First-touch, last-touch and position-based credit in one pass over the touches.
+
+    Each touch row emits its position-based entry, plus a first-touch entry when it
+    is touch 1 and a last-touch entry when it is touch n, via ``explode`` of a small
+    array. The result equals the union of the three models but reads the touches once.
+    """
+    units = position_weight_units(F.col("touch_order"), F.col("total_touches"))
+    one = F.lit(1).cast(schemas.WEIGHT)
+
+    def entry(model, w):
+        return F.struct(F.lit(model).alias("model"), w.alias("weight"))
+
+    entries = F.array(
+        F.when(F.col("touch_order") == 1, entry("first_touch", one)),
+        F.when(F.col("touch_order") == F.col("total_touches"), entry("last_touch", one)),
+        entry("position_based", weight_from_units(units)),
+    )
+    revenue = F.coalesce(F.col("revenue"), F.lit(0).cast(schemas.MONEY))
+    exploded = touches.select("*", F.explode(entries).alias("_m")).filter(F.col("_m").isNotNull())
+    return exploded.select(
+        "conversion_id", F.col("_m.model").alias("model"), F.to_date("conversion_ts").alias("date"),
+        "utm_source", "utm_medium", "utm_campaign",
+        F.col("_m.weight").alias("weight"), F.col("_m.weight").alias("credit_conversions"),
+        (F.col("_m.weight") * revenue).cast(schemas.CREDIT_REVENUE).alias("credit_revenue"),
+        "conversion_type",
+    )
+
+
 def attribution_view(first: DataFrame, last: DataFrame, position: DataFrame) -> DataFrame:
     """The three models stacked (bag union), dated by the conversion."""
     cols = list(VIEW_COLUMNS) + ["conversion_type"]

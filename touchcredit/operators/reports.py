@@ -66,16 +66,15 @@ def conversion_path_lengths(conversions: DataFrame) -> DataFrame:
     )
 
 
-def top_conversion_paths(touches: DataFrame, conversions: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` most frequent source sequences ('a > b > c') leading to a conversion."""
-    step = F.struct(F.col("touch_order"), F.coalesce(F.col("utm_source"), F.lit("(none)")).alias("src"))
-    paths = (
-        touches.groupBy("conversion_id")
-        .agg(F.array_sort(F.collect_list(step)).alias("_steps"))
-        .select(F.array_join(F.col("_steps.src"), " > ").alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("conversions"))
-    )
-    total = conversions.filter(F.col("total_touches").isNotNull()).select(F.count(F.lit(1))).scalar()
+def top_conversion_paths(lists: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent source sequences ('a > b > c') leading to a conversion.
+
+    Paths are read off each conversion's ordered touch list; no touch rows are
+    exploded or regrouped.
+    """
+    path = F.array_join(F.transform("_touches", lambda t: F.coalesce(t["utm_source"], F.lit("(none)"))), " > ")
+    paths = lists.select(path.alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("conversions"))
+    total = lists.select(F.count(F.lit(1))).scalar()
     ranked = paths.orderBy(F.desc("conversions"), F.asc("path")).limit(top)
     w = Window.orderBy(F.desc("conversions"), F.asc("path"))
     return ranked.select(
@@ -84,17 +83,30 @@ def top_conversion_paths(touches: DataFrame, conversions: DataFrame, top: int =
     )
 
 
-def assisted_conversions(touches: DataFrame) -> DataFrame:
-    """Per channel: conversions it opened, closed, and assisted from before the last touch."""
-    per_conv = touches.groupBy("conversion_id", *UTM).agg(
-        F.max(F.col("touch_order") == 1).alias("_first"),
-        F.max(F.col("touch_order") == F.col("total_touches")).alias("_last"),
-        F.max(F.col("touch_order") < F.col("total_touches")).alias("_assist"),
+def assisted_conversions(lists: DataFrame) -> DataFrame:
+    """Per channel: conversions it opened, closed, and assisted from before the last touch.
+
+    From each conversion's touch list: the first and last entries, and the distinct
+    channels among the others, so each conversion emits a handful of rows.
+    """
+    def chan(t):
+        return F.struct(t["utm_source"].alias("utm_source"), t["utm_medium"].alias("utm_medium"),
+                        t["utm_campaign"].alias("utm_campaign"))
+
+    n = F.size("_touches")
+    first = chan(F.element_at("_touches", 1))
+    last = chan(F.element_at("_touches", -1))
+    assists = F.array_distinct(F.transform(F.slice("_touches", 1, n - 1), chan))
+    roles = F.array_union(
+        F.array(F.struct(first.alias("c"), F.lit("first").alias("role")),
+                F.struct(last.alias("c"), F.lit("last").alias("role"))),
+        F.transform(assists, lambda c: F.struct(c.alias("c"), F.lit("assist").alias("role"))),
     )
-    out = per_conv.groupBy(*UTM).agg(
-        F.count(F.when(F.col("_first"), 1)).alias("first_touch"),
-        F.count(F.when(F.col("_last"), 1)).alias("last_touch"),
-        F.count(F.when(F.col("_assist"), 1)).alias("assists"),
+    rows = lists.select(F.explode(roles).alias("_r")).select("_r.c.*", "_r.role")
+    out = rows.groupBy(*UTM).agg(
+        F.count(F.when(F.col("role") == "first", 1)).alias("first_touch"),
+        F.count(F.when(F.col("role") == "last", 1)).alias("last_touch"),
+        F.count(F.when(F.col("role") == "assist", 1)).alias("assists"),
     )
     return out.withColumn("assist_ratio", F.when(F.col("last_touch") > 0,
                                                  F.col("assists").cast("double") / F.col("last_touch")))

@@ -65,6 +65,13 @@ def touch_lists(tagged: DataFrame) -> DataFrame:
     )
 
 
+def lists_from_touches(touches: DataFrame) -> DataFrame:
+    """Per-conversion touch lists from touch rows (used when touches come from a join)."""
+    touch = F.struct("touch_order", "session_id", "session_start", "utm_source", "utm_medium", "utm_campaign")
+    return (touches.groupBy("conversion_id", "user_id", "conversion_ts", "conversion_type", "revenue", "total_touches")
+            .agg(F.array_sort(F.collect_list(touch)).alias("_touches")))
+
+
 def touches_from_lists(lists: DataFrame) -> DataFrame:
     """One row per (conversion, touch) from ``touch_lists``."""
     return lists.select(

@@ -17,7 +17,8 @@ from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import events_with_copies
 from touchcredit.operators.sessions import sessionize, user_sessions
 from touchcredit.operators.touchpoints import (
-    conversion_events, conversion_touchpoints, touch_at, touch_from_lists, touch_lists, touches_from_lists,
+    conversion_events, conversion_touchpoints, lists_from_touches, touch_at, touch_from_lists, touch_lists,
+    touches_from_lists,
 )
 from touchcredit.sources.tables import ad_spend, web_events
 
@@ -88,9 +89,16 @@ class Journeys:
     def position_based(self) -> DataFrame:
         return attribution.position_based(self.touches)
 
+    @cached_property
+    def touch_lists(self) -> DataFrame:
+        """Conversions with their ordered touch lists (``_touches``)."""
+        if self.split or "conversions" in self.__dict__:
+            return lists_from_touches(self.touches)
+        return self.lists
+
     @cached_property
     def attribution_view(self) -> DataFrame:
-        return attribution.attribution_view(self.first_touch, self.last_touch, self.position_based)
+        return attribution.stacked_models(self.touches)
 
     @cached_property
     def daily_credit(self) -> DataFrame:

@@ -161,13 +161,12 @@ def conversion_path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most common source sequences leading to a conversion."""
-    j = _j(spark, data_dir)
-    return reports.top_conversion_paths(j.touches, j.conversions)
+    return reports.top_conversion_paths(_j(spark, data_dir).touch_lists)
 
 
 def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: conversions closed, opened and assisted."""
-    return reports.assisted_conversions(_j(spark, data_dir).touches)
+    return reports.assisted_conversions(_j(spark, data_dir).touch_lists)
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
