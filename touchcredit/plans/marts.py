@@ -144,3 +144,13 @@ def current_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
     tables.update(define_views(tables))
     return tables
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One (relation, row_count) row per named table, computed as one union of counts."""
+    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit(name).alias("relation"), "row_count") for name, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

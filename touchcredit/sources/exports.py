@@ -14,22 +14,35 @@ from touchcredit.functions.text import null_tokens_to_null
 log = logging.getLogger(__name__)
 
 
-def _load(spark: SparkSession, path: str, columns) -> DataFrame:
-    if path.endswith(".parquet") or os.path.isdir(path) and not path.endswith(".csv"):
+def _is_csv(path: str) -> bool:
+    if path.endswith(".csv"):
+        return True
+    if os.path.isdir(path):
+        return any(name.endswith(".csv") for name in os.listdir(path))
+    return False
+
+
+def _load(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    fmt = fmt or ("csv" if _is_csv(path) else "parquet")
+    if fmt == "parquet":
         return spark.read.parquet(path)
     # Headered CSV, every field as text; doubled quotes escape a quote.
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("inferSchema", False).option("nullValue", "").csv(path))
+    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+            .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def read_export(spark: SparkSession, path: str, columns, required, name: str = "export") -> DataFrame:
+def read_export(spark: SparkSession, path: str, columns, required, name: str = "export",
+                fmt: str | None = None) -> DataFrame:
     """Scan an export with every column as text and NA tokens turned into NULL.
 
-    Fails when ``path`` does not exist (the reader raises). Missing required
+    ``fmt`` is 'csv' or 'parquet'; by default a path ending in .csv, or a folder of
+    .csv files, is CSV and anything else Parquet. Fails when ``path`` does not exist
+    (the reader raises). Missing required
     columns only produce a warning and are added as NULL so later steps can run.
     The row count is observed on the first action over the result and logged then.
     """
-    raw = _load(spark, path, columns)
+    raw = _load(spark, path, fmt)
     present = list(raw.columns)
     missing = [c for c in required if c not in present]
     if missing:
@@ -61,3 +74,38 @@ def read_event_export(spark: SparkSession, path: str) -> DataFrame:
 def read_spend_export(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, path, schemas.SPEND_EXPORT_COLUMNS,
                        schemas.SPEND_EXPORT_REQUIRED, "spend_export")
+
+
+def type_events(df: DataFrame) -> DataFrame:
+    """Canonical events read as text (for example from CSV) typed to the raw table's schema.
+
+    A timestamp that does not parse becomes NULL and its row is kept; revenue must be
+    a number when present (a strict cast fails the load, as a typed table would).
+    """
+    cols = []
+    for field in schemas.RAW_WEB_EVENTS.fields:
+        src = F.col(field.name) if field.name in df.columns else F.lit(None).cast("string")
+        if field.name == "event_ts":
+            cols.append(src.try_cast("timestamp_ntz").alias(field.name))
+        else:
+            cols.append(src.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def type_spend(df: DataFrame) -> DataFrame:
+    """Canonical spend read as text typed to the spend schema; a bad date becomes NULL, the row stays."""
+    cols = []
+    for field in schemas.AD_SPEND.fields:
+        src = F.col(field.name) if field.name in df.columns else F.lit(None).cast("string")
+        if field.name == "date":
+            cols.append(src.try_cast("date").alias(field.name))
+        else:
+            cols.append(src.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_canonical_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """A canonical events or spend CSV (as written by ``write_csv``), typed."""
+    columns = schemas.EVENT_COLUMNS if kind == "events" else tuple(f.name for f in schemas.AD_SPEND.fields)
+    text = read_export(spark, path, columns, columns, f"canonical_{kind}")
+    return type_events(text) if kind == "events" else type_spend(text)

@@ -84,8 +84,13 @@ def read_current(spark: SparkSession, target: str, fmt: str = "parquet", **optio
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV folder (fails if it exists); quotes inside fields are doubled."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write a headered CSV folder (fails if it exists); quotes inside fields are doubled.
+
+    Surrounding white space is kept: Spark's writer trims it by default, which would
+    silently merge values such as 'promo ' and 'promo'.
+    """
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
