@@ -97,23 +97,25 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
 
     # Sessions and conversions both come from one sessionisation pass.
     tagged = assign_sessions(raw_events.table, timeout_minutes, split_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    sessions = _write(user_sessions(tagged), os.path.join(work, "sessions"))
+    tables: dict[str, DataFrame] = {"raw_web_events": raw_events.table, "ad_spend": raw_spend.table}
+    tables["sessions"] = _write(user_sessions(tagged).select(*SESSION_COLUMNS), os.path.join(folder, "sessions"))
     conversions = _write(conversion_events(tagged), os.path.join(work, "conversions"))
     tagged.unpersist()
-    j = Journeys(raw_events.table, timeout_minutes, split_rows)
-    j.__dict__.update(sessions=sessions, conversions=conversions)
-
-    tables: dict[str, DataFrame] = {"raw_web_events": raw_events.table, "ad_spend": raw_spend.table}
-    tables["sessions"] = _write(sessions.select(*SESSION_COLUMNS), os.path.join(folder, "sessions"))
     tables["conversions"] = _write(conversions.select(*CONVERSION_COLUMNS), os.path.join(folder, "conversions"))
-    tables["touchpoints"] = _write(j.touches.select(*TOUCHPOINT_COLUMNS), os.path.join(folder, "touchpoints"))
+
+    # Touches with their conversion context are written once; the touchpoints mart and
+    # all three models are read from that table.
+    j = Journeys(raw_events.table, timeout_minutes, split_rows)
+    j.__dict__.update(sessions=tables["sessions"], conversions=conversions)
+    touches = _write(j.touches, os.path.join(work, "touches"))
+    tables["touchpoints"] = _write(touches.select(*TOUCHPOINT_COLUMNS), os.path.join(folder, "touchpoints"))
+    credits = _write(attribution.stacked_models(touches), os.path.join(work, "credits"))
     credit_cols = list(attribution.CREDIT_COLUMNS)
-    tables["attribution_first_touch"] = _write(j.first_touch.select(*credit_cols),
-                                               os.path.join(folder, "attribution_first_touch"))
-    tables["attribution_last_touch"] = _write(j.last_touch.select(*credit_cols),
-                                              os.path.join(folder, "attribution_last_touch"))
-    position = _write(j.position_based, os.path.join(work, "position_credit"))
-    tables["attribution_position"] = _write(position.select(*credit_cols), os.path.join(folder, "attribution_position"))
+    for model, mart in (("first_touch", "attribution_first_touch"), ("last_touch", "attribution_last_touch"),
+                        ("position_based", "attribution_position")):
+        tables[mart] = _write(credits.filter(F.col("model") == model).select(*credit_cols),
+                              os.path.join(folder, mart))
+    position = credits.filter(F.col("model") == "position_based")
     tables["channel_roi"] = _write(roi.channel_roi(roi.daily_channel_credit(position), raw_spend.table),
                                    os.path.join(folder, "channel_roi"))
     views = define_views(tables)
