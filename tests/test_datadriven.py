@@ -183,3 +183,14 @@ def test_propensity_scores_every_held_out_session(spark):
     held = feats.filter(F.col("user_id").endswith("7")).count()
     assert len(scored) == held == len({r.session_id for r in scored})
     assert all(0.0 <= r.score <= 1.0 for r in scored)
+
+
+def test_lower_median_exact_on_large_skewed_group(spark):
+    # Made-up values: one hot group of 30,000 values with many ties and a small group.
+    from touchcredit.operators.reports import lower_median
+    rows = [("hot", float((i * 7919) % 1000) / 10.0) for i in range(30000)] + [("small", v) for v in (5.0, 1.0, 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median_v for r in lower_median(df, ["k"], "v", accuracy=100).collect()}
+    for key in ("hot", "small"):
+        vals = sorted(v for k, v in rows if k == key)
+        assert got[key] == vals[(len(vals) + 1) // 2 - 1]

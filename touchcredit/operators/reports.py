@@ -112,18 +112,34 @@ def assisted_conversions(lists: DataFrame) -> DataFrame:
                                                  F.col("assists").cast("double") / F.col("last_touch")))
 
 
-def lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def lower_median(values: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Per group, the smallest value with at least half of the group's values at or below it.
 
-    Exact and spill-friendly: values are first collapsed to (value, multiplicity) by
-    aggregation, then a running count over each group's sorted distinct values picks
-    the first one reaching half the group size. No group is held in memory.
+    Exact without holding a group in one task: a rank-bounded quantile summary
+    (``percentile_approx``, rank error at most n / accuracy) brackets the target rank
+    r = ceil(n / 2) between two values lo <= median <= hi. Values below lo are only
+    counted; values inside [lo, hi] -- about 4n / accuracy of them -- are collapsed
+    to (value, count) and ranked exactly, continuing from the count below lo.
     """
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    running = (counted.withColumn("_run", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    return (running.filter(F.col("_run") * 2 >= F.col("_n"))
+    eps = 2.0 / accuracy
+    alias = {k: f"_key{i}" for i, k in enumerate(keys)}
+    stats = values.groupBy(*keys).agg(
+        F.count(value).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"))
+    stats = stats.select(*[F.col(k).alias(a) for k, a in alias.items()], "_n",
+                         F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    on = [F.col(k).eqNullSafe(F.col(a)) for k, a in alias.items()]
+    tagged = values.join(stats, on, "inner").select(*keys, value, "_n", "_lo", "_hi")
+    below = (tagged.filter(F.col(value) < F.col("_lo")).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_below"))
+             .select(*[F.col(k).alias(a) for k, a in alias.items()], "_below"))
+    window_vals = (tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+                   .groupBy(*keys, value, "_n").agg(F.count(F.lit(1)).alias("_c")))
+    cand = (window_vals.join(below, on, "left")
+            .select(*keys, value, "_n", "_c", F.coalesce(F.col("_below"), F.lit(0)).alias("_below")))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cand.withColumn("_run", F.col("_below") + F.sum("_c").over(w))
+    return (ranked.filter(F.col("_run") * 2 >= F.col("_n"))
             .groupBy(*keys).agg(F.min(value).alias("median_" + value)))
 
 
