@@ -30,7 +30,7 @@ def _credit(touches: DataFrame, model: str, weight) -> DataFrame:
         weight.alias("weight"),
         weight.alias("credit_conversions"),
         (weight * revenue).cast(schemas.CREDIT_REVENUE).alias("credit_revenue"),
-        "conversion_type", "touch_order", "total_touches", "conversion_ts", "session_start",
+        "conversion_type", "touch_order", "total_touches", "conversion_ts", "session_start", "user_id",
     )
 
 

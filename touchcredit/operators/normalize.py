@@ -121,7 +121,8 @@ def normalize_events(export: DataFrame) -> DataFrame:
     Rows without a customer id take their timeline slot (sorted as 'nan') and are
     dropped afterwards, so other rows' times do not move.
     """
-    dated = assign_timeline(export, "CustomerID", TIMELINE_TIEBREAK)
+    used = ["CustomerID", *TIMELINE_TIEBREAK]
+    dated = assign_timeline(export.select(*[_col(export, c).alias(c) for c in used]), "CustomerID", TIMELINE_TIEBREAK)
     shaped = classify_events(normalize_campaign(derive_medium(normalize_source(dated))))
     return (
         shaped.filter(F.col("CustomerID").isNotNull())

@@ -322,7 +322,8 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic 7-minute timeline over the export sorted by customer id as text."""
-    return normalize.assign_timeline(_event_export(spark, data_dir), "CustomerID").select("event_ts", "CustomerID")
+    export = _event_export(spark, data_dir).select("CustomerID")
+    return normalize.assign_timeline(export, "CustomerID").select("event_ts", "CustomerID")
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

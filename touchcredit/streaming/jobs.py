@@ -9,8 +9,8 @@ The event source is a folder of Parquet files read with Structured Streaming
 * ``sessions`` and ``conversion_counts`` -- each micro-batch is landed, the users
   (or days) it can affect are found, and only those are recomputed under the
   event key rule and merged with the previous result version.
-* ``channel_roi`` -- late events can move credit between any dates of a user's
-  conversions, so each batch recomputes the aggregated ROI from the landed rows.
+* ``channel_roi`` -- a batch recomputes the credit rows of the users it touches,
+  replaces them in a versioned credit table and re-aggregates ROI from it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators import roi
+from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.plans.journeys import Journeys
@@ -124,15 +124,36 @@ def conversion_counts(stream: DataFrame, root: str) -> DataFrame:
     return current_result(stream.sparkSession, root)
 
 
+CREDIT_SCHEMA = ("conversion_id string, user_id string, date date, conversion_type string, utm_source string, "
+                 "utm_medium string, utm_campaign string, weight decimal(19,18), "
+                 "credit_conversions decimal(19,18), credit_revenue decimal(38,22)")
+
+
 def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
-    """Aggregated channel ROI recomputed from all landed events after every batch."""
+    """Aggregated channel ROI kept current as events stream in.
+
+    Late events can split, extend or merge sessions of their users, which moves the
+    credit of those users' conversions. Each batch therefore recomputes the
+    position-based credit rows of the affected users only (under the event key rule
+    over all landed rows), replaces them in a versioned credit table, and
+    re-aggregates ROI from the credit rows against the spend table.
+    """
     landing = Landing(root)
+    cols = [c.split()[0] for c in CREDIT_SCHEMA.split(", ")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing.append(batch, batch_id)
-        j = Journeys(keyed_events(landing.table(spark, schemas.RAW_WEB_EVENTS)))
-        publish(roi.channel_roi(j.daily_credit, spend, aggregate_spend=True), root, batch_id)
+        landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
+        affected = _affected(landed, batch, F.col("user_id"), "_user")
+        fresh = attribution.position_based(Journeys(_keyed_for(landed, affected, F.col("user_id"), "_user")).touches)
+        prev = current_result(spark, root, "credit")
+        if prev is None:
+            prev = spark.createDataFrame([], CREDIT_SCHEMA)
+        kept = prev.join(affected, F.col("user_id").eqNullSafe(F.col("_akey")), "left_anti")
+        publish(kept.select(*cols).unionByName(fresh.select(*cols)), root, batch_id, "credit")
+        credit = current_result(spark, root, "credit")
+        publish(roi.channel_roi(roi.daily_channel_credit(credit), spend, aggregate_spend=True), root, batch_id)
 
     _run(stream, root, handle)
     return current_result(stream.sparkSession, root)

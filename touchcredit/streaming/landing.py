@@ -60,14 +60,14 @@ class Landing:
         return spark.read.schema(schema).parquet(*paths)
 
 
-def publish(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as the result version of ``batch_id`` and mark it complete."""
-    folder = os.path.join(root, "result", f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+def publish(df: DataFrame, root: str, batch_id: int, name: str = "result") -> str:
+    """Write ``df`` as the ``name`` version of ``batch_id`` and mark it complete."""
+    folder = os.path.join(root, name, f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(folder)
     mark_complete(df.sparkSession, folder)
     return folder
 
 
-def current_result(spark: SparkSession, root: str) -> DataFrame | None:
-    folder = latest_complete(spark, os.path.join(root, "result"))
+def current_result(spark: SparkSession, root: str, name: str = "result") -> DataFrame | None:
+    folder = latest_complete(spark, os.path.join(root, name))
     return None if folder is None else spark.read.parquet(folder)
