@@ -25,9 +25,10 @@ from touchcredit.functions.dates import minutes_since_epoch
 from touchcredit.schemas import CONVERSION_TYPES
 
 # A user with more events than this is split into time buckets.
-SPLIT_MIN_ROWS = 5_000_000
-# Upper bound on the number of split users; it bounds the broadcast hot-user list.
-MAX_SPLIT_USERS = 10_000
+SPLIT_MIN_ROWS = 1_000_000
+# Upper bound on the number of split users; it bounds the broadcast hot-user list
+# (two short columns per user, a few MB at most).
+MAX_SPLIT_USERS = 100_000
 # Width of the time buckets of a split user.
 BUCKET_MINUTES = 1
 
