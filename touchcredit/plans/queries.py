@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the canonical tables (``web_events``, ``ad_spend``) and the raw
 exports (``event_export``, ``spend_export``) as ``<name>.parquet``. Every job reads
-whole tables; results are lazy DataFrames whose columns are the job's contract.
+whole tables; results are lazy DataFrames with the job's documented output columns.
 """
 
 from __future__ import annotations
