@@ -55,14 +55,15 @@ def keyed_events(events: DataFrame) -> DataFrame:
 def event_key_violations(events: DataFrame) -> DataFrame:
     """event_id values that are NULL or carried by two or more rows.
 
-    distinct_rows compares all ten columns with NULL equal to NULL. Copies are first
-    collapsed by grouping on the whole row (spread by a hash of all columns, so a
-    hot id or a huge group of copies never lands on one task), then counted per id
-    with map-side partial sums.
+    distinct_rows compares all ten columns with NULL equal to NULL, through the row
+    hashes: (event_id, hash pair) groups collapse copies map-side and shuffle only
+    narrow rows, then a second partial aggregation counts rows and distinct rows per
+    id, so neither a hot id nor a huge group of copies lands whole on one task.
     """
-    cols = list(schemas.EVENT_COLUMNS)
-    distinct_rows = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = distinct_rows.groupBy("event_id").agg(
+    h1, h2 = _row_hashes(schemas.EVENT_COLUMNS)
+    per_row = (events.select("event_id", h1.alias("_h1"), h2.alias("_h2"))
+               .groupBy("event_id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies")))
+    per_id = per_row.groupBy("event_id").agg(
         F.sum("_copies").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
