@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import os
 
@@ -63,7 +64,11 @@ def observe_rows(df: DataFrame, name: str) -> DataFrame:
     publishes it with the query's observed metrics, so the count is reported in
     the event log and to query listeners.
     """
-    return df.observe(f"{name}_rows", F.count(F.lit(1)).alias("rows"))
+    return df.observe(f"{name}_rows_{next(_READS)}", F.count(F.lit(1)).alias("rows"))
+
+
+# Observed metric names must be unique within a plan that reads the same export twice.
+_READS = itertools.count(1)
 
 
 def read_event_export(spark: SparkSession, path: str) -> DataFrame:
