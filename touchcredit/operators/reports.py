@@ -55,6 +55,18 @@ def session_conversion_rate(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(sessions: DataFrame) -> DataFrame:
+    """Per entry channel: sessions, and those with a page view, a signup and a purchase."""
+    return (
+        sessions.groupBy(*schemas.ENTRY)
+        .agg(F.count(F.lit(1)).alias("sessions"),
+             F.count(F.when(F.col("has_view"), 1)).alias("view_sessions"),
+             F.count(F.when(F.col("has_signup"), 1)).alias("signup_sessions"),
+             F.count(F.when(F.col("has_purchase"), 1)).alias("purchase_sessions"))
+        .withColumn("purchase_rate", F.col("purchase_sessions").cast("double") / F.col("sessions"))
+    )
+
+
 def conversion_path_lengths(conversions: DataFrame) -> DataFrame:
     """Histogram of touch counts; no touchpoint rows are needed, only each conversion's n."""
     return (

@@ -249,6 +249,9 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.max(F.when(F.col("is_session_start"), entry)).alias("_entry"),
             F.max(F.coalesce(F.col("event_type").isin(*CONVERSION_TYPES), F.lit(False))
                   & F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).alias("converting"),
+            F.max(F.coalesce(F.col("event_type") == "page_view", F.lit(False))).alias("has_view"),
+            F.max(F.coalesce(F.col("event_type") == "signup", F.lit(False))).alias("has_signup"),
+            F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("has_purchase"),
         )
         .select(
             F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"),
@@ -257,6 +260,6 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.col("_entry.s").alias("entry_source"),
             F.col("_entry.m").alias("entry_medium"),
             F.col("_entry.c").alias("entry_campaign"),
-            "converting",
+            "converting", "has_view", "has_signup", "has_purchase",
         )
     )

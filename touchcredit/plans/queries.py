@@ -154,6 +154,11 @@ def session_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_conversion_rate(_j(spark, data_dir).sessions)
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entry channel, how many sessions view, sign up and purchase."""
+    return reports.session_funnel(_j(spark, data_dir).sessions)
+
+
 def conversion_path_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of conversion path lengths with purchases and revenue."""
     return reports.conversion_path_lengths(_j(spark, data_dir).conversions)
