@@ -26,6 +26,8 @@ from touchcredit.schemas import CONVERSION_TYPES
 
 # A user with more events than this is split into time buckets.
 SPLIT_MIN_ROWS = 1_000_000
+# A user whose events x conversion events pass this is split too (see split_users).
+SPLIT_MIN_PAIRS = 1e9
 # Upper bound on the number of split users; it bounds the broadcast hot-user list
 # (two short columns per user, a few MB at most).
 MAX_SPLIT_USERS = 100_000
@@ -50,25 +52,32 @@ def _opens_session(ts: Column, camp: Column, prev_ts: Column, prev_camp: Column,
 
 def split_users(events: DataFrame, split_rows: int | None = None,
                 max_split_users: int = MAX_SPLIT_USERS) -> DataFrame | None:
-    """Users (NULL as one user) with more events than the split threshold, or None.
-
-    The threshold is at least total_rows / max_split_users, so the returned frame has
-    at most ``max_split_users`` rows and is safe to broadcast. One small aggregation
-    job decides whether any user qualifies. ``events`` may be any superset of the
-    rows to sessionise (for example the raw table before keying): over-counting only
-    splits a user that did not need it, which never changes results.
+    """Users (NULL as one user) to split into time buckets, or None.
+
+    A user is split when its event count n passes the row threshold, or when
+    n x c passes the pair threshold, c being its conversion events: its touch lists
+    would otherwise hold up to n x c entries built in one task, while the split plan
+    spreads touch rows over many. Both thresholds grow with the total N so that at
+    most ``max_split_users`` users pass each (n > N / max for rows; n x c > (N / max)^2
+    implies n > N / max for pairs, since c <= n), which keeps the list safe to
+    broadcast. One small aggregation job decides. ``events`` may be any superset of
+    the rows to sessionise (for example the raw table before keying): over-counting
+    only splits a user that did not need it, which never changes results.
     """
     counts = (events.groupBy(F.col("user_id").isNull().alias("_unull"),
                              F.coalesce(F.col("user_id"), F.lit("")).alias("_ukey"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    total, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.count(F.when(F.col("event_type").isin(*CONVERSION_TYPES), 1)).alias("_c")))
+    pairs = F.col("_n").cast("double") * F.col("_c").cast("double")
+    total, largest, most_pairs = counts.agg(F.sum("_n"), F.max("_n"), F.max(pairs)).first()
     if not total:
         return None
-    threshold = max(SPLIT_MIN_ROWS if split_rows is None else split_rows,
-                    math.ceil(total / max_split_users))
-    if largest <= threshold:
+    floor = math.ceil(total / max_split_users)
+    rows_threshold = max(SPLIT_MIN_ROWS if split_rows is None else split_rows, floor)
+    pairs_threshold = max(SPLIT_MIN_PAIRS if split_rows is None else float(split_rows) ** 2, float(floor) ** 2)
+    if largest <= rows_threshold and most_pairs <= pairs_threshold:
         return None
-    return counts.filter(F.col("_n") > threshold).select("_unull", "_ukey")
+    return counts.filter((F.col("_n") > rows_threshold) | (pairs > pairs_threshold)).select("_unull", "_ukey")
 
 
 _SPLIT_DECISIONS: dict[tuple, DataFrame | None] = {}
@@ -120,7 +129,7 @@ def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | N
     (user_id, event_ts, event_id), which later per-user windows reuse as is.
     """
     source = events if count_source is None else count_source
-    hot = _cached_split_users(source.select("user_id"), split_rows)
+    hot = _cached_split_users(source.select("user_id", "event_type"), split_rows)
     if hot is None:
         tagged = _tag_single_window(events, timeout_minutes, has_copies)
     else:
