@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from touchcredit import schemas
 from touchcredit.operators import normalize
 from touchcredit.plans import marts
 from touchcredit.sources import exports, sinks
