@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -448,7 +449,13 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion probability for held-out sessions (users whose id ends in 7)."""
     j = _j(spark, data_dir)
-    return propensity.conversion_propensity(propensity.session_features(j.tagged, j.sessions))
+    # Fitting and scoring make several passes; sessionise once and keep the features.
+    features = propensity.session_features(j.tagged, j.sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        folder, _ = replace_table(propensity.conversion_propensity(features), scratch_path(spark, "propensity"))
+    finally:
+        features.unpersist()
+    return spark.read.parquet(folder)
 
 
 # --- streaming ---------------------------------------------------------------------------
