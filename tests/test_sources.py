@@ -94,3 +94,19 @@ def test_versioned_publish_and_rebuild(spark):
     # A build that stopped before publishing is never current.
     os.makedirs(os.path.join(out, "build=99999999999999999-partial", "sessions"))
     assert marts.current_marts(spark, out)["sessions"].count() == second.counts["sessions"]
+
+
+def test_exports_from_csv_equal_parquet(spark):
+    """Normalising the exports read from headered CSV gives the same canonical rows."""
+    data = sf_dir("odd")
+    folder = tempfile.mkdtemp(prefix="exports-csv-")
+    ev_pq = exports.read_event_export(spark, os.path.join(data, "event_export.parquet"))
+    sp_pq = exports.read_spend_export(spark, os.path.join(data, "spend_export.parquet"))
+    sinks.write_csv(ev_pq, os.path.join(folder, "event_export"))
+    sinks.write_csv(sp_pq, os.path.join(folder, "spend_export"))
+    ev_csv = exports.read_event_export(spark, os.path.join(folder, "event_export"))
+    sp_csv = exports.read_spend_export(spark, os.path.join(folder, "spend_export"))
+    assert normalized_rows(normalize.normalize_events(ev_csv).collect()) == normalized_rows(
+        normalize.normalize_events(ev_pq).collect())
+    assert normalized_rows(normalize.normalize_spend(sp_csv).collect()) == normalized_rows(
+        normalize.normalize_spend(sp_pq).collect())
