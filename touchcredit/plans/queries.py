@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
+from touchcredit.functions.dates import week_start
 from touchcredit.operators import approx, attribution, datadriven, normalize, propensity, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
@@ -490,3 +491,9 @@ def roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = daily.join(spend, list(roi.KEYS), "left").withColumn(
         "cost", F.coalesce(F.col("cost"), F.lit(0).cast(schemas.SUM_COST)).cast(schemas.SUM_COST))
     return roi.with_ratios(joined).select("model", *roi.ROI_COLUMNS)
+
+
+def weekly_roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """roi_by_model rolled up to Monday weeks per model and channel, with ratios of sums."""
+    rows = roi_by_model(spark, data_dir).withColumn("week", week_start(F.col("date")))
+    return roi.rollup(rows, ["model", "week", *UTM])
