@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 from touchcredit.functions.channels import canonical_text
 from touchcredit.functions.dates import week_start
+from touchcredit.functions.numbers import linear_weight_units, position_weight_units, weight_from_units
 from touchcredit.operators import roi
 from touchcredit.schemas import CANONICAL_EVENT_TYPES, CONVERSION_TYPES, MODELS, UTM
 
@@ -228,6 +229,20 @@ def model_comparison(view: DataFrame) -> DataFrame:
     return view.filter(F.col("model").isin(*MODELS)).groupBy("utm_campaign").agg(*aggs)
 
 
+def linear_vs_position(touches: DataFrame) -> DataFrame:
+    """Per campaign: credited conversions under linear and position-based weights, and the gap.
+
+    Both weights come from the same touch row, so one aggregation compares the models.
+    """
+    position = weight_from_units(position_weight_units(F.col("touch_order"), F.col("total_touches")))
+    linear = weight_from_units(linear_weight_units(F.col("total_touches")))
+    # Differences are summed per touch: subtracting two decimal(38,18) sums would cost a digit.
+    return touches.groupBy("utm_campaign").agg(
+        F.sum(linear).cast(schemas.SUM_CONVERSIONS).alias("linear_conversions"),
+        F.sum(position).cast(schemas.SUM_CONVERSIONS).alias("position_conversions"),
+        F.sum(position - linear).cast(schemas.SUM_CONVERSIONS).alias("delta"))
+
+
 def weekly_channel_roi(roi_rows: DataFrame) -> DataFrame:
     """ROI rolled up to Monday-starting weeks per channel."""
     return roi.rollup(roi_rows.withColumn("week", week_start(F.col("date"))), ["week", *UTM])

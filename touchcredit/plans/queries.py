@@ -497,3 +497,8 @@ def weekly_roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """roi_by_model rolled up to Monday weeks per model and channel, with ratios of sums."""
     rows = roi_by_model(spark, data_dir).withColumn("week", week_start(F.col("date")))
     return roi.rollup(rows, ["model", "week", *UTM])
+
+
+def linear_vs_position_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, linear versus position-based credited conversions and their difference."""
+    return reports.linear_vs_position(_j(spark, data_dir).touches)
