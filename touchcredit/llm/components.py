@@ -51,3 +51,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = cut_lineage(up.groupBy("u").agg(F.min("v").alias("m")))
         down = up.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = cut_lineage(down.union(least.select("u", F.col("m").alias("v"))).distinct())
+
+
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component_id``, the smallest ``first_id`` that its links reach.
+
+    ``nodes`` has node and first_id (null ids count only where a component has no other);
+    ``links`` has a and b.
+    """
+    found = connected_components(links)
+    named = cut_lineage(nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("root")))
+    roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return named.join(roots, "root").select("node", "component_id")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.components import connected_components, merge_links
+from touchcredit.llm.components import merge_links, smallest_ids
 from touchcredit.sources.sinks import cut_lineage
 from touchcredit.sources.tables import read_table
 
@@ -173,11 +173,8 @@ def simhash_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     ``prints`` has doc_id and simhash. A group of which no row has a doc_id has a null component_id.
     """
     distinct = cut_lineage(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    found = connected_components(fingerprint_links(distinct, max_distance))
-    named = distinct.join(found.withColumnRenamed("node", "simhash"), "simhash", "left")
-    named = cut_lineage(named.select("simhash", "first_id", F.coalesce("component", "simhash").alias("root")))
-    roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return named.join(roots, "root").select("simhash", "component_id")
+    named = smallest_ids(distinct.withColumnRenamed("simhash", "node"), fingerprint_links(distinct, max_distance))
+    return named.withColumnRenamed("node", "simhash")
 
 
 def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
