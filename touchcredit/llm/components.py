@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``component_id``, the smallest ``first_id`` that its links reach.
+    """``node``, ``root`` (one node of its component) and ``component_id``, the smallest ``first_id`` that its links reach.
 
     ``nodes`` has node and first_id (null ids count only where a component has no other);
     ``links`` has a and b.
@@ -62,4 +62,4 @@ def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links)
     named = cut_lineage(nodes.join(found, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("root")))
     roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return named.join(roots, "root").select("node", "component_id")
+    return named.join(roots, "root").select("node", "root", "component_id")

@@ -191,7 +191,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_t
     return rows.mapInPandas(pack, _SCHEMA)
 
 
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ids_crc32, by which a reader can tell that a piece's ids arrived whole."""
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of all documents in sequences of 2048 ids, with a checksum of each piece's ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return with_checksum(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")

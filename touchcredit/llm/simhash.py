@@ -168,7 +168,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 
 def simhash_groups(prints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """``simhash`` and ``component_id``, the smallest doc_id that its links reach.
+    """``simhash``, ``root`` (one fingerprint of its group) and ``component_id``, the smallest doc_id that its links reach.
 
     ``prints`` has doc_id and simhash. A group of which no row has a doc_id has a null component_id.
     """
@@ -190,6 +190,22 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     return prints.join(groups, "simhash").select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest doc_id.
+
+    Null ids come last, different texts of one id are ordered by a hash, and of fully
+    repeated rows one stays. All texts without words form one group, so one of them stays.
+    """
+    version = F.xxhash64("text")
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", version.alias("version"), "simhash")
+    prints = cut_lineage(prints)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
+    kept = prints.join(simhash_groups(prints, max_distance), "simhash").groupBy("root").agg(first)
+    kept = cut_lineage(kept.select(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version")))
+    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")))
+    return found.dropDuplicates(["_id", "_version"]).select(*docs.columns)
+
+
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents: three-word shingles, at most three differing bits."""
     return simhash_near_duplicates(read_table(spark, data_dir, "documents"))

@@ -180,6 +180,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
     )
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text scores below one half."""
+    return with_toxicity(docs, train(docs, labels)).where("toxicity.score < 0.5").select(*docs.columns)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels table."""
     return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
