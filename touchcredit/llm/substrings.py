@@ -7,13 +7,13 @@ Equal strings choose the same gram at the same offset, so they always meet at a
 sample position, which a difference cover gives by arithmetic, but with about 2 in 86
 positions instead of 1 in 8.
 
-1. Sample positions whose gram occurs once in the corpus are set aside: nothing that they
-   represent repeats.
-2. The text around the others is sent to the bucket of its gram.
-3. Buckets are worked off one after the other in sorted order. Among the strings of a
-   bucket, all but the first of each kind are marked; memory holds one block of a bucket
-   and a number for each string seen in it.
-4. Each document drops the bytes that its marked strings cover.
+1. Each sample position goes to the bucket of its gram, with a name for the piece of text
+   that holds all strings it represents. Buckets are worked off in sorted order. A gram that
+   occurs once is done with, and of equal pieces all but the first are marked whole.
+2. Only where a bucket has different pieces is their text fetched. Among their strings, all
+   but the first of each kind are marked; memory holds one block of a bucket and a number
+   for each string seen in it.
+3. Each document drops the bytes that marked strings cover.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.sources.sinks import cut_lineage
@@ -83,7 +85,7 @@ def cover(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     return at[first], h[at[first]], first, last
 
 
-def _blocks(ids: list, texts: list) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+def _blocks(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """Rows that are handled together, their bytes and where each ends."""
     rows, parts, size = [], [], 0
     for k, text in enumerate(texts):
@@ -98,42 +100,104 @@ def _blocks(ids: list, texts: list) -> Iterator[tuple[list[int], np.ndarray, np.
         yield rows, np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
 
 
+def _packed(data: Column | str = "data") -> Column:
+    """Bytes as they travel between executors: compressed, since texts are most of what is moved."""
+
+    @F.pandas_udf("binary")
+    def udf(rows: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return rows.map(compress, na_action="ignore")
+
+    return udf(data)
+
+
+def _unpacked(rows: list[bytes]) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, rows))
+
+
+def _pieces(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> list[bytes]:
+    whole = data.tobytes()
+    return [whole[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+
+
 def _sample(docs: DataFrame, length: int) -> DataFrame:
-    """Every sample position: doc_id, version, place and gram."""
+    """Every sample position: its gram, and the document, start, end and name of its piece of text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, data, ends in _blocks(batch["doc_id"], batch["data"].to_pylist()):
-                at, gram, _, _ = cover(data, ends, length)
+            for own, data, ends in _blocks(batch["data"].to_pylist()):
+                at, gram, first, last = cover(data, ends, length)
                 doc = np.searchsorted(ends, at, "right")
+                begin = first - np.r_[0, ends][doc]
+                # where the gram stands in the piece is part of its name
+                names = np.fromiter(map(xxhash.xxh64_intdigest, _pieces(data, first, last, length)), np.uint64, len(at)) + _ODD * (at - first).astype(np.uint64)
                 take = pa.array(np.array(own)[doc])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(take), batch["version"].take(take), pa.array((at - np.r_[0, ends][doc]).astype(np.int32)), pa.array(gram.view(np.int64))],
-                    ["doc_id", "version", "place", "gram"])
-
-    return docs.mapInArrow(rows, "doc_id long, version long, place int, gram long")
-
-
-def _surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """The strings that each of ``places`` represents, as one piece of text sent to the gram's bucket."""
+                    [pa.array(gram.view(np.int64)), pa.array(names.view(np.int64)), batch["doc_id"].take(take), batch["version"].take(take),
+                     pa.array(begin.astype(np.int32)), pa.array((begin + last - first + length).astype(np.int32))],
+                    ["gram", "piece", "doc_id", "version", "begin", "end"])
+
+    return docs.mapInArrow(rows, "gram long, piece long, doc_id long, version int, begin int, end int")
+
+
+def _same_as_before(batch: pa.RecordBatch, before: pa.RecordBatch | None, *columns: str) -> np.ndarray:
+    """Whether each row has the values of the row before it."""
+    same = np.ones(len(batch), bool)
+    for c in columns:
+        x = batch[c].fill_null(-1).to_numpy()
+        same &= np.r_[False if before is None else before[c].fill_null(-1)[0].as_py() == x[0], x[1:] == x[:-1]]
+        if batch[c].null_count:
+            null = batch[c].is_null().to_numpy(zero_copy_only=False)
+            same &= np.r_[before is not None and before[c].is_null()[0].as_py() == null[0], null[1:] == null[:-1]]
+    return same
+
+
+def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted sample positions, pieces that repeat an earlier one whole, and those to be compared (open)."""
+    before = waiting = None  # the last row; the last first piece of its gram, as long as no other is known
+    for batch in batches:
+        if not len(batch):
+            continue
+        same_gram = _same_as_before(batch, before, "gram")
+        same_piece = same_gram & _same_as_before(batch, before, "piece")
+        again = same_piece & _same_as_before(batch, before, "doc_id", "version", "begin")  # a row delivered twice
+        new = np.flatnonzero(~same_piece)
+        if len(new):
+            joins = same_gram[new]  # a further piece of a gram: both it and the one before it are open
+            if waiting is not None and joins[0]:
+                yield _result(waiting, True)
+            is_open = joins | np.r_[joins[1:], False]
+            yield _result(batch.take(pa.array(new[is_open])), True)
+            waiting = None if is_open[-1] else batch.slice(int(new[-1]), 1)
+        yield _result(batch.take(pa.array(np.flatnonzero(same_piece & ~again))), False)
+        before = batch.slice(len(batch) - 1, 1)
+
+
+def _result(batch: pa.RecordBatch, is_open: bool) -> pa.RecordBatch:
+    names = ["doc_id", "version", "begin", "end"]
+    return pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(np.full(len(batch), is_open))], [*names, "open"])
+
+
+def _open_pieces(docs: DataFrame, length: int) -> DataFrame:
+    """The text of the pieces that begin at ``places``, with their grams."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch["places"]
-            for own, data, ends in _blocks(batch["doc_id"], batch["data"].to_pylist()):
+            for own, data, ends in _blocks(_unpacked(batch["data"].to_pylist())):
                 at, gram, first, last = cover(data, ends, length)
-                doc, begins = np.searchsorted(ends, at, "right"), np.r_[0, ends]
+                begins = np.r_[0, ends]
                 wanted = np.concatenate([begins[k] + places[row].values.to_numpy() for k, row in enumerate(own)])
-                hit = np.isin(at, wanted)
-                gram, first, last, doc, at = gram[hit], first[hit], last[hit], doc[hit], at[hit]
-                take, whole = pa.array(np.array(own)[doc]), data.tobytes()
-                pieces = [whole[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+                hit = np.isin(first, wanted)
+                at, gram, first, last = at[hit], gram[hit], first[hit], last[hit]
+                doc = np.searchsorted(ends, at, "right")
+                take = pa.array(np.array(own)[doc])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram.view(np.int64)), batch["doc_id"].take(take), batch["version"].take(take), pa.array((first - begins[doc]).astype(np.int32)),
-                     pa.array((at - first).astype(np.int32)), pa.array(pieces, pa.binary())],
+                     pa.array((at - first).astype(np.int32)), pa.array(_pieces(data, first, last, length), pa.binary())],
                     ["gram", "doc_id", "version", "start", "lead", "piece"])
 
-    return docs.mapInArrow(rows, "gram long, doc_id long, version long, start int, lead int, piece binary")
+    return docs.mapInArrow(rows, "gram long, doc_id long, version int, start int, lead int, piece binary")
 
 
 def _string_names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -149,8 +213,13 @@ def _mark_repeats(length: int):
     """Marked stretches of rows that come sorted by gram, document and start."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_gram, seen, previous = None, np.empty(0, np.uint64), None
+        open_gram, seen, before = None, np.empty(0, np.uint64), None
         for whole in batches:
+            if not len(whole):
+                continue
+            again = _same_as_before(whole, before, "gram", "doc_id", "version", "start")  # a row delivered twice
+            before = whole.slice(len(whole) - 1, 1)
+            whole = whole.take(pa.array(np.flatnonzero(~again)))
             for at in range(0, len(whole), _BLOCK_STRINGS // length):
                 batch = whole.slice(at, _BLOCK_STRINGS // length)
                 gram, start, lead = (batch[c].to_numpy() for c in ("gram", "start", "lead"))
@@ -168,13 +237,9 @@ def _mark_repeats(length: int):
                 repeat[first] = False
                 if gram[0] == open_gram:
                     repeat |= np.isin(name, seen) & (gram[row] == open_gram)
-                # a row that was delivered twice is the same document
-                keys = list(zip(gram.tolist(), batch["doc_id"].to_pylist(), batch["version"].to_pylist(), start.tolist()))
-                again = np.fromiter((a == b for a, b in zip([previous, *keys], keys)), bool, len(keys))
-                repeat &= ~again[row]
                 tail = gram[row] == gram[-1]
                 seen = np.union1d(seen, name[tail]) if gram[-1] == open_gram else np.unique(name[tail])
-                open_gram, previous = gram[-1], keys[-1]
+                open_gram = gram[-1]
                 flips = np.diff(np.r_[0, repeat.astype(np.int8), 0])
                 cut = np.flatnonzero(np.diff(row)) + 1  # a stretch ends with its row
                 cut = cut[repeat[cut] & repeat[cut - 1]]
@@ -202,18 +267,21 @@ def merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of each text that a string of ``length`` bytes covers which also starts earlier.
 
-    ``docs`` has doc_id, version (of the text) and data (its bytes). Returns doc_id, version
-    and stretches (begin and end in bytes) for the texts that have any.
+    ``docs`` has doc_id, version (a number for the text) and data (its bytes). Returns
+    doc_id, version and stretches (begin and end in bytes) for the texts that have any.
     """
-    sample = _sample(docs, length)
-    again = cut_lineage(sample.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"))
-    places = sample.join(again, "gram").groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
-    places = cut_lineage(places.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "places"))
+    keys = ["doc_id", "version"]
+    sample = _sample(docs, length).repartition("gram").sortWithinPartitions("gram", "piece", *keys, "begin")
+    sorted_out = sample.mapInArrow(_sort_out, "doc_id long, version int, begin int, end int, open boolean")
+    stretch = F.struct("begin", "end")
+    found = cut_lineage(sorted_out.groupBy(keys).agg(F.collect_set(F.when(F.col("open"), F.col("begin"))).alias("places"), F.collect_set(F.when(~F.col("open"), stretch)).alias("whole")))
+    places = found.where(F.size("places") > 0).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "places")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    around = _surroundings(docs.join(places, same).select("doc_id", "version", "data", "places"), length)
-    marked = around.repartition("gram").sortWithinPartitions("gram", "doc_id", "version", "start").mapInArrow(
-        _mark_repeats(length), "doc_id long, version long, begin int, end int")
-    return cut_lineage(marked.groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("stretches")))
+    pieces = _open_pieces(docs.withColumn("data", _packed()).join(places, same).select(*keys, "data", "places"), length)
+    marked = pieces.repartition("gram").sortWithinPartitions("gram", *keys, "start").mapInArrow(_mark_repeats(length), "doc_id long, version int, begin int, end int")
+    marked = cut_lineage(marked.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set(stretch).alias("parts")))
+    stretches = F.concat("whole", F.coalesce("parts", F.array().cast("array<struct<begin: int, end: int>>")))
+    return cut_lineage(found.join(marked, same, "left").select(*keys, stretches.alias("stretches")).where(F.size("stretches") > 0))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -225,26 +293,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     document. Null texts count as empty. Further columns are passed on, except for those two names.
     """
     text = F.coalesce("text", F.lit(""))
-    found = repeated_stretches(docs.select("doc_id", F.xxhash64(text).alias("version"), text.cast("binary").alias("data")), length)
+    version = F.xxhash64(text).bitwiseAND(0x7FFFFFFF).cast("int")
+    found = repeated_stretches(docs.select("doc_id", version.alias("version"), text.cast("binary").alias("data")), length)
     found = found.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "stretches")
 
     @F.pandas_udf("data binary, removed array<struct<begin: int, end: int>>")
     def cut(data: pd.Series, stretches: pd.Series) -> pd.DataFrame:
         rows = []
-        for d, s in zip(data, stretches):
+        for d, s in zip(_unpacked(data), stretches):
             runs = merged([(x["begin"], x["end"]) for x in s]) if s is not None else []
             kept = b"".join(d[a:b] for a, b in zip([0, *(b for _, b in runs)], [*(a for a, _ in runs), len(d)])) if runs else d
             rows.append((kept, [{"begin": a, "end": b} for a, b in runs]))
         return pd.DataFrame(rows, columns=["data", "removed"])
 
     names = [c for c in docs.columns if c not in ("data", "removed")]
-    joined = docs.select(*names).join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
-    return joined.withColumn("_cut", cut(text.cast("binary"), "stretches")).select(*names, "_cut.data", "_cut.removed")
+    packed = docs.select(*names, version.alias("_of"), _packed(text.cast("binary")).alias("_data"))
+    joined = packed.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_of") == F.col("_version")), "left")
+    return joined.withColumn("_cut", cut("_data", "stretches")).select(*names, "_cut.data", "_cut.removed")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and checksum of what is left of every document without repeated strings of 100 bytes."""
-    left = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    left = remove_repeats(docs.select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"])
     return left.select(
         "doc_id", (F.length("data") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
