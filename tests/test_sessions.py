@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
@@ -107,43 +108,39 @@ def test_golden_roi(spark, golden):
     assert kpi.cac == Decimal("16.6667") and kpi.roas == Decimal("3.8") and kpi.cpa == Decimal("12.5")
 
 
+def _one_window_per_user(events):
+    """The session rules stated over whole users, to compare the bucketed plan with."""
+    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
+    last = F.lag("event_ts").over(w)
+    late = F.coalesce(F.col("event_ts") > last + F.expr("INTERVAL 30 MINUTES"), F.lit(False))
+    start = last.isNull() | late | ~F.col("utm_campaign").eqNullSafe(F.lag("utm_campaign").over(w))
+    return (events.withColumn("is_session_start", start)
+            .withColumn("session_num", F.sum(F.col("is_session_start").cast("bigint")).over(w)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_split_plan_equals_single_window(spark, folder):
-    """Splitting heavy users into time buckets gives exactly the single-window result."""
+def test_buckets_give_the_sessions_of_whole_users(spark, folder):
+    """A tenth of the rows belong to one user here."""
     events = keyed_events(web_events(spark, sf_dir(folder)))
-    cols = ["event_id", "is_session_start", "session_num", "session_id", "sessions_by_ts"]
-    whole = assign_sessions(events).select(*cols)
-    split = assign_sessions(events, split_rows=50).select(*cols)
-    assert normalized_rows(whole.collect()) == normalized_rows(split.collect())
-
-
-def test_split_plan_is_used_for_heavy_users(spark):
-    events = keyed_events(web_events(spark, sf_dir("sf0.001")))
-    plan = assign_sessions(events, split_rows=50)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_bts" in plan
-
-
-@pytest.mark.parametrize("folder", ["odd"])
-def test_touches_same_under_both_plans(spark, folder):
-    """Window-carried touch lists (single window) and the explode-and-join plan (split users) agree."""
-    raw = web_events(spark, sf_dir(folder))
-    whole = Journeys(keyed_events(raw), count_source=raw)
-    split = Journeys(keyed_events(raw), split_rows=50, count_source=raw)
-    assert not whole.split and split.split
-    cols = ["conversion_id", "touch_order", "total_touches", "session_id", "session_start", *schemas.UTM]
-    assert normalized_rows(whole.touches.select(*cols).collect()) == normalized_rows(split.touches.select(*cols).collect())
-    for which in ("first_touch", "last_touch"):
-        a = getattr(whole, which).select("conversion_id", *schemas.UTM, "credit_revenue")
-        b = getattr(split, which).select("conversion_id", *schemas.UTM, "credit_revenue")
-        assert normalized_rows(a.collect()) == normalized_rows(b.collect())
-
-
-def test_list_based_reports_same_under_both_plans(spark):
-    from touchcredit.operators import reports
-    raw = web_events(spark, sf_dir("odd"))
-    whole = Journeys(keyed_events(raw), count_source=raw)
-    split = Journeys(keyed_events(raw), split_rows=50, count_source=raw)
-    for fn in (lambda j: reports.top_conversion_paths(j.touch_lists),
-               lambda j: reports.assisted_conversions(j.touch_lists),
-               lambda j: j.attribution_view.drop("conversion_type")):
-        assert normalized_rows(fn(whole).collect()) == normalized_rows(fn(split).collect())
+    cols = ["event_id", "is_session_start", "session_num"]
+    assert normalized_rows(assign_sessions(events).select(*cols).collect()) == normalized_rows(_one_window_per_user(events).select(*cols).collect())
+
+
+def test_plan_does_not_depend_on_size(spark):
+    import re
+    plans = []
+    for folder in ("sf0.001", "sf0.1"):
+        plan = assign_sessions(keyed_events(web_events(spark, sf_dir(folder))))._jdf.queryExecution().optimizedPlan().toString()
+        plans.append(re.sub(r"#\d+L?", "", plan))
+    assert plans[0] == plans[1]
+
+
+def test_touches_are_the_sessions_started_by_the_conversion(spark):
+    events = keyed_events(web_events(spark, sf_dir("odd")))
+    j = Journeys(events)
+    starts = {}
+    for r in j.sessions.collect():
+        starts.setdefault(r.user_id, []).append((r.session_num, r.session_start))
+    want = [(c.conversion_id, n) for c in j.conversions.collect() if c.user_id is not None and c.event_ts is not None
+            for n, t in starts[c.user_id] if t is not None and t <= c.event_ts]
+    assert sorted(want) == sorted((r.conversion_id, r.touch_order) for r in j.touches.collect())

@@ -5,34 +5,23 @@ event opens a session when it is the user's first, when the previous event has n
 time, when it comes more than ``timeout_minutes`` after the previous event, or when
 its campaign differs from the previous event's (NULL equal to NULL).
 
-The natural plan is one window partitioned by user. That is a single task per user,
-and AQE cannot split a window partition, so a bot or shared id holding a large share
-of all rows would serialise the job. Users whose event count passes a threshold are
-therefore split into short time buckets: each bucket is scanned in parallel, a small
-per-bucket summary carries the last event and the number of session starts across
-bucket borders, and one join applies the carried offsets. Results are identical to
-the single-window plan.
+A bot or shared id can hold a large share of all rows, and a window over a whole user
+is a single task. So every user's events are cut into short time buckets that are
+worked on in parallel. A small summary of each bucket carries the last event and the
+number of session starts across the borders, and one join applies the carried offsets.
+The plan is the same for every user and every size of the log.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.dates import minutes_since_epoch
 from touchcredit.schemas import CONVERSION_TYPES
 
-# A user with more events than this is split into time buckets.
-SPLIT_MIN_ROWS = 1_000_000
-# A user whose events x conversion events pass this is split too (see split_users).
-SPLIT_MIN_PAIRS = 1e9
-# Upper bound on the number of split users; it bounds the broadcast hot-user list
-# (two short columns per user, a few MB at most).
-MAX_SPLIT_USERS = 100_000
-# Width of the time buckets of a split user.
-BUCKET_MINUTES = 1
+# Width of a time bucket: visits mostly fall into one, and a dense user still spreads over many.
+BUCKET_MINUTES = 10
 
 SESSION_COLUMNS = ("session_id", "user_id", "session_num", "session_start", "session_end",
                    "entry_source", "entry_medium", "entry_campaign")
@@ -50,97 +39,22 @@ def _opens_session(ts: Column, camp: Column, prev_ts: Column, prev_camp: Column,
     return prev_ts.isNull() | late | ~camp.eqNullSafe(prev_camp)
 
 
-def split_users(events: DataFrame, split_rows: int | None = None,
-                max_split_users: int = MAX_SPLIT_USERS) -> DataFrame | None:
-    """Users (NULL as one user) to split into time buckets, or None.
-
-    A user is split when its event count n passes the row threshold, or when
-    n x c passes the pair threshold, c being its conversion events: its touch lists
-    would otherwise hold up to n x c entries built in one task, while the split plan
-    spreads touch rows over many. Both thresholds grow with the total N so that at
-    most ``max_split_users`` users pass each (n > N / max for rows; n x c > (N / max)^2
-    implies n > N / max for pairs, since c <= n), which keeps the list safe to
-    broadcast. One small aggregation job decides. ``events`` may be any superset of
-    the rows to sessionise (for example the raw table before keying): over-counting
-    only splits a user that did not need it, which never changes results.
-    """
-    counts = (events.groupBy(F.col("user_id").isNull().alias("_unull"),
-                             F.coalesce(F.col("user_id"), F.lit("")).alias("_ukey"))
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.count(F.when(F.col("event_type").isin(*CONVERSION_TYPES), 1)).alias("_c")))
-    pairs = F.col("_n").cast("double") * F.col("_c").cast("double")
-    total, largest, most_pairs = counts.agg(F.sum("_n"), F.max("_n"), F.max(pairs)).first()
-    if not total:
-        return None
-    floor = math.ceil(total / max_split_users)
-    rows_threshold = max(SPLIT_MIN_ROWS if split_rows is None else split_rows, floor)
-    pairs_threshold = max(SPLIT_MIN_PAIRS if split_rows is None else float(split_rows) ** 2, float(floor) ** 2)
-    if largest <= rows_threshold and most_pairs <= pairs_threshold:
-        return None
-    return counts.filter((F.col("_n") > rows_threshold) | (pairs > pairs_threshold)).select("_unull", "_ukey")
-
-
-_SPLIT_DECISIONS: dict[tuple, DataFrame | None] = {}
-
-
-def _cached_split_users(source: DataFrame, split_rows: int | None) -> DataFrame | None:
-    """``split_users``, remembered per set of input files (path, size, modification time).
-
-    Several jobs over the same table then pay for one counting pass. Inputs that are
-    not plain file scans are always counted.
-    """
-    files = source.inputFiles()
-    if not files:
-        return split_users(source, split_rows)
-    spark = source.sparkSession
-    stamps = []
-    for f in sorted(files):
-        jvm = spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-        stamps.append((f, status.getLen(), status.getModificationTime()))
-    key = (tuple(stamps), split_rows, source.semanticHash())
-    if key not in _SPLIT_DECISIONS:
-        _SPLIT_DECISIONS[key] = split_users(source, split_rows)
-    return _SPLIT_DECISIONS[key]
-
-
-def assign_sessions(events: DataFrame, timeout_minutes: int = 30,
-                    split_rows: int | None = None, count_source: DataFrame | None = None,
-                    has_copies: bool = False) -> DataFrame:
+def assign_sessions(events: DataFrame, timeout_minutes: int = 30, has_copies: bool = False) -> DataFrame:
     """Events with ``is_session_start``, ``session_num``, ``session_id`` and ``sessions_by_ts``.
 
     ``sessions_by_ts`` is the number of the user's sessions that started at or before
     the event's time (ties on time included); it is the touch count of a conversion.
-    ``count_source`` (default ``events``) is where per-user row counts are taken to
-    decide which users to split; a cheap superset such as the raw table will do.
     With ``has_copies`` the input may still hold exact repeats of keyed rows (see
-    ``keys.events_with_copies``); they are dropped inside the per-user partitions,
-    which saves a whole shuffle of the event rows.
+    ``keys.events_with_copies``); they are dropped inside the buckets, which saves a
+    whole shuffle of the event rows.
     """
-    return sessionize(events, timeout_minutes, split_rows, count_source, has_copies)[0]
-
-
-def sessionize(events: DataFrame, timeout_minutes: int = 30, split_rows: int | None = None,
-               count_source: DataFrame | None = None, has_copies: bool = False) -> tuple[DataFrame, bool]:
-    """``assign_sessions`` plus whether heavy users were split into time buckets.
-
-    Without a split the result stays hash-partitioned by ``user_id`` and sorted by
-    (user_id, event_ts, event_id), which later per-user windows reuse as is.
-    """
-    source = events if count_source is None else count_source
-    hot = _cached_split_users(source.select("user_id", "event_type"), split_rows)
-    if hot is None:
-        tagged = _tag_single_window(events, timeout_minutes, has_copies)
-    else:
-        tagged = _tag_split(events, hot, timeout_minutes, has_copies)
+    tagged = _tag(events, timeout_minutes, has_copies)
     # Untimed events have no touch count (their conversions get no touches).
     tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
-    tagged = tagged.withColumn(
+    return tagged.withColumn(
         "session_id",
         F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"), F.col("session_num").cast("string")),
     )
-    return tagged, hot is not None
 
 
 def _drop_adjacent_copies(df: DataFrame, w) -> DataFrame:
@@ -154,39 +68,17 @@ def _drop_adjacent_copies(df: DataFrame, w) -> DataFrame:
             .drop("_prev_id"))
 
 
-def _tag_single_window(events: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
-    ts, camp = F.col("event_ts"), F.col("utm_campaign")
-    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
-    w_ts = (Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"))
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    if has_copies:
-        events = _drop_adjacent_copies(events, w)
-    start = _opens_session(ts, camp, F.lag(ts).over(w), F.lag(camp).over(w), timeout_minutes)
-    return (
-        events.withColumn("is_session_start", start)
-        .withColumn("session_num", F.sum(F.col("is_session_start").cast("bigint"))
-                    .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("sessions_by_ts", F.max("session_num").over(w_ts))
-    )
-
-
-def _tag_split(events: DataFrame, hot: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
+def _tag(events: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
     ts, camp = F.col("event_ts"), F.col("utm_campaign")
     keys = ["_ukey", "_unull", "_bts", "_bid"]
-    hot_flag = hot.withColumn("_hot", F.lit(True))
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     e = (
         events.withColumn("_unull", F.col("user_id").isNull())
         .withColumn("_ukey", F.coalesce(F.col("user_id"), F.lit("")))
-        .join(F.broadcast(hot_flag), ["_unull", "_ukey"], "left")
-        .withColumn("_bts", F.when(~is_hot, F.lit(0).cast("bigint"))
-                    .when(ts.isNull(), F.lit(_NULL_TS_BUCKET).cast("bigint"))
+        .withColumn("_bts", F.when(ts.isNull(), F.lit(_NULL_TS_BUCKET).cast("bigint"))
                     .otherwise(F.floor(minutes_since_epoch(ts) / BUCKET_MINUTES).cast("bigint")))
-        # Untimed events of a split user are spread by id prefix, which keeps id order.
-        .withColumn("_bid", F.when(is_hot & ts.isNull(),
-                                   F.coalesce(F.substring("event_id", 1, 2), F.lit("")))
+        # Untimed events are spread by id prefix, which keeps id order.
+        .withColumn("_bid", F.when(ts.isNull(), F.coalesce(F.substring("event_id", 1, 2), F.lit("")))
                     .otherwise(F.lit("")))
-        .drop("_hot")
     )
     wl = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
     wl_ts = (Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"))
@@ -235,9 +127,9 @@ def _tag_split(events: DataFrame, hot: DataFrame, timeout_minutes: int, has_copi
     )
 
 
-def flag_session_starts(events: DataFrame, timeout_minutes: int = 30, split_rows: int | None = None) -> DataFrame:
+def flag_session_starts(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Events with ``is_session_start``."""
-    return assign_sessions(events, timeout_minutes, split_rows).drop("session_num", "session_id", "sessions_by_ts")
+    return assign_sessions(events, timeout_minutes).drop("session_num", "session_id", "sessions_by_ts")
 
 
 def user_sessions(tagged: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ join key spreads a heavy user's sessions over many partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.schemas import CONVERSION_TYPES
@@ -23,76 +23,13 @@ TOUCHPOINT_COLUMNS = ("conversion_id", "user_id", "session_id", "conversion_ts",
                       "utm_medium", "utm_campaign", "touch_order", "total_touches")
 
 
-def touch_lists(tagged: DataFrame) -> DataFrame:
-    """Conversions that have touches, each with its list of touches, from one pass over tagged events.
-
-    For session-tagged events still partitioned and sorted by user (the single-window
-    plan), session starts and conversions are kept and a RANGE window over
-    ``event_ts`` collects, for each conversion, the session starts at or before its
-    time (ties included): exactly its touches, already in touch order. This needs no
-    join and no second pass over the events; ``_first`` and ``_last`` carry the first
-    and last touch alone for the single-touch models.
-    """
-    is_start = F.col("is_session_start")
-    is_conv = (F.col("event_type").isin(*CONVERSION_TYPES) & F.col("user_id").isNotNull()
-               & F.col("event_ts").isNotNull())
-    touch = F.struct(
-        F.col("session_num").alias("touch_order"),
-        F.col("session_id").alias("session_id"),
-        F.col("event_ts").alias("session_start"),
-        F.col("utm_source").alias("utm_source"),
-        F.col("utm_medium").alias("utm_medium"),
-        F.col("utm_campaign").alias("utm_campaign"),
-    )
-    upto_time = (Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"))
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    from_start = (Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        tagged.filter(is_start | is_conv)
-        .withColumn("_is_conv", is_conv)
-        .withColumn("_touches", F.collect_list(F.when(is_start, touch)).over(upto_time))
-        .withColumn("_first", F.first(touch).over(from_start))
-        .withColumn("_last", F.last(F.when(is_start, touch), ignorenulls=True).over(upto_time))
-        .filter(F.col("_is_conv"))
-        .select(
-            F.col("event_id").alias("conversion_id"), "user_id",
-            F.col("event_ts").alias("conversion_ts"),
-            F.col("event_type").alias("conversion_type"), "revenue",
-            F.col("sessions_by_ts").alias("total_touches"),
-            "_touches", "_first", "_last",
-        )
-    )
-
-
 def lists_from_touches(touches: DataFrame) -> DataFrame:
-    """Per-conversion touch lists from touch rows (used when touches come from a join)."""
+    """Per-conversion touch lists from touch rows."""
     touch = F.struct("touch_order", "session_id", "session_start", "utm_source", "utm_medium", "utm_campaign")
     return (touches.groupBy("conversion_id", "user_id", "conversion_ts", "conversion_type", "revenue", "total_touches")
             .agg(F.array_sort(F.collect_list(touch)).alias("_touches")))
 
 
-def touches_from_lists(lists: DataFrame) -> DataFrame:
-    """One row per (conversion, touch) from ``touch_lists``."""
-    return lists.select(
-        "conversion_id", "user_id", "conversion_ts", "conversion_type", "revenue", "total_touches",
-        F.explode("_touches").alias("_t"),
-    ).select(
-        "conversion_id", "user_id", "conversion_ts", "conversion_type", "revenue", "total_touches",
-        "_t.touch_order", "_t.session_id", "_t.session_start", "_t.utm_source", "_t.utm_medium", "_t.utm_campaign",
-    )
-
-
-def touch_from_lists(lists: DataFrame, which: str) -> DataFrame:
-    """The first or last touch of each conversion from ``touch_lists``."""
-    col = {"first": "_first", "last": "_last"}[which]
-    return lists.select(
-        "conversion_id", "user_id", "conversion_ts", "conversion_type", "revenue", "total_touches",
-        f"{col}.touch_order", f"{col}.session_id", f"{col}.session_start",
-        f"{col}.utm_source", f"{col}.utm_medium", f"{col}.utm_campaign",
-    )
-
-
 def conversion_events(tagged: DataFrame) -> DataFrame:
     """Signup and purchase events (exact, case-sensitive match) with their own session.
 

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import events_with_copies
-from touchcredit.operators.sessions import sessionize, user_sessions
+from touchcredit.operators.sessions import assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import (
-    conversion_events, conversion_touchpoints, lists_from_touches, touch_at, touch_from_lists, touch_lists,
-    touches_from_lists,
+    conversion_events, conversion_touchpoints, lists_from_touches, touch_at,
 )
 from touchcredit.sources.tables import ad_spend, web_events
 
@@ -27,36 +26,16 @@ from touchcredit.sources.tables import ad_spend, web_events
 class Journeys:
     events: DataFrame
     timeout_minutes: int = 30
-    split_rows: int | None = None
-    count_source: DataFrame | None = None
     has_copies: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Journeys":
-        """Journeys over the keyed events of ``<data_dir>/web_events``.
-
-        Heavy users are detected on the raw table's user column (a pruned scan),
-        so deciding on the plan does not key the events twice.
-        """
-        raw = web_events(spark, data_dir)
-        return cls(events_with_copies(raw), count_source=raw, has_copies=True, **kwargs)
+        """Journeys over the keyed events of ``<data_dir>/web_events``."""
+        return cls(events_with_copies(web_events(spark, data_dir)), has_copies=True, **kwargs)
 
     @cached_property
-    def _sessionized(self) -> tuple[DataFrame, bool]:
-        return sessionize(self.events, self.timeout_minutes, self.split_rows, self.count_source, self.has_copies)
-
-    @property
     def tagged(self) -> DataFrame:
-        return self._sessionized[0]
-
-    @property
-    def split(self) -> bool:
-        """True when heavy users were split into time buckets (touches then come from a join)."""
-        return self._sessionized[1]
-
-    @cached_property
-    def lists(self) -> DataFrame:
-        return touch_lists(self.tagged)
+        return assign_sessions(self.events, self.timeout_minutes, self.has_copies)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -68,14 +47,10 @@ class Journeys:
 
     @cached_property
     def touches(self) -> DataFrame:
-        if self.split or "conversions" in self.__dict__:
-            return conversion_touchpoints(self.conversions, self.sessions)
-        return touches_from_lists(self.lists)
+        return conversion_touchpoints(self.conversions, self.sessions)
 
     def _touch(self, which: str) -> DataFrame:
-        if self.split or "conversions" in self.__dict__:
-            return touch_at(self.conversions, self.sessions, which)
-        return touch_from_lists(self.lists, which)
+        return touch_at(self.conversions, self.sessions, which)
 
     @cached_property
     def first_touch(self) -> DataFrame:
@@ -92,9 +67,7 @@ class Journeys:
     @cached_property
     def touch_lists(self) -> DataFrame:
         """Conversions with their ordered touch lists (``_touches``)."""
-        if self.split or "conversions" in self.__dict__:
-            return lists_from_touches(self.touches)
-        return self.lists
+        return lists_from_touches(self.touches)
 
     @cached_property
     def attribution_view(self) -> DataFrame:

@@ -86,8 +86,7 @@ class Build:
         return spark.createDataFrame(rows, "relation string, row_count bigint")
 
 
-def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes: int = 30,
-                split_rows: int | None = None) -> Build:
+def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes: int = 30) -> Build:
     """Load both raw tables and rebuild the seven marts and two views into a new build folder."""
     spark = events.sparkSession
     folder = os.path.join(out, _BUILD_PREFIX + new_version_id())
@@ -96,7 +95,7 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     work = os.path.join(folder, "_work")
 
     # Sessions and conversions both come from one sessionisation pass.
-    tagged = assign_sessions(raw_events.table, timeout_minutes, split_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = assign_sessions(raw_events.table, timeout_minutes).persist(StorageLevel.MEMORY_AND_DISK)
     tables: dict[str, DataFrame] = {"raw_web_events": raw_events.table, "ad_spend": raw_spend.table}
     tables["sessions"] = _write(user_sessions(tagged).select(*SESSION_COLUMNS), os.path.join(folder, "sessions"))
     conversions = _write(conversion_events(tagged), os.path.join(work, "conversions"))
@@ -105,7 +104,7 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
 
     # Touches with their conversion context are written once; the touchpoints mart and
     # all three models are read from that table.
-    j = Journeys(raw_events.table, timeout_minutes, split_rows)
+    j = Journeys(raw_events.table, timeout_minutes)
     j.__dict__.update(sessions=tables["sessions"], conversions=conversions)
     touches = _write(j.touches, os.path.join(work, "touches"))
     tables["touchpoints"] = _write(touches.select(*TOUCHPOINT_COLUMNS), os.path.join(folder, "touchpoints"))
