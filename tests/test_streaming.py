@@ -70,3 +70,38 @@ def test_channel_roi_stream_equals_batch(spark, split_log):
     from touchcredit.plans import queries
     want = queries.channel_roi_aggregated(spark, sf_dir("odd"))
     assert normalized_rows(got.collect()) == normalized_rows(want.select(*got.columns).collect())
+
+
+def test_streaming_queries_read_folders_and_resume(spark, tmp_path):
+    """A table written by Spark is a folder of part files; a second run picks up where the first ended."""
+    from touchcredit.plans import queries
+    raw, target = web_events(spark, sf_dir("odd")), tmp_path / "web_events.parquet"
+    parts = raw.randomSplit([0.5, 0.5], seed=4)
+    ad_spend(spark, sf_dir("odd")).write.parquet(str(tmp_path / "ad_spend.parquet"))
+    raw.limit(0).write.parquet(str(target))
+    assert queries.streaming_sessions(spark, str(tmp_path)).count() == 0
+    for part in parts:
+        part.repartition(3).write.mode("append").parquet(str(target))
+        got = queries.streaming_sessions(spark, str(tmp_path))
+    want = queries.user_sessions(spark, str(tmp_path))
+    assert normalized_rows(got.select(*want.columns).collect()) == normalized_rows(want.collect())
+
+
+def test_empty_log_gives_empty_results(spark, tmp_path):
+    raw = web_events(spark, sf_dir("odd")).limit(0)
+    (tmp_path / "in").mkdir()
+    raw.write.parquet(str(tmp_path / "in" / "web_events.parquet"))
+    stream = lambda: jobs.event_stream(spark, str(tmp_path / "in"))
+    assert jobs.event_dedup(stream(), str(tmp_path / "a")).count() == 0
+    assert jobs.conversion_counts(stream(), str(tmp_path / "b")).count() == 0
+    assert jobs.channel_roi(stream(), ad_spend(spark, sf_dir("odd")), str(tmp_path / "c")).count() == 0
+
+
+def test_a_second_load_replaces_the_first(spark, tmp_path):
+    from touchcredit.plans import queries
+    from touchcredit.sources.sinks import latest_complete, target_path
+    folder = sf_dir("sf0.001")
+    first = queries.load_raw_spend(spark, folder).count()
+    before = latest_complete(spark, target_path(spark, "raw_ad_spend", folder))
+    assert queries.load_raw_spend(spark, folder).count() == first
+    assert latest_complete(spark, target_path(spark, "raw_ad_spend", folder)) > before

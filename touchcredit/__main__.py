@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.data_dir and args.out_dir) or args.job not in available:
         parser.print_usage()
         return 2
+    logging.basicConfig(level=logging.INFO, format="%(message)s")  # row counts of loads and builds
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"touchcredit-{args.job}").getOrCreate()
     folder, rows = replace_table(available[args.job](spark, args.data_dir), args.out_dir)
     print(f"{args.job}: {rows} rows -> {folder}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +26,7 @@ from touchcredit.operators.keys import event_key_violations, keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS, conversion_events
 from touchcredit.plans.journeys import Journeys
-from touchcredit.sources.sinks import latest_complete, mark_complete, new_version_id
+from touchcredit.sources.sinks import _VERSION_PREFIX, latest_complete, mark_complete, new_version_id
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,14 @@ def load_raw_spend(spend: DataFrame, folder: str) -> LoadResult:
     return LoadResult(table, rows, os.path.join(folder, "ad_spend"))
 
 
+def publish_load(load: Callable[[DataFrame, str], LoadResult], rows: DataFrame, target: str) -> DataFrame:
+    """Run a loader into a new version of ``target``, which becomes current once it is complete."""
+    folder = os.path.join(target, _VERSION_PREFIX + new_version_id())
+    result = load(rows, folder)
+    mark_complete(rows.sparkSession, folder)
+    return result.table
+
+
 @dataclass
 class Build:
     folder: str
@@ -117,24 +126,27 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     position = credits.filter(F.col("model") == "position_based")
     tables["channel_roi"] = _write(roi.channel_roi(roi.daily_channel_credit(position), raw_spend.table),
                                    os.path.join(folder, "channel_roi"))
-    views = define_views(tables)
-    tables.update(views)
+    tables.update(view_tables(tables))
     counts = {name: df.count() for name, df in tables.items()}
     mark_complete(spark, folder)
+    show_views(tables)
     log.info("published build %s: %s", folder, counts)
     return Build(folder, tables, counts)
 
 
-def define_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def view_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """v_attribution (three models stacked, dated by conversion) and v_roi over the marts."""
     conv_date = tables["conversions"].select("conversion_id", F.to_date("event_ts").alias("date"))
     stacked = (tables["attribution_first_touch"].unionByName(tables["attribution_last_touch"])
                .unionByName(tables["attribution_position"]))
     v_attribution = stacked.join(conv_date, "conversion_id", "left").select(*attribution.VIEW_COLUMNS)
-    v_roi = tables["channel_roi"]
-    v_attribution.createOrReplaceTempView("v_attribution")
-    v_roi.createOrReplaceTempView("v_roi")
-    return {"v_attribution": v_attribution, "v_roi": v_roi}
+    return {"v_attribution": v_attribution, "v_roi": tables["channel_roi"]}
+
+
+def show_views(tables: dict[str, DataFrame]) -> None:
+    """Point the session's views at a build; call it only once the build is complete."""
+    for name in VIEWS:
+        tables[name].createOrReplaceTempView(name)
 
 
 def current_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -143,7 +155,8 @@ def current_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     if folder is None:
         raise FileNotFoundError(f"no complete build under {out}")
     tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
-    tables.update(define_views(tables))
+    tables.update(view_tables(tables))
+    show_views(tables)
     return tables
 
 

@@ -25,7 +25,7 @@ from touchcredit.plans import marts
 from touchcredit.plans.journeys import Journeys
 from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
-from touchcredit.sources.sinks import replace_table, scratch_path
+from touchcredit.sources.sinks import replace_table, scratch_path, target_path
 from touchcredit.sources.tables import ad_spend, table_path, web_events
 
 UTM = list(schemas.UTM)
@@ -367,16 +367,16 @@ def campaign_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_events_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical web events from the event export, written under the checkpoint folder."""
+    """Canonical web events from the event export, replacing what an earlier run published."""
     events = normalize.normalize_events(_event_export(spark, data_dir))
-    folder, _ = replace_table(events, scratch_path(spark, "web_events"))
+    folder, _ = replace_table(events, target_path(spark, "canonical_web_events", data_dir))
     return spark.read.parquet(folder)
 
 
 def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical spend lines from the spend export, written under the checkpoint folder."""
+    """Canonical spend lines from the spend export, replacing what an earlier run published."""
     spend = normalize.normalize_spend(_spend_export(spark, data_dir))
-    folder, _ = replace_table(spend, scratch_path(spark, "ad_spend"))
+    folder, _ = replace_table(spend, target_path(spark, "canonical_ad_spend", data_dir))
     return spark.read.parquet(folder)
 
 
@@ -384,23 +384,23 @@ def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed raw events table, written with violators quarantined beside it."""
-    return marts.load_raw_events(web_events(spark, data_dir), scratch_path(spark, "load")).table
+    return marts.publish_load(marts.load_raw_events, web_events(spark, data_dir), target_path(spark, "raw_web_events", data_dir))
 
 
 def load_raw_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spend table as given, written in full."""
-    return marts.load_raw_spend(ad_spend(spark, data_dir), scratch_path(spark, "load")).table
+    return marts.publish_load(marts.load_raw_spend, ad_spend(spark, data_dir), target_path(spark, "raw_ad_spend", data_dir))
 
 
 def build_attribution_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts from the raw tables and report the eleven relation row counts."""
-    build = marts.build_marts(web_events(spark, data_dir), ad_spend(spark, data_dir), scratch_path(spark, "marts"))
+    build = marts.build_marts(web_events(spark, data_dir), ad_spend(spark, data_dir), target_path(spark, "marts", data_dir))
     return build.counts_frame(spark)
 
 
 def exports_to_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the two raw exports through canonical tables and marts to the ROI view rows."""
-    work = scratch_path(spark, "exports")
+    work = target_path(spark, "exports", data_dir)
     events = normalize.normalize_events(_event_export(spark, data_dir))
     spend = normalize.normalize_spend(_spend_export(spark, data_dir))
     events_folder, _ = replace_table(events, os.path.join(work, "web_events"))
@@ -463,24 +463,24 @@ def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions kept current while events stream in; final result after the whole log."""
-    return streaming.sessions(streaming.event_stream(spark, data_dir), scratch_path(spark, "streaming_sessions"))
+    return streaming.sessions(streaming.event_stream(spark, data_dir), target_path(spark, "streaming_sessions", data_dir))
 
 
 def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked event once from a stream that resends and corrects rows."""
-    return streaming.event_dedup(streaming.event_stream(spark, data_dir), scratch_path(spark, "streaming_dedup"))
+    return streaming.event_dedup(streaming.event_stream(spark, data_dir), target_path(spark, "streaming_dedup", data_dir))
 
 
 def streaming_conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily signups, purchases and revenue per event channel."""
     return streaming.conversion_counts(streaming.event_stream(spark, data_dir),
-                                       scratch_path(spark, "streaming_counts"))
+                                       target_path(spark, "streaming_counts", data_dir))
 
 
 def streaming_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregated channel ROI kept current as events stream in, against the spend table."""
     return streaming.channel_roi(streaming.event_stream(spark, data_dir), ad_spend(spark, data_dir),
-                                 scratch_path(spark, "streaming_roi"))
+                                 target_path(spark, "streaming_roi", data_dir))
 
 
 def roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:

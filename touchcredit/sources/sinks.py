@@ -10,6 +10,7 @@ seen, and nothing a previous run wrote is deleted by this library.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import os
 import tempfile
@@ -122,3 +123,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for this run's intermediate tables inside the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "touchcredit-" + new_version_id(), name)
+
+
+def target_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of a published result, the same in every session.
+
+    It lies in the folder that the setting ``spark.touchcredit.output.dir`` names, or else in
+    the checkpoint folder, apart for each input folder. So a later run replaces or resumes
+    what an earlier one left, and other sessions can find it.
+    """
+    conf = spark.sparkContext.getConf()
+    named = (spark.conf.get(key, None) or conf.get(key) for key in ("spark.touchcredit.output.dir", "spark.checkpoint.dir"))
+    root = next(filter(None, named), None) or checkpoint_dir(spark)
+    return os.path.join(root, "touchcredit", name, hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16])

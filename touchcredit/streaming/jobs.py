@@ -26,6 +26,7 @@ from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.plans.journeys import Journeys
+from touchcredit.sources.sinks import _exists
 from touchcredit.streaming.landing import Landing, current_result, publish
 
 STREAM_COUNT_COLUMNS = ("date", "utm_source", "utm_medium", "utm_campaign", "signups", "purchases", "revenue")
@@ -33,11 +34,11 @@ STREAM_COUNT_COLUMNS = ("date", "utm_source", "utm_medium", "utm_campaign", "sig
 
 def event_stream(spark: SparkSession, folder: str, glob: str = "web_events*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Events as a stream from the Parquet files in ``folder`` matching ``glob``, in file order."""
-    reader = spark.readStream.schema(schemas.RAW_WEB_EVENTS).option("pathGlobFilter", glob)
+    """Events as a stream, in file order, from the Parquet files or folders of part files in ``folder`` that match ``glob``."""
+    reader = spark.readStream.schema(schemas.RAW_WEB_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, glob))
 
 
 def _run(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None]) -> None:
@@ -47,6 +48,11 @@ def _run(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
+def _current(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
+    found = current_result(spark, root)
+    return spark.createDataFrame([], empty_schema) if found is None else found
+
+
 def event_dedup(stream: DataFrame, root: str) -> DataFrame:
     """Each non-NULL event_id once, with the columns of the first row seen for it."""
     out = os.path.join(root, "events")
@@ -55,7 +61,10 @@ def event_dedup(stream: DataFrame, root: str) -> DataFrame:
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start(out))
     query.awaitTermination()
-    return stream.sparkSession.read.schema(schemas.RAW_WEB_EVENTS).parquet(out)
+    spark = stream.sparkSession
+    if not _exists(spark, out):  # nothing has come yet
+        return spark.createDataFrame([], schemas.RAW_WEB_EVENTS)
+    return spark.read.schema(schemas.RAW_WEB_EVENTS).parquet(out)
 
 
 def _affected(landed: DataFrame, batch: DataFrame, key: Column, name: str) -> DataFrame:
@@ -101,7 +110,7 @@ def sessions(stream: DataFrame, root: str) -> DataFrame:
     schema = ("session_id string, user_id string, session_num bigint, session_start timestamp_ntz, "
               "session_end timestamp_ntz, entry_source string, entry_medium string, entry_campaign string")
     _run(stream, root, _revise(root, compute, F.col("user_id"), "_user", "user_id", schema))
-    return current_result(stream.sparkSession, root)
+    return _current(stream.sparkSession, root, schema)
 
 
 def conversion_counts_for(keyed: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def conversion_counts(stream: DataFrame, root: str) -> DataFrame:
     schema = ("date date, utm_source string, utm_medium string, utm_campaign string, signups bigint, "
               "purchases bigint, revenue decimal(38,4)")
     _run(stream, root, _revise(root, conversion_counts_for, F.to_date("event_ts"), "_day", "date", schema))
-    return current_result(stream.sparkSession, root)
+    return _current(stream.sparkSession, root, schema)
 
 
 CREDIT_SCHEMA = ("conversion_id string, user_id string, date date, conversion_type string, utm_source string, "
@@ -156,4 +165,8 @@ def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
         publish(roi.channel_roi(roi.daily_channel_credit(credit), spend, aggregate_spend=True), root, batch_id)
 
     _run(stream, root, handle)
-    return current_result(stream.sparkSession, root)
+    spark = stream.sparkSession
+    found = current_result(spark, root)
+    if found is None:
+        found = roi.channel_roi(roi.daily_channel_credit(spark.createDataFrame([], CREDIT_SCHEMA)), spend, aggregate_spend=True)
+    return found
