@@ -3,10 +3,9 @@
 A key violation is an event_id that is NULL or carried by rows that differ. Exact
 repeats (resent rows) are not violations; they load once.
 
-The check shuffles only (event_id, row hash) pairs: two 64-bit hashes of the whole
-row (NULL markers included, so NULL placement changes the hash) per event_id, with
-map-side partial min/max, so a hot id or a huge group of copies costs one small
-row per map task. Rows of ids whose hashes all agree are identical; two different
+Rows are compared through two 64-bit hashes of the whole row (NULL markers included, so
+NULL placement changes the hash) per event_id, with map-side partial min/max, so a hot
+id or a huge group of copies costs one row per map task. Rows of ids whose hashes all agree are identical; two different
 rows agreeing on both 64-bit hashes has probability around 2^-128.
 """
 
@@ -23,33 +22,26 @@ def _row_hashes(cols) -> tuple[Column, Column]:
     return F.xxhash64(*parts), F.xxhash64(F.lit("touchcredit-row"), *reversed(parts))
 
 
-def violating_ids(events: DataFrame) -> DataFrame:
-    """Non-NULL event_id values carried by rows that differ in any column."""
+def keyed_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld.
+
+    One aggregation by event_id both checks the hashes and keeps the row. The rows of an
+    id that passes are identical, so the maximum of each column is that row's value, and
+    columns that the caller does not use are never shuffled. With ``columns``, exactly
+    these are carried, as one value: branches of a plan that use different columns then
+    still share one scan and one shuffle.
+    """
     h1, h2 = _row_hashes(schemas.EVENT_COLUMNS)
-    return (
+    rest = [c for c in schemas.EVENT_COLUMNS if c != "event_id"]
+    per_id = (
         events.filter(F.col("event_id").isNotNull())
-        .select("event_id", h1.alias("_h1"), h2.alias("_h2"))
+        .select(*schemas.EVENT_COLUMNS, h1.alias("_h1"), h2.alias("_h2"))
         .groupBy("event_id")
-        .agg(F.min("_h1").alias("_a"), F.max("_h1").alias("_b"), F.min("_h2").alias("_c"), F.max("_h2").alias("_d"))
-        .filter((F.col("_a") != F.col("_b")) | (F.col("_c") != F.col("_d")))
-        .select("event_id")
+        .agg(F.min("_h1").alias("_a"), F.max("_h1").alias("_b"), F.min("_h2").alias("_c"), F.max("_h2").alias("_d"),
+             *([F.max(F.struct(*columns)).alias("_row")] if columns else [F.max(c).alias(c) for c in rest]))
     )
-
-
-def events_with_copies(events: DataFrame) -> DataFrame:
-    """Rows that pass the key check, exact repeats still present.
-
-    Every event_id left here has identical rows, so consumers that group or order by
-    a key including event_id can drop the repeats without another shuffle. The set
-    of violating ids is small in practice; the join strategy is left to AQE, which
-    broadcasts it only once its measured size is under the broadcast threshold.
-    """
-    return events.filter(F.col("event_id").isNotNull()).join(violating_ids(events), "event_id", "left_anti")
-
-
-def keyed_events(events: DataFrame) -> DataFrame:
-    """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld."""
-    return events_with_copies(events).select(*schemas.EVENT_COLUMNS).distinct()
+    same = (F.col("_a") == F.col("_b")) & (F.col("_c") == F.col("_d"))
+    return per_id.filter(same).select(*([F.col("_row")[c].alias(c) for c in columns] if columns else schemas.EVENT_COLUMNS))
 
 
 def event_key_violations(events: DataFrame) -> DataFrame:

@@ -39,16 +39,13 @@ def _opens_session(ts: Column, camp: Column, prev_ts: Column, prev_camp: Column,
     return prev_ts.isNull() | late | ~camp.eqNullSafe(prev_camp)
 
 
-def assign_sessions(events: DataFrame, timeout_minutes: int = 30, has_copies: bool = False) -> DataFrame:
+def assign_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Events with ``is_session_start``, ``session_num``, ``session_id`` and ``sessions_by_ts``.
 
     ``sessions_by_ts`` is the number of the user's sessions that started at or before
     the event's time (ties on time included); it is the touch count of a conversion.
-    With ``has_copies`` the input may still hold exact repeats of keyed rows (see
-    ``keys.events_with_copies``); they are dropped inside the buckets, which saves a
-    whole shuffle of the event rows.
     """
-    tagged = _tag(events, timeout_minutes, has_copies)
+    tagged = _tag(events, timeout_minutes)
     # Untimed events have no touch count (their conversions get no touches).
     tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
     return tagged.withColumn(
@@ -57,18 +54,7 @@ def assign_sessions(events: DataFrame, timeout_minutes: int = 30, has_copies: bo
     )
 
 
-def _drop_adjacent_copies(df: DataFrame, w) -> DataFrame:
-    """Drop rows equal in event_id to the previous row of their window partition.
-
-    Only used on rows that passed the key check, where rows sharing an id are
-    identical and therefore adjacent in (event_ts, event_id) order.
-    """
-    return (df.withColumn("_prev_id", F.lag("event_id").over(w))
-            .filter(F.coalesce(F.col("_prev_id") != F.col("event_id"), F.lit(True)))
-            .drop("_prev_id"))
-
-
-def _tag(events: DataFrame, timeout_minutes: int, has_copies: bool = False) -> DataFrame:
+def _tag(events: DataFrame, timeout_minutes: int) -> DataFrame:
     ts, camp = F.col("event_ts"), F.col("utm_campaign")
     keys = ["_ukey", "_unull", "_bts", "_bid"]
     e = (
@@ -83,9 +69,6 @@ def _tag(events: DataFrame, timeout_minutes: int, has_copies: bool = False) -> D
     wl = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
     wl_ts = (Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    if has_copies:
-        # Copies share time and id, hence bucket, so they are adjacent here too.
-        e = _drop_adjacent_copies(e, wl)
     rn = F.row_number().over(wl)
     local_start = (rn > 1) & _opens_session(ts, camp, F.lag(ts).over(wl), F.lag(camp).over(wl), timeout_minutes)
     e = (

@@ -14,28 +14,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators import attribution, roi
-from touchcredit.operators.keys import events_with_copies
+from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import (
     conversion_events, conversion_touchpoints, lists_from_touches, touch_at,
 )
+from touchcredit.schemas import UTM
 from touchcredit.sources.tables import ad_spend, web_events
 
+#: What journeys need of an event; the long URLs stay behind.
+EVENT_COLUMNS = ("event_id", "user_id", "event_ts", "event_type", *UTM, "revenue")
+
 
 @dataclass
 class Journeys:
     events: DataFrame
     timeout_minutes: int = 30
-    has_copies: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Journeys":
         """Journeys over the keyed events of ``<data_dir>/web_events``."""
-        return cls(events_with_copies(web_events(spark, data_dir)), has_copies=True, **kwargs)
+        return cls(keyed_events(web_events(spark, data_dir), EVENT_COLUMNS), **kwargs)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return assign_sessions(self.events, self.timeout_minutes, self.has_copies)
+        return assign_sessions(self.events, self.timeout_minutes)
 
     @cached_property
     def sessions(self) -> DataFrame:
