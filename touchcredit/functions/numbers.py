@@ -37,7 +37,9 @@ def is_true_flag(text: Column) -> Column:
 
 def positive_number(text: Column) -> Column:
     """True when the text is a plain decimal literal greater than zero."""
-    return F.coalesce(plain_number(text).try_cast("double") > 0, F.lit(False))
+    # Read off the digits, since a tiny number would become 0 as a double.
+    digits = F.regexp_replace(plain_number(text), "[eE].*", "")
+    return F.coalesce(~digits.startswith("-") & digits.rlike("[1-9]"), F.lit(False))
 
 
 def exact_ratio(numerator: Column, denominator: Column, places: int = 4) -> Column:

@@ -137,21 +137,25 @@ def normalize_events(export: DataFrame) -> DataFrame:
     )
 
 
-def normalize_spend(export: DataFrame) -> DataFrame:
-    """Spend export (NA tokens nulled) to canonical spend lines; undated lines are dropped, nothing summed."""
+def normalize_spend(export: DataFrame, counts: tuple[str, ...] = ()) -> DataFrame:
+    """Spend export (NA tokens nulled) to canonical spend lines; undated lines are dropped, nothing summed.
+
+    ``counts`` names further number columns to keep, in lower case and read like the cost.
+    """
     shaped = coerce_cost(coerce_spend_date(
         normalize_campaign(derive_medium(normalize_source(export, "Channel_Used", None), "Campaign_Type"),
                            "Campaign_Type")))
-    return shaped.select(F.col("spend_date").alias("date"), "utm_source", "utm_medium", "utm_campaign", "cost")
+    return shaped.select(F.col("spend_date").alias("date"), "utm_source", "utm_medium", "utm_campaign", "cost",
+                         *[decimal_or_zero(_col(shaped, c)).alias(c.lower()) for c in counts])
 
 
 def spend_rejects(export: DataFrame) -> DataFrame:
-    """Spend export rows that normalisation drops (bad date) or zeroes (missing or unreadable cost)."""
+    """Spend export rows that normalisation drops (bad date) or zeroes (missing, unreadable or too large cost)."""
     date_ok = iso_date_or_null(F.col("Date")).isNotNull()
     cost = F.col("Acquisition_Cost")
     reason = (F.when(~date_ok, F.lit("bad_date"))
               .when(cost.isNull(), F.lit("cost_missing"))
-              .when(plain_number(cost).isNull(), F.lit("cost_unreadable")))
+              .when(plain_number(cost).try_cast(schemas.MONEY).isNull(), F.lit("cost_unreadable")))
     return (export.select("Campaign_ID", "Date", "Acquisition_Cost", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 

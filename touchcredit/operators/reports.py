@@ -87,7 +87,7 @@ def top_conversion_paths(lists: DataFrame, top: int = 20) -> DataFrame:
     """
     path = F.array_join(F.transform("_touches", lambda t: F.coalesce(t["utm_source"], F.lit("(none)"))), " > ")
     paths = lists.select(path.alias("path")).groupBy("path").agg(F.count(F.lit(1)).alias("conversions"))
-    total = lists.select(F.count(F.lit(1))).scalar()
+    total = paths.select(F.sum("conversions")).scalar()
     ranked = paths.orderBy(F.desc("conversions"), F.asc("path")).limit(top)
     w = Window.orderBy(F.desc("conversions"), F.asc("path"))
     return ranked.select(
@@ -180,12 +180,12 @@ def customer_revenue_summary(conversions: DataFrame) -> DataFrame:
     )
 
 
-def unattributed_conversions(conversions: DataFrame) -> DataFrame:
-    """Conversions with no touch, with the reason (no user, or no time)."""
+def unattributed_conversions(events: DataFrame) -> DataFrame:
+    """Conversions among keyed events that have no touch, with the reason (no user, or no time)."""
     return (
-        conversions.filter(F.col("total_touches").isNull())
-        .select("conversion_id", "user_id", "event_ts", "conversion_type", "revenue",
-                F.when(F.col("user_id").isNull(), "no_user").otherwise("no_time").alias("reason"))
+        events.filter(_is_conversion() & (F.col("user_id").isNull() | F.col("event_ts").isNull()))
+        .select(F.col("event_id").alias("conversion_id"), "user_id", "event_ts", F.col("event_type").alias("conversion_type"),
+                "revenue", F.when(F.col("user_id").isNull(), "no_user").otherwise("no_time").alias("reason"))
     )
 
 

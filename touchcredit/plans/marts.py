@@ -11,6 +11,7 @@ from the raw exports.
 
 from __future__ import annotations
 
+import functools
 import logging
 import os
 from collections.abc import Callable
@@ -24,8 +25,7 @@ from touchcredit import schemas
 from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import event_key_violations, keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
-from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS, conversion_events
-from touchcredit.plans.journeys import Journeys
+from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS, conversion_events, conversion_touchpoints
 from touchcredit.sources.sinks import _VERSION_PREFIX, latest_complete, mark_complete, new_version_id
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ MARTS = ("sessions", "conversions", "touchpoints", "attribution_first_touch", "a
          "attribution_position", "channel_roi")
 VIEWS = ("v_attribution", "v_roi")
 RAW = ("raw_web_events", "ad_spend")
-_BUILD_PREFIX = "build="
+BUILD_PREFIX = "build="
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -98,42 +98,49 @@ class Build:
 def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes: int = 30) -> Build:
     """Load both raw tables and rebuild the seven marts and two views into a new build folder."""
     spark = events.sparkSession
-    folder = os.path.join(out, _BUILD_PREFIX + new_version_id())
+    folder = os.path.join(out, BUILD_PREFIX + new_version_id())
     raw_events = load_raw_events(events, folder)
     raw_spend = load_raw_spend(spend, folder)
-    work = os.path.join(folder, "_work")
 
     # Sessions and conversions both come from one sessionisation pass.
     tagged = assign_sessions(raw_events.table, timeout_minutes).persist(StorageLevel.MEMORY_AND_DISK)
-    tables: dict[str, DataFrame] = {"raw_web_events": raw_events.table, "ad_spend": raw_spend.table}
-    tables["sessions"] = _write(user_sessions(tagged).select(*SESSION_COLUMNS), os.path.join(folder, "sessions"))
-    conversions = _write(conversion_events(tagged), os.path.join(work, "conversions"))
+    sessions = _write(user_sessions(tagged), os.path.join(folder, "sessions"))
+    conversions = _write(conversion_events(tagged), os.path.join(folder, "conversions"))
     tagged.unpersist()
-    tables["conversions"] = _write(conversions.select(*CONVERSION_COLUMNS), os.path.join(folder, "conversions"))
-
-    # Touches with their conversion context are written once; the touchpoints mart and
-    # all three models are read from that table.
-    j = Journeys(raw_events.table, timeout_minutes)
-    j.__dict__.update(sessions=tables["sessions"], conversions=conversions)
-    touches = _write(j.touches, os.path.join(work, "touches"))
-    tables["touchpoints"] = _write(touches.select(*TOUCHPOINT_COLUMNS), os.path.join(folder, "touchpoints"))
-    credits = _write(attribution.stacked_models(touches), os.path.join(work, "credits"))
-    credit_cols = list(attribution.CREDIT_COLUMNS)
-    for model, mart in (("first_touch", "attribution_first_touch"), ("last_touch", "attribution_last_touch"),
-                        ("position_based", "attribution_position")):
-        tables[mart] = _write(credits.filter(F.col("model") == model).select(*credit_cols),
-                              os.path.join(folder, mart))
-    position = credits.filter(F.col("model") == "position_based")
-    tables["channel_roi"] = _write(roi.channel_roi(roi.daily_channel_credit(position), raw_spend.table),
-                                   os.path.join(folder, "channel_roi"))
-    tables.update(view_tables(tables))
-    counts = {name: df.count() for name, df in tables.items()}
+    # Each mart is written once, and the next one is derived from the written table.
+    touches = _write(conversion_touchpoints(conversions, sessions), os.path.join(folder, "touchpoints"))
+    credits = {
+        "attribution_first_touch": attribution.single_touch(touches.filter("touch_order = 1"), "first_touch"),
+        "attribution_last_touch": attribution.single_touch(touches.filter("touch_order = total_touches"), "last_touch"),
+        "attribution_position": attribution.position_based(touches),
+    }
+    for mart, rows in credits.items():
+        credits[mart] = _write(rows, os.path.join(folder, mart))
+    _write(roi.channel_roi(roi.daily_channel_credit(credits["attribution_position"]), raw_spend.table),
+           os.path.join(folder, "channel_roi"))
+    tables = open_marts(spark, folder)
+    counts = {r.relation: r.row_count for r in row_counts(tables).collect()}
     mark_complete(spark, folder)
     show_views(tables)
     log.info("published build %s: %s", folder, counts)
     return Build(folder, tables, counts)
 
 
+#: Columns of the marts whose files also carry what later steps of the build need.
+_MART_COLUMNS = {
+    "sessions": SESSION_COLUMNS, "conversions": CONVERSION_COLUMNS, "touchpoints": TOUCHPOINT_COLUMNS,
+    "attribution_first_touch": attribution.CREDIT_COLUMNS, "attribution_last_touch": attribution.CREDIT_COLUMNS,
+    "attribution_position": attribution.CREDIT_COLUMNS,
+}
+
+
+def open_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables and views in a build's folder; fails if one of them is missing."""
+    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
+    tables |= {name: tables[name].select(*columns) for name, columns in _MART_COLUMNS.items()}
+    return tables | view_tables(tables)
+
+
 def view_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """v_attribution (three models stacked, dated by conversion) and v_roi over the marts."""
     conv_date = tables["conversions"].select("conversion_id", F.to_date("event_ts").alias("date"))
@@ -151,15 +158,29 @@ def show_views(tables: dict[str, DataFrame]) -> None:
 
 def current_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The marts and views of the newest complete build under ``out``."""
-    folder = latest_complete(spark, out, _BUILD_PREFIX)
+    folder = latest_complete(spark, out, BUILD_PREFIX)
     if folder is None:
         raise FileNotFoundError(f"no complete build under {out}")
-    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
-    tables.update(view_tables(tables))
+    tables = open_marts(spark, folder)
     show_views(tables)
     return tables
 
 
+#: The column that dates the rows of a relation; the credit tables have none.
+_DATED_BY = {"sessions": "session_start", "conversions": "event_ts", "touchpoints": "conversion_ts",
+             "channel_roi": "date", "v_attribution": "date", "v_roi": "date"}
+
+
+def coverage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count and first and last date of every mart and view, to check what was published."""
+    def covered(name: str) -> DataFrame:
+        day = F.to_date(_DATED_BY[name]) if name in _DATED_BY else F.lit(None).cast("date")
+        return tables[name].agg(F.count(F.lit(1)).alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+            F.lit(name).alias("relation"), "row_count", "first_date", "last_date")
+
+    return functools.reduce(DataFrame.unionByName, map(covered, (*MARTS, *VIEWS)))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (relation, row_count) row per named table, computed as one union of counts."""
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

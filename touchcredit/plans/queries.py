@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.functions.dates import week_start
-from touchcredit.operators import approx, attribution, datadriven, normalize, propensity, reports, roi
+from touchcredit.operators import approx, attribution, datadriven, normalize, planning, propensity, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
@@ -25,7 +25,7 @@ from touchcredit.plans import marts
 from touchcredit.plans.journeys import Journeys
 from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
-from touchcredit.sources.sinks import replace_table, scratch_path, target_path
+from touchcredit.sources.sinks import latest_complete, replace_table, scratch_path, target_path
 from touchcredit.sources.tables import ad_spend, table_path, web_events
 
 UTM = list(schemas.UTM)
@@ -143,7 +143,7 @@ def unattributed_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattributed_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions no model can credit, with the reason."""
-    return reports.unattributed_conversions(_j(spark, data_dir).conversions)
+    return reports.unattributed_conversions(keyed_events(web_events(spark, data_dir)))
 
 
 def channel_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,3 +502,41 @@ def weekly_roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_vs_position_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, linear versus position-based credited conversions and their difference."""
     return reports.linear_vs_position(_j(spark, data_dir).touches)
+
+
+# --- budget planning -----------------------------------------------------------------------
+
+def verify_published_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and covered dates of the marts as last published, which are built first if there are none."""
+    target = target_path(spark, "marts", data_dir)
+    if latest_complete(spark, target, marts.BUILD_PREFIX) is None:
+        build_attribution_marts(spark, data_dir)
+    return marts.coverage(marts.current_marts(spark, target))
+
+
+def acquisition_cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the customers won in a week pay back that week's ad spend, per acquiring source."""
+    j = _j(spark, data_dir)
+    return planning.cohort_payback(j.conversions, j.sessions, ad_spend(spark, data_dir))
+
+
+def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of campaigns that reach the same users."""
+    return planning.audience_overlap(_j(spark, data_dir).sessions)
+
+
+def channel_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a source's sessions, conversions or spend break from their recent level."""
+    j = _j(spark, data_dir)
+    return planning.daily_alerts(j.sessions, j.events, ad_spend(spark, data_dir))
+
+
+def channel_roas_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return on ad spend per channel with the range that chance allows."""
+    return planning.roas_uncertainty(_j(spark, data_dir).position_based, _roi_agg(spark, data_dir))
+
+
+def paid_media_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid media from impression to credited revenue, per day and channel."""
+    lines = normalize.normalize_spend(_spend_export(spark, data_dir), ("Clicks", "Impressions"))
+    return planning.media_funnel(lines, _j(spark, data_dir).daily_credit)
