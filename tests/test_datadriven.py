@@ -135,6 +135,28 @@ def test_markov_matches_brute_force(spark):
     assert abs(sum(r.share for r in got.values()) - 1) < 1e-9
 
 
+def test_markov_keeps_thousands_of_channels(spark):
+    # Made-up visitors with one session each; the even ones of 3,000 campaigns convert.
+    sessions = spark.range(6000).selectExpr(
+        "cast(id as string) as user_id", "1L as session_num", "id % 2 = 0 as converting", "'s' as entry_source",
+        "'m' as entry_medium", "cast(id % 3000 as string) as entry_campaign")
+    got = {int(r.channel.split("/")[-1]): r.removal_effect for r in datadriven.markov_removal_effect(sessions).collect()}
+    assert set(got) == set(range(3000))
+    assert all(math.isclose(v, (c % 2 == 0) / 1500, abs_tol=1e-12) for c, v in got.items())
+
+
+def test_next_month_buyers_rank_later_purchases(spark):
+    data = sf_dir("sf0.1")
+    scores = {r.user_id: r.score for r in queries.next_month_buyers(spark, data).collect()}
+    later = keyed_events(web_events(spark, data)).filter(
+        "event_type = 'purchase' and event_ts >= timestamp_ntz'2024-05-01' and event_ts < timestamp_ntz'2024-05-31'")
+    buyers = {r.user_id for r in later.select("user_id").distinct().collect()}
+    won = [s for u, s in scores.items() if u in buyers]
+    rest = [s for u, s in scores.items() if u not in buyers]
+    area = np.mean([(w > r) + (w == r) / 2 for w in won for r in rest])
+    assert area >= 0.68 and all(0 <= s <= 1 for s in scores.values())
+
+
 def test_shapley_matches_coalition_enumeration(spark):
     # Made-up paths over four channels for the test.
     paths = {"c1": ["a", "b"], "c2": ["a"], "c3": ["b", "c", "b"], "c4": ["d", "a", "c"], "c5": ["c"]}

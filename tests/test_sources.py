@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from touchcredit.operators import normalize
-from touchcredit.plans import marts
+from touchcredit.plans import marts, queries
 from touchcredit.sources import exports, sinks
 from touchcredit.sources.tables import ad_spend, web_events
 from tests.conftest import normalized_rows, sf_dir
@@ -110,3 +110,18 @@ def test_exports_from_csv_equal_parquet(spark):
         normalize.normalize_events(ev_pq).collect())
     assert normalized_rows(normalize.normalize_spend(sp_csv).collect()) == normalized_rows(
         normalize.normalize_spend(sp_pq).collect())
+
+
+def test_canonical_jobs_report_rows_before_and_after(spark, caplog):
+    data = sf_dir("odd")
+    with caplog.at_level("INFO"):
+        rows = queries.export_spend_to_canonical(spark, data).count()
+    before = spark.read.parquet(f"{data}/spend_export.parquet").count()
+    assert f"normalize_spend: {before} rows before, {rows} after" in caplog.text
+
+
+def test_csv_folder_is_recognised(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    spark.createDataFrame([("1", "NA")], "CustomerID string, Age string").write.option("header", True).csv(folder)
+    row = exports.read_event_export(spark, folder).first()
+    assert (row.CustomerID, row.Age) == ("1", None)

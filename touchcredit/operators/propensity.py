@@ -1,4 +1,4 @@
-"""Session conversion propensity: a classifier trained and scored with Spark ML.
+"""Propensity models of sessions and visitors, trained and scored with Spark ML.
 
 Features use only what is known about a session: entry channel, hour and weekday
 of its start, session number, duration and the number of its non-conversion
@@ -9,10 +9,10 @@ in a chosen digit are held out for scoring, so the split is by user and stable.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.operators.datadriven import channel_label
@@ -54,3 +54,36 @@ def conversion_propensity(features: DataFrame, holdout_suffix: str = "7", seed:
     model = pipeline.fit(train)
     scored = model.transform(score)
     return scored.select("session_id", vector_to_array("probability")[1].alias("score"))
+
+
+def visitor_features(events: DataFrame, moment: Column) -> DataFrame:
+    """What each visitor with an event before ``moment`` did in the 30 and 7 days before it."""
+    age = F.timestamp_diff("SECOND", F.col("event_ts"), moment) / 86_400
+    past = events.filter(F.col("user_id").isNotNull() & (F.col("event_ts") < moment)).withColumn("_age", age)
+    counts = {
+        f"{name}_{days}": F.log1p(F.count(F.when((F.col("_age") <= days) & kind, 1)))
+        for days in (7, 30) for name, kind in (("events", F.lit(True)), ("purchases", F.col("event_type") == "purchase"),
+                                               ("signups", F.col("event_type") == "signup"))
+    }
+    active = F.countDistinct(F.when(F.col("_age") <= 30, F.to_date("event_ts")))
+    return past.groupBy("user_id").agg(*[c.alias(n) for n, c in counts.items()], F.log1p(active).alias("active_days"),
+                                       F.log1p(F.least(F.min("_age"), F.lit(30.0))).alias("idle_days"))
+
+
+def next_buyers(events: DataFrame, moment: str, days: int = 30) -> DataFrame:
+    """Chance that each visitor known at ``moment`` purchases in the ``days`` after it.
+
+    Learned from the same number of days before ``moment``, so no later event has a part in
+    any score. Without visitors to learn from, all scores are 0.
+    """
+    now = F.lit(moment).cast("timestamp_ntz")
+    earlier = now - F.expr(f"INTERVAL {int(days)} DAYS")
+    bought = events.filter((F.col("event_type") == "purchase") & (F.col("event_ts") >= earlier) & (F.col("event_ts") < now))
+    known = visitor_features(events, now)
+    past = visitor_features(events, earlier).join(bought.select("user_id", F.lit(1.0).alias("label")).distinct(), "user_id", "left")
+    past = past.fillna(0.0, ["label"])
+    if past.isEmpty():
+        return known.select("user_id", F.lit(0.0).alias("score"))
+    assemble = VectorAssembler(inputCols=[c for c in known.columns if c != "user_id"], outputCol="features")
+    model = Pipeline(stages=[assemble, LogisticRegression(regParam=0.01)]).fit(past)
+    return model.transform(known).select("user_id", vector_to_array("probability")[1].alias("score"))

@@ -7,7 +7,9 @@ whole tables; results are lazy DataFrames with the job's documented output colum
 
 from __future__ import annotations
 
+import logging
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +30,8 @@ from touchcredit.sources import exports
 from touchcredit.sources.sinks import latest_complete, replace_table, scratch_path, target_path
 from touchcredit.sources.tables import ad_spend, table_path, web_events
 
+log = logging.getLogger(__name__)
+
 UTM = list(schemas.UTM)
 
 
@@ -366,18 +370,21 @@ def campaign_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.campaign_slug_collisions(_event_export(spark, data_dir), _spend_export(spark, data_dir))
 
 
+def _publish_canonical(export: DataFrame, shape: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+    """Publish the canonical form of an export and report the row counts before and after."""
+    folder, rows = replace_table(shape(export), target)
+    log.info("%s: %d rows before, %d after", shape.__name__, export.count(), rows)
+    return export.sparkSession.read.parquet(folder)
+
+
 def export_events_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical web events from the event export, replacing what an earlier run published."""
-    events = normalize.normalize_events(_event_export(spark, data_dir))
-    folder, _ = replace_table(events, target_path(spark, "canonical_web_events", data_dir))
-    return spark.read.parquet(folder)
+    return _publish_canonical(_event_export(spark, data_dir), normalize.normalize_events, target_path(spark, "canonical_web_events", data_dir))
 
 
 def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical spend lines from the spend export, replacing what an earlier run published."""
-    spend = normalize.normalize_spend(_spend_export(spark, data_dir))
-    folder, _ = replace_table(spend, target_path(spark, "canonical_ad_spend", data_dir))
-    return spark.read.parquet(folder)
+    return _publish_canonical(_spend_export(spark, data_dir), normalize.normalize_spend, target_path(spark, "canonical_ad_spend", data_dir))
 
 
 # --- loading and end-to-end builds ---------------------------------------------------------
@@ -540,3 +547,12 @@ def paid_media_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid media from impression to credited revenue, per day and channel."""
     lines = normalize.normalize_spend(_spend_export(spark, data_dir), ("Clicks", "Impressions"))
     return planning.media_funnel(lines, _j(spark, data_dir).daily_credit)
+
+
+# The moment at which visitors are scored for the month that follows.
+SCORING_MOMENT = "2024-05-01 00:00:00"
+
+
+def next_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each known visitor is to purchase in the next 30 days, to choose whom to retarget."""
+    return propensity.next_buyers(_j(spark, data_dir).events, SCORING_MOMENT)

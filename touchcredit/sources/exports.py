@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.functions.text import null_tokens_to_null
+from touchcredit.sources.sinks import filesystem
 
 log = logging.getLogger(__name__)
 
 
-def _is_csv(path: str) -> bool:
+def _is_csv(spark: SparkSession, path: str) -> bool:
     if path.endswith(".csv"):
         return True
-    if os.path.isdir(path):
-        return any(name.endswith(".csv") for name in os.listdir(path))
-    return False
+    fs, folder = filesystem(spark, path)
+    return bool(fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*.csv")))
 
 
 def _load(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    fmt = fmt or ("csv" if _is_csv(path) else "parquet")
+    fmt = fmt or ("csv" if _is_csv(spark, path) else "parquet")
     if fmt == "parquet":
         return spark.read.parquet(path)
     # Headered CSV, every field as text; doubled quotes escape a quote.
@@ -41,7 +39,7 @@ def read_export(spark: SparkSession, path: str, columns, required, name: str = "
     .csv files, is CSV and anything else Parquet. Fails when ``path`` does not exist
     (the reader raises). Missing required
     columns only produce a warning and are added as NULL so later steps can run.
-    The row count is observed on the first action over the result and logged then.
+    Reading is lazy; the job that writes the rows reports how many there were.
     """
     raw = _load(spark, path, fmt)
     present = list(raw.columns)
@@ -49,26 +47,11 @@ def read_export(spark: SparkSession, path: str, columns, required, name: str = "
     if missing:
         log.warning("%s: missing expected columns %s; continuing with NULLs", name, missing)
     ordered = list(columns) + [c for c in present if c not in columns]
-    out = raw.select(*[
+    return raw.select(*[
         null_tokens_to_null(F.col(c).cast("string")).alias(c) if c in present
         else F.lit(None).cast("string").alias(c)
         for c in ordered
     ])
-    return observe_rows(out, name)
-
-
-def observe_rows(df: DataFrame, name: str) -> DataFrame:
-    """Attach a named row-count metric.
-
-    Spark computes it during whatever action runs over ``df`` (no extra job) and
-    publishes it with the query's observed metrics, so the count is reported in
-    the event log and to query listeners.
-    """
-    return df.observe(f"{name}_rows_{next(_READS)}", F.count(F.lit(1)).alias("rows"))
-
-
-# Observed metric names must be unique within a plan that reads the same export twice.
-_READS = itertools.count(1)
 
 
 def read_event_export(spark: SparkSession, path: str) -> DataFrame:

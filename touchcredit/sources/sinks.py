@@ -24,19 +24,20 @@ _VERSION_PREFIX = "version="
 _COMPLETE = "_COMPLETE"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return fs.exists(hpath)
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     fs.create(hpath, False).close()
 
 
@@ -54,7 +55,7 @@ def latest_complete(spark: SparkSession, location: str, prefix: str = _VERSION_P
     """Newest ``<prefix><id>`` folder under ``location`` that carries the completion marker."""
     if not _exists(spark, location):
         return None
-    fs, hpath = _fs(spark, location)
+    fs, hpath = filesystem(spark, location)
     names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
     for name in names:
         if name.startswith(prefix) and _exists(spark, os.path.join(location, name, _COMPLETE)):

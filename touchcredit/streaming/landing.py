@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.sources.sinks import _exists, _fs, latest_complete, mark_complete
+from touchcredit.sources.sinks import _exists, filesystem, latest_complete, mark_complete
 
 _COMPLETE = "_COMPLETE"
 
@@ -23,7 +23,7 @@ _COMPLETE = "_COMPLETE"
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     if not _exists(spark, batch_dir):
         return None
-    fs, hpath = _fs(spark, batch_dir)
+    fs, hpath = filesystem(spark, batch_dir)
     for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
         path = os.path.join(batch_dir, st.getPath().getName())
         if st.isDirectory() and _exists(spark, os.path.join(path, _COMPLETE)):
@@ -50,7 +50,7 @@ class Landing:
         """All landed rows (first complete attempt of every batch)."""
         paths = []
         if _exists(spark, self.root):
-            fs, hpath = _fs(spark, self.root)
+            fs, hpath = filesystem(spark, self.root)
             for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
                 found = _complete_attempt(spark, os.path.join(self.root, st.getPath().getName()))
                 if found:
