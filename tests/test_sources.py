@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from touchcredit.functions.numbers import positive_number
 from touchcredit.operators import normalize
 from touchcredit.plans import marts, queries
 from touchcredit.sources import exports, sinks
@@ -125,3 +126,9 @@ def test_csv_folder_is_recognised(spark, tmp_path):
     spark.createDataFrame([("1", "NA")], "CustomerID string, Age string").write.option("header", True).csv(folder)
     row = exports.read_event_export(spark, folder).first()
     assert (row.CustomerID, row.Age) == ("1", None)
+
+
+def test_tiny_counts_are_positive(spark):
+    texts = {"1e-400": True, "0e5": False, "-3": False, "0.0": False, " 2 ": True, "+.5": True, "abc": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", positive_number(F.col("t")).alias("p")).collect()
+    assert {r.t: r.p for r in rows} == texts
