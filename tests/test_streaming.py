@@ -105,3 +105,21 @@ def test_a_second_load_replaces_the_first(spark, tmp_path):
     before = latest_complete(spark, target_path(spark, "raw_ad_spend", folder))
     assert queries.load_raw_spend(spark, folder).count() == first
     assert latest_complete(spark, target_path(spark, "raw_ad_spend", folder)) > before
+
+
+def test_a_batch_writes_only_the_parts_it_changes(spark, tmp_path):
+    from touchcredit.streaming.landing import ResultTable
+    table = ResultTable(str(tmp_path), "result", "user", "user string, n int")
+    rows = lambda pairs: spark.createDataFrame(pairs, "user string, n int")
+    keys = lambda *users: spark.createDataFrame([(u,) for u in users], "changed string")
+    first = [(f"u{i}", i) for i in range(500)] + [(None, -1)]
+    table.replace(keys(*(u for u, _ in first)), rows(first), 0)
+    for _ in range(2):  # a batch may run again
+        table.replace(keys("u7", None), rows([("u7", 70), ("u7", 71)]), 1)
+        want = [r for r in first if r[0] not in ("u7", None)] + [("u7", 70), ("u7", 71)]
+        assert normalized_rows(table.current(spark).collect()) == normalized_rows(want)
+    newest = max((tmp_path / "result").iterdir())
+    assert 1 <= len(list((newest / "rows").glob("part=*"))) <= 2
+    assert normalized_rows(table.current(spark, before=1).collect()) == normalized_rows(first)
+    table.replace(keys(*(u for u, _ in first)), rows([]), 2)
+    assert table.current(spark).count() == 0

@@ -51,14 +51,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     _touch(spark, os.path.join(folder, _COMPLETE))
 
 
-def latest_complete(spark: SparkSession, location: str, prefix: str = _VERSION_PREFIX) -> str | None:
-    """Newest ``<prefix><id>`` folder under ``location`` that carries the completion marker."""
+def latest_complete(spark: SparkSession, location: str, prefix: str = _VERSION_PREFIX, below: str | None = None) -> str | None:
+    """Newest ``<prefix><id>`` folder under ``location`` that carries the completion marker, if need be with an id before ``below``."""
     if not _exists(spark, location):
         return None
     fs, hpath = filesystem(spark, location)
     names = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
     for name in names:
-        if name.startswith(prefix) and _exists(spark, os.path.join(location, name, _COMPLETE)):
+        if name.startswith(prefix) and (below is None or name < prefix + below) and _exists(spark, os.path.join(location, name, _COMPLETE)):
             return os.path.join(location, name)
     return None
 

@@ -8,9 +8,10 @@ The event source is a folder of Parquet files read with Structured Streaming
   sets use the RocksDB state store provider.
 * ``sessions`` and ``conversion_counts`` -- each micro-batch is landed, the users
   (or days) it can affect are found, and only those are recomputed under the
-  event key rule and merged with the previous result version.
-* ``channel_roi`` -- a batch recomputes the credit rows of the users it touches,
-  replaces them in a versioned credit table and re-aggregates ROI from it.
+  event key rule. Results are kept in parts, and only the parts that hold them are
+  written again.
+* ``channel_roi`` -- a batch recomputes the credit rows of the users it touches, and
+  the daily credit of the days that these rows fall on.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.plans.journeys import Journeys
 from touchcredit.sources.sinks import _exists
-from touchcredit.streaming.landing import Landing, current_result, publish
+from touchcredit.streaming.landing import Landing, ResultTable
 
 STREAM_COUNT_COLUMNS = ("date", "utm_source", "utm_medium", "utm_campaign", "signups", "purchases", "revenue")
 
@@ -48,11 +49,6 @@ def _run(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
-def _current(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
-    found = current_result(spark, root)
-    return spark.createDataFrame([], empty_schema) if found is None else found
-
-
 def event_dedup(stream: DataFrame, root: str) -> DataFrame:
     """Each non-NULL event_id once, with the columns of the first row seen for it."""
     out = os.path.join(root, "events")
@@ -67,39 +63,35 @@ def event_dedup(stream: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_WEB_EVENTS).parquet(out)
 
 
-def _affected(landed: DataFrame, batch: DataFrame, key: Column, name: str) -> DataFrame:
+def _affected(landed: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
     """Distinct keys touched by the batch: its own rows and landed rows sharing an id with it."""
     ids = batch.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
     sharing = landed.join(ids, "event_id", "left_semi")
     return batch.select(key.alias("_akey")).unionByName(sharing.select(key.alias("_akey"))).distinct()
 
 
-def _keyed_for(landed: DataFrame, affected: DataFrame, key: Column, name: str) -> DataFrame:
+def _keyed_for(landed: DataFrame, affected: DataFrame, key: Column) -> DataFrame:
     """Keyed events whose key is affected, judged over every landed row of their ids."""
-    hit = F.col(name).eqNullSafe(F.col("_akey"))
-    rows = landed.withColumn(name, key).join(affected, hit, "left_semi")
+    hit = F.col("_key").eqNullSafe(F.col("_akey"))
+    rows = landed.withColumn("_key", key).join(affected, hit, "left_semi")
     ids = rows.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
     keyed = keyed_events(landed.join(ids, "event_id", "left_semi"))
-    return keyed.withColumn(name, key).join(affected, hit, "left_semi").drop(name)
+    return keyed.withColumn("_key", key).join(affected, hit, "left_semi").drop("_key")
 
 
-def _revise(root: str, compute: Callable[[DataFrame], DataFrame], key: Column, name: str,
-            result_key: str, empty_schema: str) -> Callable[[DataFrame, int], None]:
+def _revise(stream: DataFrame, root: str, compute: Callable[[DataFrame], DataFrame], key: Column, result: ResultTable) -> DataFrame:
+    """Run the stream; each batch recomputes the result rows of the keys that it touches."""
     landing = Landing(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         landing.append(batch, batch_id)
-        landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
-        affected = _affected(landed, batch, key, name)
-        fresh = compute(_keyed_for(landed, affected, key, name))
-        prev = current_result(spark, root)
-        if prev is None:
-            prev = spark.createDataFrame([], empty_schema)
-        kept = prev.join(affected, F.col(result_key).eqNullSafe(F.col("_akey")), "left_anti")
-        publish(kept.unionByName(fresh.select(*prev.columns)), root, batch_id)
+        landed = landing.table(batch.sparkSession, schemas.RAW_WEB_EVENTS)
+        affected = _affected(landed, batch, key).persist()
+        result.replace(affected, compute(_keyed_for(landed, affected, key)), batch_id)
+        affected.unpersist()
 
-    return handle
+    _run(stream, root, handle)
+    return result.current(stream.sparkSession)
 
 
 def sessions(stream: DataFrame, root: str) -> DataFrame:
@@ -109,8 +101,7 @@ def sessions(stream: DataFrame, root: str) -> DataFrame:
 
     schema = ("session_id string, user_id string, session_num bigint, session_start timestamp_ntz, "
               "session_end timestamp_ntz, entry_source string, entry_medium string, entry_campaign string")
-    _run(stream, root, _revise(root, compute, F.col("user_id"), "_user", "user_id", schema))
-    return _current(stream.sparkSession, root, schema)
+    return _revise(stream, root, compute, F.col("user_id"), ResultTable(root, "sessions", "user_id", schema))
 
 
 def conversion_counts_for(keyed: DataFrame) -> DataFrame:
@@ -129,8 +120,7 @@ def conversion_counts(stream: DataFrame, root: str) -> DataFrame:
     """Daily conversion counts kept current: a batch recomputes the days it touches."""
     schema = ("date date, utm_source string, utm_medium string, utm_campaign string, signups bigint, "
               "purchases bigint, revenue decimal(38,4)")
-    _run(stream, root, _revise(root, conversion_counts_for, F.to_date("event_ts"), "_day", "date", schema))
-    return _current(stream.sparkSession, root, schema)
+    return _revise(stream, root, conversion_counts_for, F.to_date("event_ts"), ResultTable(root, "counts", "date", schema))
 
 
 CREDIT_SCHEMA = ("conversion_id string, user_id string, date date, conversion_type string, utm_source string, "
@@ -144,29 +134,26 @@ def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
     Late events can split, extend or merge sessions of their users, which moves the
     credit of those users' conversions. Each batch therefore recomputes the
     position-based credit rows of the affected users only (under the event key rule
-    over all landed rows), replaces them in a versioned credit table, and
-    re-aggregates ROI from the credit rows against the spend table.
+    over all landed rows), and then the daily credit of the days on which they had or
+    now have credit. Spend is joined as it stands when the result is read.
     """
-    landing = Landing(root)
-    cols = [c.split()[0] for c in CREDIT_SCHEMA.split(", ")]
+    spark = stream.sparkSession
+    landing, user = Landing(root), F.col("user_id")
+    credit = ResultTable(root, "credit", "user_id", CREDIT_SCHEMA)
+    daily = ResultTable(root, "daily", "date", roi.daily_channel_credit(spark.createDataFrame([], CREDIT_SCHEMA)).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landing.append(batch, batch_id)
         landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
-        affected = _affected(landed, batch, F.col("user_id"), "_user")
-        fresh = attribution.position_based(Journeys(_keyed_for(landed, affected, F.col("user_id"), "_user")).touches)
-        prev = current_result(spark, root, "credit")
-        if prev is None:
-            prev = spark.createDataFrame([], CREDIT_SCHEMA)
-        kept = prev.join(affected, F.col("user_id").eqNullSafe(F.col("_akey")), "left_anti")
-        publish(kept.select(*cols).unionByName(fresh.select(*cols)), root, batch_id, "credit")
-        credit = current_result(spark, root, "credit")
-        publish(roi.channel_roi(roi.daily_channel_credit(credit), spend, aggregate_spend=True), root, batch_id)
+        affected = _affected(landed, batch, user).persist()
+        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user)).touches), batch_id)
+        before, now = credit.current(spark, before=batch_id), credit.current(spark)
+        theirs = before.unionByName(now).join(affected, user.eqNullSafe(F.col("_akey")), "left_semi")
+        days = theirs.select(F.col("date").alias("_day")).distinct().persist()
+        daily.replace(days, roi.daily_channel_credit(now.join(days, F.col("date").eqNullSafe(F.col("_day")), "left_semi")), batch_id)
+        affected.unpersist()
+        days.unpersist()
 
     _run(stream, root, handle)
-    spark = stream.sparkSession
-    found = current_result(spark, root)
-    if found is None:
-        found = roi.channel_roi(roi.daily_channel_credit(spark.createDataFrame([], CREDIT_SCHEMA)), spend, aggregate_spend=True)
-    return found
+    return roi.channel_roi(daily.current(spark), spend, aggregate_spend=True)

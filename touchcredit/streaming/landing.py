@@ -4,8 +4,8 @@
 ``landed/batch=<id>/attempt=<uuid>`` and marked complete; a batch that already has
 a complete attempt is not written again, and readers use the first complete
 attempt of every batch. Results are published as ``version=<batch id>-<uuid>``
-folders, newest complete one current, so a replayed batch only republishes
-identical contents and nothing written earlier is deleted.
+folders, newest complete one current, which hold only what the batch changed. A
+replayed batch republishes identical contents and nothing written earlier is deleted.
 """
 
 from __future__ import annotations
@@ -13,11 +13,15 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchcredit.sources.sinks import _exists, filesystem, latest_complete, mark_complete
 
 _COMPLETE = "_COMPLETE"
+#: Parts of a result table.
+PARTS = 64
 
 
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
@@ -39,7 +43,7 @@ class Landing:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_dir = os.path.join(self.root, f"batch={batch_id:012d}")
+        batch_dir = os.path.join(self.root, f"batch={_batch_name(batch_id)}")
         if _complete_attempt(spark, batch_dir) is not None:
             return
         attempt = os.path.join(batch_dir, f"attempt={uuid.uuid4().hex}")
@@ -60,14 +64,52 @@ class Landing:
         return spark.read.schema(schema).parquet(*paths)
 
 
-def publish(df: DataFrame, root: str, batch_id: int, name: str = "result") -> str:
-    """Write ``df`` as the ``name`` version of ``batch_id`` and mark it complete."""
-    folder = os.path.join(root, name, f"version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-    df.write.mode("errorifexists").parquet(folder)
-    mark_complete(df.sparkSession, folder)
-    return folder
+class ResultTable:
+    """A result kept in parts by a hash of its ``key``, of which a batch writes only those that it changes.
 
+    Each version holds the parts its batch wrote and a short list of where the others lie.
+    """
 
-def current_result(spark: SparkSession, root: str, name: str = "result") -> DataFrame | None:
-    folder = latest_complete(spark, os.path.join(root, name))
-    return None if folder is None else spark.read.parquet(folder)
+    def __init__(self, root: str, name: str, key: str, schema: StructType | str):
+        self.folder, self.key, self.schema = os.path.join(root, name), key, schema
+
+    def _versions(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """The version that holds each part, as of the last batch or the one before ``before``."""
+        latest = latest_complete(spark, self.folder, below=None if before is None else _batch_name(before))
+        return {} if latest is None else {r.part: r.version for r in spark.read.parquet(os.path.join(latest, "parts")).collect()}
+
+    def _read(self, spark: SparkSession, versions: dict[int, str]) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*(os.path.join(self.folder, v, "rows", f"part={p}") for p, v in versions.items()))
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows, as of the last batch or the one before ``before``."""
+        return self._read(spark, self._versions(spark, before))
+
+    def replace(self, changed: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        """Put ``fresh`` in place of the rows whose key is in ``changed`` (one column).
+
+        It starts from what earlier batches left, so a batch that runs again gives the same rows.
+        """
+        spark, value = changed.sparkSession, F.col(changed.columns[0])
+        versions = self._versions(spark, batch_id)
+        touched = {r[0] for r in changed.select(_part_of(value)).distinct().collect()}  # at most PARTS numbers
+        kept = self._read(spark, {p: v for p, v in versions.items() if p in touched}).join(changed, F.col(self.key).eqNullSafe(value), "left_anti")
+        version = f"version={_batch_name(batch_id)}-{uuid.uuid4().hex[:8]}"
+        rows = os.path.join(self.folder, version, "rows")
+        (kept.unionByName(fresh.select(*kept.columns)).withColumn("part", _part_of(F.col(self.key)))
+         .hint("rebalance", F.col("part")).write.partitionBy("part").parquet(rows))
+        fs, hpath = filesystem(spark, rows)
+        written = {int(st.getPath().getName().removeprefix("part=")): version for st in fs.listStatus(hpath) if st.isDirectory()}
+        left = {p: v for p, v in versions.items() if p not in touched} | written
+        spark.createDataFrame(list(left.items()), "part int, version string").coalesce(1).write.parquet(os.path.join(self.folder, version, "parts"))
+        mark_complete(spark, os.path.join(self.folder, version))
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _part_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
