@@ -132,3 +132,9 @@ def test_tiny_counts_are_positive(spark):
     texts = {"1e-400": True, "0e5": False, "-3": False, "0.0": False, " 2 ": True, "+.5": True, "abc": False, None: False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", positive_number(F.col("t")).alias("p")).collect()
     assert {r.t: r.p for r in rows} == texts
+
+
+def test_a_renamed_column_gives_a_warning(spark, caplog, tmp_path):
+    ad_spend(spark, sf_dir("sf0.001")).withColumnRenamed("cost", "price").write.parquet(str(tmp_path / "ad_spend.parquet"))
+    assert ad_spend(spark, str(tmp_path)).filter("cost IS NOT NULL").count() == 0
+    assert "cost" in caplog.text

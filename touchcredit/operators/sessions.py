@@ -48,9 +48,35 @@ def assign_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     tagged = _tag(events, timeout_minutes)
     # Untimed events have no touch count (their conversions get no touches).
     tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
-    return tagged.withColumn(
-        "session_id",
-        F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"), F.col("session_num").cast("string")),
+    return tagged.withColumn("session_id", _session_id())
+
+
+def _session_id() -> Column:
+    return F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"), F.col("session_num").cast("string"))
+
+
+def continue_sessions(tagged: DataFrame, past: DataFrame, timeout_minutes: int = 30) -> DataFrame:
+    """Renumber the sessions of later events so that they follow on from ``past`` sessions.
+
+    ``tagged`` comes from ``assign_sessions`` over events that are all later than those of
+    ``past``. ``goes_on`` marks the events that belong to a user's last past session. All
+    events of a session share its campaign, so the past sessions tell all that is needed.
+    """
+    last = past.groupBy(F.col("user_id").alias("_user")).agg(
+        F.max_by(F.struct("session_end", "entry_campaign"), "session_num").alias("_last"), F.max("session_num").alias("_had"))
+    first = tagged.filter("session_num = 1 AND is_session_start").select(
+        F.col("user_id").alias("_first_user"), F.col("event_ts").alias("_ts"), F.col("utm_campaign").alias("_camp"))
+    opens = _opens_session(F.col("_ts"), F.col("_camp"), F.col("_last.session_end"), F.col("_last.entry_campaign"), timeout_minutes)
+    carried = first.join(last, F.col("_first_user").eqNullSafe(F.col("_user"))).select("_user", "_had", (~opens).alias("_joins"))
+    offset = F.coalesce(F.col("_had") - F.col("_joins").cast("bigint"), F.lit(0).cast("bigint"))
+    return (
+        tagged.join(carried, F.col("user_id").eqNullSafe(F.col("_user")), "left")
+        .withColumn("goes_on", F.coalesce(F.col("_joins") & (F.col("session_num") == 1), F.lit(False)))
+        .withColumn("is_session_start", F.col("is_session_start") & ~F.col("goes_on"))
+        .withColumn("session_num", F.col("session_num") + offset)
+        .withColumn("sessions_by_ts", F.col("sessions_by_ts") + offset)
+        .withColumn("session_id", _session_id())
+        .drop("_user", "_had", "_joins")
     )
 
 
@@ -138,8 +164,7 @@ def user_sessions(tagged: DataFrame) -> DataFrame:
             F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("has_purchase"),
         )
         .select(
-            F.concat(F.coalesce(F.col("user_id"), F.lit("")), F.lit("_"),
-                     F.col("session_num").cast("string")).alias("session_id"),
+            _session_id().alias("session_id"),
             "user_id", "session_num", "session_start", "session_end",
             F.col("_entry.s").alias("entry_source"),
             F.col("_entry.m").alias("entry_medium"),

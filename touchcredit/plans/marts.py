@@ -107,7 +107,20 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     sessions = _write(user_sessions(tagged), os.path.join(folder, "sessions"))
     conversions = _write(conversion_events(tagged), os.path.join(folder, "conversions"))
     tagged.unpersist()
-    # Each mart is written once, and the next one is derived from the written table.
+    write_credit(conversions, sessions, raw_spend.table, folder)
+    tables = open_marts(spark, folder)
+    counts = {r.relation: r.row_count for r in row_counts(tables).collect()}
+    mark_complete(spark, folder)
+    show_views(tables)
+    log.info("published build %s: %s", folder, counts)
+    return Build(folder, tables, counts)
+
+
+def write_credit(conversions: DataFrame, sessions: DataFrame, spend: DataFrame, folder: str) -> DataFrame:
+    """Write touchpoints, the three models' credit and channel ROI of ``conversions``; returns the touchpoints.
+
+    Each mart is written once, and the next one is derived from the written table.
+    """
     touches = _write(conversion_touchpoints(conversions, sessions), os.path.join(folder, "touchpoints"))
     credits = {
         "attribution_first_touch": attribution.single_touch(touches.filter("touch_order = 1"), "first_touch"),
@@ -116,14 +129,9 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     }
     for mart, rows in credits.items():
         credits[mart] = _write(rows, os.path.join(folder, mart))
-    _write(roi.channel_roi(roi.daily_channel_credit(credits["attribution_position"]), raw_spend.table),
+    _write(roi.channel_roi(roi.daily_channel_credit(credits["attribution_position"]), spend),
            os.path.join(folder, "channel_roi"))
-    tables = open_marts(spark, folder)
-    counts = {r.relation: r.row_count for r in row_counts(tables).collect()}
-    mark_complete(spark, folder)
-    show_views(tables)
-    log.info("published build %s: %s", folder, counts)
-    return Build(folder, tables, counts)
+    return touches
 
 
 #: Columns of the marts whose files also carry what later steps of the build need.
@@ -134,10 +142,14 @@ _MART_COLUMNS = {
 }
 
 
+def mart_columns(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with the marts cut to their published columns."""
+    return tables | {name: tables[name].select(*columns) for name, columns in _MART_COLUMNS.items()}
+
+
 def open_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables and views in a build's folder; fails if one of them is missing."""
-    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
-    tables |= {name: tables[name].select(*columns) for name, columns in _MART_COLUMNS.items()}
+    tables = mart_columns({name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)})
     return tables | view_tables(tables)
 
 

@@ -23,7 +23,7 @@ from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
 from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
-from touchcredit.plans import marts
+from touchcredit.plans import marts, monthly
 from touchcredit.plans.journeys import Journeys
 from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
@@ -521,6 +521,11 @@ def verify_published_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.coverage(marts.current_marts(spark, target))
 
 
+def append_months_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the attribution marts month by month, going on after the last published month."""
+    return monthly.append_months(web_events(spark, data_dir), ad_spend(spark, data_dir), target_path(spark, "monthly_marts", data_dir))
+
+
 def acquisition_cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast the customers won in a week pay back that week's ad spend, per acquiring source."""
     j = _j(spark, data_dir)

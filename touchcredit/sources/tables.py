@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchcredit import schemas
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir`` (``<dir>/<name>.parquet``)."""
@@ -19,24 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
-    """Select the schema's columns in order with its types; absent columns become NULL."""
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        src = F.col(field.name) if field.name in present else F.lit(None)
-        cols.append(src.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def _read_canonical(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Read with the declared schema (no footer-sampling job); fall back to conforming on mismatch."""
-    try:
-        df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-        df.schema  # resolves the plan, which checks the path exists
-        return df
-    except Exception:
-        return _conform(read_table(spark, data_dir, name), schema)
+def _read_canonical(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The schema's columns in order with its types. A column that the table lacks is NULL, with a warning."""
+    df = read_table(spark, data_dir, name)
+    missing = [f.name for f in schema if f.name not in df.columns]
+    if missing:
+        log.warning("%s: missing expected columns %s; continuing with NULLs", name, missing)
+    return df.select(*[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
