@@ -35,3 +35,34 @@ def test_months_equal_a_full_build_after_a_stop(spark, tmp_path):
     opened = {r.month: r.n for r in full["sessions"].groupBy(F.trunc(F.to_date("session_start"), "month").alias("month")).agg(F.count("*").alias("n")).collect()}
     assert {r.month: r.sessions_opened for r in rows if r.sessions_opened} == opened
     assert normalized_rows(monthly.append_months(events, spend, out).collect()) == normalized_rows(rows)
+
+
+def test_later_deliveries_after_undated_rows(spark, tmp_path):
+    # Made up for the test: one user's visits, with late, undated and newly dated ones.
+    visits = {"e1": "2024-03-05 10:00:00", "e2": None, "e3": "2024-05-05 10:00:00", "e4": "2024-06-01 09:00:00", "e5": "2024-03-05 09:00:00", "e6": None}
+    costs = [("2024-03-05", 1), (None, 2), ("2024-05-05", 3), ("2024-06-01", 4)]
+
+    def tables(ids, lines, dated=()):
+        events = [(k, "a", "2024-06-02 08:00:00" if k in dated else visits[k], "x", "purchase", 10) for k in ids]
+        events = spark.createDataFrame(events, "event_id string, user_id string, ts string, utm_campaign string, event_type string, revenue int")
+        events = web_events(spark, sf_dir("odd")).limit(0).unionByName(
+            events.withColumn("event_ts", F.col("ts").cast("timestamp_ntz")).withColumn("revenue", F.col("revenue").cast("decimal(18,4)")).drop("ts"), allowMissingColumns=True)
+        spend = spark.createDataFrame([(d, "x", c) for d, c in lines], "day string, utm_campaign string, c int")
+        spend = spend.select(F.col("day").cast("date").alias("date"), F.lit(None).cast("string").alias("utm_source"), F.lit(None).cast("string").alias("utm_medium"),
+                             "utm_campaign", F.col("c").cast("decimal(18,4)").alias("cost"))
+        return events, spend
+
+    out = str(tmp_path / "monthly")
+    deliveries = [
+        (tables(["e1", "e2"], costs[:2]), tables(["e1", "e2"], costs[:2]), ["2024-03-01", "None"]),
+        (tables(["e1", "e2", "e3"], costs[:3]), tables(["e1", "e2", "e3"], costs[:3]), ["2024-03-01", "2024-05-01", "None"]),
+        (tables(["e4", "e5", "e6"], costs[3:]), tables(visits, costs), ["2024-03-01", "2024-05-01", "2024-06-01", "None"]),  # only what is new
+        (tables(visits, costs, ["e2"]), tables(visits, costs, ["e2"]), ["2024-03-01", "2024-05-01", "2024-06-01", "None"]),
+    ]
+    for k, (given, all_rows, months) in enumerate(deliveries):
+        counts = monthly.append_months(*given, out).collect()
+        assert sorted(str(r.month) for r in counts) == months
+        full = marts.build_marts(*all_rows, str(tmp_path / f"full-{k}")).tables
+        got = monthly.monthly_marts(spark, out)
+        for name in (*marts.MARTS, *marts.VIEWS):
+            assert normalized_rows(got[name].collect()) == normalized_rows(full[name].select(*got[name].columns).collect()), (k, name)

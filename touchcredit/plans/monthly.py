@@ -3,45 +3,95 @@
 Credit only looks back, so everything that a month adds to the marts can be appended. The
 one exception is a session that is still open at a month's end and may go on in the next.
 Such sessions are kept apart until the next month settles them. Each month has its own
-``month=<label>-<id>`` folder, marked complete once all its tables are written; the marts are
-all complete months together. A month that stops part way is never read and is done again.
+``month=<label>-<id>`` folder, which also keeps the month's rows. Rows without a date come
+after all months, as their users' last events do.
+
+A month whose rows have changed is done again together with all that follow it, and so are
+the rows without a date whenever a month is added. A ``marts=<id>`` list names the folders
+that make up the marts. It is replaced only when all that was published before is there
+again, so readers never miss a month, and a run that stops part way is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators.keys import keyed_events
+from touchcredit import schemas
+from touchcredit.operators.keys import _row_hashes, keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, continue_sessions, user_sessions
 from touchcredit.operators.touchpoints import conversion_events
 from touchcredit.plans.marts import MARTS, mart_columns, show_views, view_tables, write_credit
 from touchcredit.sources.sinks import latest_complete, mark_complete, new_version_id, scratch_path
 
 _PREFIX = "month="
+_LIST_PREFIX = "marts="
 #: Label of the rows without a date. It sorts after every month.
 _UNDATED = "undated"
 _SUMMARY = ("month date, events bigint, spend_lines bigint, sessions_opened bigint, sessions_extended bigint, "
             "conversions bigint, touchpoints bigint")
 
 
+def _label(day: Column) -> Column:
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(_UNDATED))
+
+
 def _by_month(rows: DataFrame, day: Column, path: str) -> DataFrame:
     """``rows`` written in one folder a month, so that each month reads only its own."""
-    labelled = rows.withColumn("_label", F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(_UNDATED)))
+    labelled = rows.withColumn("_label", _label(day))
     labelled.write.partitionBy("_label").parquet(path)
     return rows.sparkSession.read.schema(labelled.schema).parquet(path)
 
 
-def _months(spark: SparkSession, out: str) -> list[str]:
-    """Folders of the complete months in order."""
-    found: list[str] = []
-    while folder := latest_complete(spark, out, _PREFIX, os.path.basename(found[0]).removeprefix(_PREFIX) if found else None):
-        found.insert(0, folder)
-    return found
+class _Month(NamedTuple):
+    label: str
+    rows: str  # counts and hash sums of its events and spend lines
+    folder: str
+
+
+def _published(spark: SparkSession, out: str) -> list[_Month]:
+    """The months that make up the marts, in order."""
+    found = latest_complete(spark, out, _LIST_PREFIX)
+    rows = spark.read.parquet(found).orderBy("label").collect() if found else []
+    return [_Month(r.label, r.rows, os.path.join(out, r.folder)) for r in rows]
+
+
+def _publish(spark: SparkSession, out: str, months: list[_Month]) -> None:
+    folder = os.path.join(out, _LIST_PREFIX + new_version_id())
+    rows = [(m.label, m.rows, os.path.basename(m.folder)) for m in months]
+    spark.createDataFrame(rows, "label string, rows string, folder string").coalesce(1).write.parquet(folder)
+    mark_complete(spark, folder)
+    if months:
+        show_views(monthly_marts(spark, out))
+
+
+def _contents(*tables: DataFrame) -> dict[str, str]:
+    """Counts and hash sums of the rows that each month has in each of the tables."""
+    found: dict[str, list[str]] = {}
+    for k, table in enumerate(tables):
+        sums = [F.sum(h.cast("decimal(20,0)")) for h in _row_hashes(c for c in table.columns if c != "_label")]
+        for label, *values in table.groupBy("_label").agg(F.count(F.lit(1)), *sums).collect():
+            found.setdefault(label, []).append(" ".join(map(str, (k, *values))))
+    return {label: ", ".join(found[label]) for label in sorted(found)}
+
+
+def _with_published(events: DataFrame, spend: DataFrame, months: list[_Month]) -> tuple[DataFrame, DataFrame]:
+    """Keyed events and spend lines, and the published ones that they do not replace."""
+    spark = events.sparkSession
+    keyed = keyed_events(events)
+    spend = spend.select(*(F.col(f.name).cast(f.dataType) for f in schemas.AD_SPEND.fields))
+    if not months:
+        return keyed, spend
+    had_events, had_spend = (spark.read.parquet(*(os.path.join(m.folder, name) for m in months)) for name in ("events", "spend"))
+    given = spend.select(_label(F.col("date")).alias("_given")).distinct()
+    return (keyed.unionByName(had_events.join(events.select("event_id").distinct(), "event_id", "left_anti")),
+            spend.unionByName(had_spend.join(given, _label(F.col("date")) == F.col("_given"), "left_anti")))
 
 
 def _sessions(spark: SparkSession, months: list[str]) -> DataFrame:
@@ -50,7 +100,7 @@ def _sessions(spark: SparkSession, months: list[str]) -> DataFrame:
 
 def monthly_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The marts and views over all months published under ``out``."""
-    months = _months(spark, out)
+    months = [m.folder for m in _published(spark, out)]
     if not months:
         raise FileNotFoundError(f"no complete month under {out}")
     tables = {name: spark.read.parquet(*(os.path.join(m, name) for m in months)) for name in MARTS if name != "sessions"}
@@ -59,22 +109,31 @@ def monthly_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
 
 def append_months(events: DataFrame, spend: DataFrame, out: str, timeout_minutes: int = 30) -> DataFrame:
-    """Publish each month of ``events`` and ``spend`` after the last one under ``out``; one row of counts per month."""
+    """Bring the marts under ``out`` up to date with ``events`` and ``spend``; one row of counts per month.
+
+    Both may hold all history or only what is new. An event replaces the published one of its
+    id. Spend lines have no key, so the lines given for a month replace all that it had.
+    """
     spark = events.sparkSession
+    shown = _published(spark, out)
+    events, spend = _with_published(events, spend, shown)
     staged = scratch_path(spark, "months")
-    events = _by_month(keyed_events(events), F.to_date("event_ts"), os.path.join(staged, "events"))
+    events = _by_month(events, F.to_date("event_ts"), os.path.join(staged, "events"))
     spend = _by_month(spend, F.col("date"), os.path.join(staged, "spend"))
-    labels = sorted(r[0] for r in events.select("_label").union(spend.select("_label")).distinct().collect())
-    months = _months(spark, out)
-    last = os.path.basename(months[-1]).removeprefix(_PREFIX) if months else ""
-    for label in labels:
-        if label > last[:len(label)]:
-            this = F.col("_label") == label
-            months.append(_append(events.filter(this).drop("_label"), spend.filter(this).drop("_label"), out, label, months, timeout_minutes))
-            show_views(monthly_marts(spark, out))
+    contents = list(_contents(events, spend).items())
+    months = [m for m, _ in takewhile(lambda pair: pair[0][:2] == pair[1], zip(shown, contents))]
+    for label, rows in contents[len(months):]:
+        this = F.col("_label") == label
+        folder = _append(events.filter(this).drop("_label"), spend.filter(this).drop("_label"), out, label, [m.folder for m in months], timeout_minutes)
+        months.append(_Month(label, rows, folder))
+        if label == contents[-1][0] or all(m.label <= label for m in shown):
+            _publish(spark, out, months)
+            shown = months[:]
+    if months != shown:  # the last months have lost all their rows
+        _publish(spark, out, months)
     if not months:
         return spark.createDataFrame([], _SUMMARY)
-    return spark.read.schema(_SUMMARY).parquet(*(os.path.join(m, "summary") for m in months))
+    return spark.read.schema(_SUMMARY).parquet(*(os.path.join(m.folder, "summary") for m in months))
 
 
 def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: list[str], timeout_minutes: int) -> str:
@@ -82,6 +141,8 @@ def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: l
     month = None if label == _UNDATED else dt.date.fromisoformat(f"{label}-01")
     folder = os.path.join(out, f"{_PREFIX}{label}-{new_version_id()}")
     place = lambda name: os.path.join(folder, name)
+    events.write.parquet(place("events"))
+    spend.write.parquet(place("spend"))
     tagged = assign_sessions(events, timeout_minutes)
     if months:
         tagged = continue_sessions(tagged, _sessions(spark, months), timeout_minutes)
@@ -109,5 +170,4 @@ def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: l
     counts = [df.count() for df in (events, spend, opened, carried, conversions, touches)]
     tagged.unpersist()
     spark.createDataFrame([(month, *counts)], _SUMMARY).coalesce(1).write.parquet(place("summary"))
-    mark_complete(spark, folder)
     return folder
