@@ -42,3 +42,15 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
     assert got == sorted([(1, None), (2, ""), (None, A[0]), (4, "and"), (4, "and"), (5, long_text), (6, "own line with five words")], key=str)
     assert deduplicate_lines(df.limit(0)).count() == 0
+
+
+def test_repeated_and_moved_lines_go_too(spark):
+    texts = {
+        1: [A[0], A[1], A[0], A[2], A[3]],
+        2: [A[0], "own first line of text"],
+        3: [A[1], "own second line of text", A[1]],
+        4: [A[3], A[2], "own third line of text", A[1], A[0], A[0]],
+    }
+    df = spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in deduplicate_lines(df).collect()}
+    assert got == {1: "\n".join(texts[1]), 2: "own first line of text", 3: "own second line of text", 4: "own third line of text"}

@@ -4,13 +4,15 @@ Every line of some length is looked up in the corpus and paired with the first d
 that has it. A line shared by many documents costs one pair for each of them, so frequent
 lines need no limit. For each pair of documents, the lines that are unique in both are
 aligned as in patience diff: the longest run of matches in the same order stands, and
-repeated lines join where they continue a match. Aligned lines are deleted from the later
-document, together with the short lines that follow them if these agree as well.
+repeated lines join where they continue a match. What is left is aligned again, without
+unique lines as a longest common subsequence, until the documents share no line. Aligned
+lines are deleted from the later document, together with the short lines that follow them
+if these agree as well.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -63,19 +65,20 @@ def aligned(matches: list[tuple[int, int, bool]]) -> set[int]:
     """Places of a later document that align with an earlier one.
 
     ``matches`` has the place in either document and whether the line is unique in both.
+    Without unique lines all matches count, and copies of a line can share its earlier place.
     """
     matches = sorted(matches)
     piles: list[int] = []  # least earlier place that ends an ordered run of each length
     tops: list[int] = []
     before: dict[int, int] = {}
-    unique = [(a, b) for a, b, alone in matches if alone]
-    for k, (_, b) in enumerate(unique):
-        at = bisect_left(piles, b)
+    anchors = [(a, b) for a, b, alone in matches if alone] or [(a, b) for a, b, _ in matches]
+    for k, (_, b) in enumerate(anchors):
+        at = bisect_right(piles, b)
         piles[at:at + 1], tops[at:at + 1] = [b], [k]
         before[k] = tops[at - 1] if at else -1
     found, k = {}, tops[-1] if tops else -1
     while k >= 0:
-        found[unique[k][0]] = unique[k][1]
+        found[anchors[k][0]] = anchors[k][1]
         k = before[k]
     for way in (1, -1):  # lines that repeat continue a match forwards or backwards
         for a, b, _ in matches[::way]:
@@ -90,7 +93,12 @@ def without_aligned(text: str, matches: list, min_words: int) -> tuple[str, int]
     for m in matches:
         pairs[m["of"], m["of_version"]].append((m["place"], m["of_place"], m["alone"]))
         same_short[m["place"]] = m["same_short"]
-    gone = set().union(*map(aligned, pairs.values()))
+    gone: set[int] = set()
+    for left in pairs.values():
+        while left:
+            found = aligned(left)
+            gone |= found
+            left = [m for m in left if m[0] not in found]
     lines, kept, end = text.split("\n"), [], 0
     for k, (a, b, line, _) in enumerate(units(text, min_words)):
         if k not in gone:
