@@ -36,3 +36,16 @@ def test_odd_rows(spark):
     assert dict(got)[1] == dict(got)[2] == dict(got)[8] == ""
     assert dict(got)[3] == "bare text" and dict(got)[None] == "one\ntwo" and dict(got)[5] == "deep"
     assert extract_pages(df.limit(0)).count() == 0
+
+
+def test_nested_and_split_articles_stay_whole(spark):
+    long, side = "Some long text of this story. " * 9, "<div class=extra><p>Side text.</p></div>"
+    pages = {
+        "nested": f"<body><article><h1>Head</h1><p>Lead</p><div class=entry><p>{long}</p></div></article>{side}</body>",
+        "titled": f"<body><div class=post><h1>Head</h1><p>Lead</p><div class=entry><p>{long}</p></div></div>{side}</body>",
+        "split": f"<body><article><section class=a><p>Head</p></section><section class=b><p>Lead</p></section><section class=c><p>{long}</p></section></article>{side}</body>",
+        "loose": f"<body><div class=a><p>Head</p><p>Lead</p></div><div class=b><p>{long}</p></div>{side}</body>".replace("Lead", "Lead " * 40),
+    }
+    df = spark.createDataFrame([(f"http://{k}.example/{i}", v) for k, v in pages.items() for i in range(3)], "url string, html string")
+    for r in extract_pages(df).collect():
+        assert " ".join(r.text.replace("Lead " * 39 + "Lead", "Lead").split("\n")) == f"Head Lead {long.strip()}", r.url

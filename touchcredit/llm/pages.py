@@ -2,9 +2,10 @@
 
 Each page scores its containers by the text that their own blocks hold, leaving out links
 and page furniture. Pages vote with these scores for generalised paths (tags and classes
-from the root, without numbers), the votes are added up by host, and each page is then
-extracted from the containers on its host's winning path. A page without such a container
-uses its own best one.
+from the root, without numbers), and the votes are added up by host. The path with most
+votes wins, and so does every path that directly holds a solid share of the host's text.
+Each page is then extracted from the containers on its host's winning paths, or else from
+its own best one, each widened to the article around it, so that headline and lead stay.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from touchcredit.sources.sinks import cut_lineage
 from touchcredit.sources.tables import read_table
 
-#: Most hosts whose winning paths (two numbers each) are sent to every executor; with more, pages are joined by host.
+#: Most hosts whose winning paths (a few numbers each) are sent to every executor; with more, pages are joined by host.
 MAX_BROADCAST_HOSTS = 1_000_000
+#: Share of a host's text outside links with which a path wins besides the best one.
+SOLID_SHARE = 0.2
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
@@ -54,6 +57,7 @@ class _Element:
     furniture: bool
     link: bool
     container: _Element | None = field(default=None, repr=False)
+    titled: bool = False  # directly holds a main headline
 
 
 def _open(tag: str, rest: str, parent: _Element | None) -> _Element:
@@ -68,6 +72,8 @@ def _open(tag: str, rest: str, parent: _Element | None) -> _Element:
         step = xxhash.xxh64_intdigest(" ".join([str(above), tag, *sorted(set(names))]).encode("utf-8", "surrogatepass"))
         element.path = step - (step >> 63 << 64)
         element.container = element
+    elif tag == "h1" and element.container and not element.furniture:
+        element.container.titled = True
     return element
 
 
@@ -136,24 +142,39 @@ def _containers(pieces: list[tuple[_Element, str, int]]) -> dict[int, _Element]:
     return found
 
 
-def votes(page: str | None) -> dict[int, float]:
-    """Share of a page's score that each generalised path gets."""
+def votes(page: str | None) -> dict[int, tuple[float, float]]:
+    """Share of a page's score, and of its text outside links, that each generalised path gets."""
     pieces = list(texts(page or ""))
     scores, found = container_scores(pieces), _containers(pieces)
-    total, shares = sum(scores.values()), defaultdict(float)
+    held: dict[int, int] = defaultdict(int)
+    for element, text, _ in pieces:
+        if element.container and not element.link:
+            held[id(element.container)] += len(text.strip())
+    total, length = sum(scores.values()), sum(held.values())
+    shares: dict[int, tuple[float, float]] = {}
     for k, score in scores.items():
-        shares[found[k].path] += score / total
+        a, b = shares.get(found[k].path, (0.0, 0.0))
+        shares[found[k].path] = a + score / total, b + held[k] / length
     return shares
 
 
-def extract(page: str | None, path: int | None) -> str:
-    """Blocks of text inside the containers on ``path``, one a line; without such, inside the page's best container."""
+def _whole(container: _Element) -> _Element:
+    """The outermost article or titled container around ``container``; without such, the main element or itself."""
+    around, up = [], container
+    while up and up.tag != "body":
+        around.append(up)
+        up = up.parent.container if up.parent else None
+    return next((c for c in reversed(around) if c.tag == "article" or c.titled), None) or next((c for c in around if c.tag == "main"), container)
+
+
+def extract(page: str | None, paths: Collection[int] | None) -> str:
+    """Blocks of text inside the containers on ``paths``, one a line; without such, inside the page's best container."""
     pieces = list(texts(page or ""))
     found = _containers(pieces)
-    chosen = {k for k, c in found.items() if path is not None and c.path == path}
-    if not chosen:
-        scores = container_scores(pieces)
-        chosen = {max(scores, key=scores.get)} if scores else set(found)
+    winning = [c for c in found.values() if c.path in (paths or ())]
+    if not winning and (scores := container_scores(pieces)):
+        winning = [found[max(scores, key=scores.get)]]
+    chosen = {id(_whole(c)) for c in winning} or set(found)
     inside: dict[int, bool] = {}
     for k, c in found.items():
         way = []
@@ -180,25 +201,28 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total: dict[tuple[int, int], float] = defaultdict(float)
+            total: dict[tuple[int, int], list[float]] = defaultdict(lambda: [0.0, 0.0])
             for s, page in zip(batch["site"], batch["html"]):
-                for path, share in votes(page).items():
-                    total[s, path] += share
-            yield pd.DataFrame([(*k, v) for k, v in total.items()], columns=["site", "path", "votes"])
-
-    counted = pages.select(site.alias("site"), "html").mapInPandas(vote, "site long, path long, votes double")
-    counted = counted.groupBy("site", "path").agg(F.sum("votes").alias("votes"))
-    winners = cut_lineage(counted.groupBy(F.col("site").alias("_site")).agg(F.max_by("path", F.struct(F.round("votes", 6), "path")).alias("_path")))
+                for path, shares in votes(page).items():
+                    for k, share in enumerate(shares):
+                        total[s, path][k] += share
+            yield pd.DataFrame([(*k, *v) for k, v in total.items()], columns=["site", "path", "votes", "held"])
+
+    counted = pages.select(site.alias("site"), "html").mapInPandas(vote, "site long, path long, votes double, held double")
+    counted = cut_lineage(counted.groupBy("site", "path").agg(F.sum("votes").alias("votes"), F.sum("held").alias("held")))
+    best = counted.groupBy("site").agg(F.max_by("path", F.struct(F.round("votes", 6), "path")).alias("best"), F.sum("held").alias("all_held"))
+    wins = (F.col("path") == F.col("best")) | (F.col("held") >= SOLID_SHARE * F.col("all_held"))
+    winners = cut_lineage(counted.join(best, "site").where(wins).groupBy(F.col("site").alias("_site")).agg(F.collect_list("path").alias("_paths")))
     if winners.count() <= MAX_BROADCAST_HOSTS:
         winners = F.broadcast(winners)
 
     @F.pandas_udf("string")
     def main_text(html_pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([extract(page, int(path) if path else None) for page, path in zip(html_pages, paths)], dtype=object)
+        return pd.Series([extract(page, None if found is None else set(found)) for page, found in zip(html_pages, paths)], dtype=object)
 
     names = [c for c in pages.columns if c != "text"]
     joined = pages.select(*names, site.alias("_key")).join(winners, F.col("_key") == F.col("_site"), "left")
-    return joined.select(*names, main_text("html", F.col("_path").cast("string")).alias("text"))
+    return joined.select(*names, main_text("html", "_paths").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
