@@ -49,3 +49,11 @@ def test_nested_and_split_articles_stay_whole(spark):
     df = spark.createDataFrame([(f"http://{k}.example/{i}", v) for k, v in pages.items() for i in range(3)], "url string, html string")
     for r in extract_pages(df).collect():
         assert " ".join(r.text.replace("Lead " * 39 + "Lead", "Lead").split("\n")) == f"Head Lead {long.strip()}", r.url
+
+
+def test_furniture_words_on_wrappers_of_the_article():
+    story = "Some long text of this story. " * 9
+    page = "<body><div class='{0}'><div class='{1}'><h1>Head</h1><p>{2}</p></div><div class=sidebar><p>Side text.</p></div></div><div class=comments><p>{3}</p></div></body>"
+    for names in (("content has-sidebar", "entry"), ("site", "elementor-widget"), ("no-sidebar", "widget"), ("page", "entry")):
+        assert extract(page.format(*names, story, "I do not agree."), None) == f"Head\n{story.strip()}", names
+    assert extract(page.format("has-sidebar", "entry", "Short text.", "I do not agree. " * 3), None) == "Head\nShort text."

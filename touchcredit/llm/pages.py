@@ -38,12 +38,16 @@ _RAW = frozenset("script style textarea title noscript iframe noframes xmp".spli
 _CONTAINERS = frozenset("article body div main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote caption center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li nav ol p pre summary table tbody tfoot th thead tr ul".split())
-#: Elements and words in class, id or role that mark page furniture.
+#: Elements and words in class, id or role that mark page furniture. The words do not count on
+#: an element with most of the page's text, such as a wrapper of class "content has-sidebar".
 _FURNITURE_TAGS = frozenset("aside button datalist dialog footer form head header menu nav object select svg template".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus footer
     header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related reply replies
     respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+_COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Share of a page's text outside links above which an element is no furniture. Comments can outweigh a short article.
+MOST, MOST_COMMENTS = 0.5, 0.9
 #: An element of the left kind ends when one of the right kind begins inside it.
 _CLOSED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _SCOPES = frozenset("article body div main section table td ul ol dl".split())
@@ -54,31 +58,67 @@ class _Element:
     tag: str
     parent: _Element | None
     path: int  # hash of the tags and names of the containers down to this one
-    furniture: bool
+    furniture: bool  # by its tag or one around it
     link: bool
+    named: _Element | None = field(default=None, repr=False)  # the nearest element, from this one up, that a word marks as furniture
+    most: float = MOST
     container: _Element | None = field(default=None, repr=False)
     titled: bool = False  # directly holds a main headline
 
 
 def _open(tag: str, rest: str, parent: _Element | None) -> _Element:
     names = _NAME.findall(" ".join(map("".join, _CLASS.findall(rest))).lower()) if "=" in rest else []
-    furniture = tag in _FURNITURE_TAGS or (tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names))
+    furniture = tag in _FURNITURE_TAGS
     if parent is None:
         element = _Element(tag, None, 0, furniture, tag == "a")
     else:
-        element = _Element(tag, parent, 0, furniture or parent.furniture, tag == "a" or parent.link, parent.container)
+        element = _Element(tag, parent, 0, furniture or parent.furniture, tag == "a" or parent.link, parent.named, container=parent.container)
+    if tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names):
+        element.named = element
+        element.most = MOST if _COMMENT_NAMES.isdisjoint(names) else MOST_COMMENTS
     if tag in _CONTAINERS:
         above = element.container.path if element.container else 0
         step = xxhash.xxh64_intdigest(" ".join([str(above), tag, *sorted(set(names))]).encode("utf-8", "surrogatepass"))
         element.path = step - (step >> 63 << 64)
         element.container = element
-    elif tag == "h1" and element.container and not element.furniture:
+    elif tag == "h1" and element.container and not element.furniture and element.named is element.container.named:
         element.container.titled = True
     return element
 
 
-def texts(page: str) -> Iterator[tuple[_Element, str, int]]:
+def texts(page: str) -> list[tuple[_Element, str, int]]:
     """Element, decoded text and number of the block of every piece of text outside page furniture."""
+    # Comments go first, so that the rest is weighed without them.
+    return _without_named(_without_named(list(_texts(page)), MOST_COMMENTS), MOST)
+
+
+def _without_named(pieces: list[tuple[_Element, str, int]], least: float) -> list[tuple[_Element, str, int]]:
+    """``pieces`` outside elements that a word marks as furniture, of those that need a share of ``least`` or more to stay."""
+    total, held = 0, {}
+    named: list[_Element] = []  # outer ones first
+    for element, text, _ in pieces:
+        n = 0 if element.link else len(text.strip())
+        total += n
+        new, up = [], element.named
+        while up and id(up) not in held:
+            held[id(up)] = 0
+            new.append(up)
+            up = up.parent.named
+        named += reversed(new)
+        if element.named:
+            held[id(element.named)] += n
+    for e in reversed(named):
+        if e.parent.named:
+            held[id(e.parent.named)] += held[id(e)]
+    out: set[int] = set()
+    for e in named:
+        if id(e.parent.named) in out or (e.most >= least and held[id(e)] <= e.most * total):
+            out.add(id(e))
+    return [piece for piece in pieces if id(piece[0].named) not in out]
+
+
+def _texts(page: str) -> Iterator[tuple[_Element, str, int]]:
+    """The same with what only words mark as furniture."""
     root = here = _open("html", "", None)
     at, block = 0, 0
     while True:
@@ -144,7 +184,7 @@ def _containers(pieces: list[tuple[_Element, str, int]]) -> dict[int, _Element]:
 
 def votes(page: str | None) -> dict[int, tuple[float, float]]:
     """Share of a page's score, and of its text outside links, that each generalised path gets."""
-    pieces = list(texts(page or ""))
+    pieces = texts(page or "")
     scores, found = container_scores(pieces), _containers(pieces)
     held: dict[int, int] = defaultdict(int)
     for element, text, _ in pieces:
@@ -169,7 +209,7 @@ def _whole(container: _Element) -> _Element:
 
 def extract(page: str | None, paths: Collection[int] | None) -> str:
     """Blocks of text inside the containers on ``paths``, one a line; without such, inside the page's best container."""
-    pieces = list(texts(page or ""))
+    pieces = texts(page or "")
     found = _containers(pieces)
     winning = [c for c in found.values() if c.path in (paths or ())]
     if not winning and (scores := container_scores(pieces)):
