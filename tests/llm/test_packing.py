@@ -1,12 +1,13 @@
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from touchcredit.llm.packing import fill, pack_documents
+from touchcredit.llm.packing import document_packing, fill, pack_documents
 
 
 def test_fill_is_as_close_as_any_subset():
@@ -44,3 +45,18 @@ def test_round_trip(spark):
     total = sum(p.length for p in pieces)
     assert len(sequences) <= total // 2048 + 6
     assert pack_documents(df.limit(0)).count() == 0
+
+
+def test_places_and_checksums_of_a_table(spark, tmp_path):
+    """The job's rows over a table: each piece's checksum is that of the tokenizer's ids."""
+    rng = random.Random(3)
+    texts = ["", None, "word " * 5000, *("".join(rng.choices("abcdefghijklmnop éß.,1-'", k=rng.randrange(3000))) for _ in range(40))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = document_packing(spark, str(tmp_path)).collect()
+    assert set(rows[0].asDict()) == {"doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"}
+    for r in rows:
+        ids = np.array(tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [1], "<u4")
+        assert r.doc_tokens == len(ids)
+        assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())

@@ -56,29 +56,47 @@ def fill(room: int, counts: dict[int, int]) -> dict[int, int]:
     return dict(used)
 
 
+def _token_bytes(token: str) -> bytes:
+    """The bytes that a vocabulary entry stands for, with the encoder's mark for the end of a word.
+
+    Entries spell each byte as one character: printable Latin-1 ones as themselves, all others counted on from U+0100.
+    """
+    ends = token.endswith("</w>") and token != "</w>"
+    return bytes(map(_BYTES.__getitem__, token.removesuffix("</w>") if ends else token)) + b"\x01" * ends
+
+
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers, by a lower-casing tokenizer that never joins words across white space.
 
     Most words of a corpus come again, so their ids are remembered. New words are encoded
-    many at a time, with a mark between them.
+    many at a time, with a mark between them. Words of lower-case letters alone need no
+    normalising or splitting; the same merges are applied to them by a leaner encoder, for
+    which the mark also stands for the end of a word.
     """
 
     _MARK = "\x01"
+    _LONG_WORD = 200  # letters from which the leaner encoder would slow down
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._plain = Tokenizer.from_file(path)  # for words that need no normalising or splitting
-        self._plain.normalizer = normalizers.Sequence([])
-        self._plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        pieces = {_token_bytes(token): i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+        self._letters = tiktoken.Encoding("letters", pat_str=f"[^{self._MARK}]*{self._MARK}", mergeable_ranks=pieces, special_tokens={})
+        self._ends_word = np.zeros(max(pieces.values()) + 1, bool)
+        self._ends_word[[i for piece, i in pieces.items() if piece.endswith(self._MARK.encode()) and len(piece) > 1]] = True
         (self._mark_id,) = self._ids(self._MARK)
         self._known: dict[str, bytes] = {}
         self._stops = {c: np.array(self._ids(c), "<u4").tobytes() for c in ".,"}
 
-    def _ids(self, text: str, plain: bool = False) -> list[int]:
-        return (self._plain if plain else self._tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -86,10 +104,18 @@ class Encoder:
             text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
         return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
-    def _learn(self, words: list[str], plain: bool) -> None:
+    def _learn_letters(self, words: list[str]) -> None:
+        if words:
+            ids = self._letters.encode_to_numpy(self._MARK.join([*words, ""]), disallowed_special=()).astype("<u4", copy=False)
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist(), strict=True):
+                self._known[word] = data[start:end]
+                start = end
+
+    def _learn(self, words: list[str]) -> None:
         for at in range(0, len(words), 5_000):
             part = words[at:at + 5_000]
-            ids = np.array(self._ids(f" {self._MARK} ".join([*part, ""]), plain), "<u4")
+            ids = np.array(self._ids(f" {self._MARK} ".join([*part, ""])), "<u4")
             ends = np.flatnonzero(ids == self._mark_id).tolist()
             data, start = ids.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
@@ -106,9 +132,9 @@ class Encoder:
         new = new.difference(stopped).union({w[:-1] for w in stopped}.difference(known))
         marked = {w for w in new if self._MARK in w}
         known.update((w, np.array(self._ids(w), "<u4").tobytes()) for w in marked)
-        plain = {w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)}
-        self._learn(list(plain), True)
-        self._learn(list(new - marked - plain), False)
+        letters = {w for w in new if w.isalpha() and len(w) < self._LONG_WORD and w == w.lower() and unicodedata.is_normalized("NFC", w)}
+        self._learn_letters(list(letters))
+        self._learn(list(new - marked - letters))
         known.update((w, known[w[:-1]] + self._stops[w[-1]]) for w in stopped)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
