@@ -36,4 +36,4 @@ def test_export_scan_is_pruned(spark):
 def test_session_windows_are_partitioned_by_user(spark):
     plan = _plan(q.user_sessions(spark, sf_dir("sf0.001")))
     windows = [line for line in plan.splitlines() if " Window [" in line]
-    assert windows and all("_ukey" in w.split("],", 1)[1] for w in windows)
+    assert windows and all("_user" in w.split("],", 1)[1] for w in windows)

@@ -62,6 +62,17 @@ def weight_from_units(units: Column) -> Column:
     return (units.cast(T.DecimalType(19, 0)) * F.lit(Decimal(1).scaleb(-18))).cast(T.DecimalType(19, 18))
 
 
+def decimal_from_units(units: Column, places: int) -> Column:
+    """A whole number of 10^-places as a decimal with that many places, exactly.
+
+    Multiplying would cost digits beyond 38, so the point is set into the digits.
+    """
+    digits = F.abs(units).cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(places + 1)), F.lit("0"))
+    text = F.concat(F.when(units < 0, "-").otherwise(""), F.substring(digits, F.lit(1), F.length(digits) - places), F.lit("."), F.right(digits, F.lit(places)))
+    return text.cast(T.DecimalType(38, places))
+
+
 def position_weight_units(touch_order: Column, total_touches: Column) -> Column:
     """U-shaped weight in 1e-18 units: 1 alone, 0.5 each of two, else 0.4 / 0.2/(n-2) / 0.4."""
     n = total_touches

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 from touchcredit.functions.channels import canonical_text
 from touchcredit.functions.dates import week_start
-from touchcredit.functions.numbers import linear_weight_units, position_weight_units, weight_from_units
 from touchcredit.operators import roi
 from touchcredit.schemas import CANONICAL_EVENT_TYPES, CONVERSION_TYPES, MODELS, UTM
 
@@ -96,33 +95,23 @@ def top_conversion_paths(lists: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def assisted_conversions(lists: DataFrame) -> DataFrame:
+def assisted_conversions(marks: DataFrame) -> DataFrame:
     """Per channel: conversions it opened, closed, and assisted from before the last touch.
 
-    From each conversion's touch list: the first and last entries, and the distinct
-    channels among the others, so each conversion emits a handful of rows.
+    A channel assists every conversion whose last touch comes after the channel's first
+    session, so each user's first session of a channel meets the conversions, not every session.
     """
-    def chan(t):
-        return F.struct(t["utm_source"].alias("utm_source"), t["utm_medium"].alias("utm_medium"),
-                        t["utm_campaign"].alias("utm_campaign"))
-
-    n = F.size("_touches")
-    first = chan(F.element_at("_touches", 1))
-    last = chan(F.element_at("_touches", -1))
-    assists = F.array_distinct(F.transform(F.slice("_touches", 1, n - 1), chan))
-    roles = F.array_union(
-        F.array(F.struct(first.alias("c"), F.lit("first").alias("role")),
-                F.struct(last.alias("c"), F.lit("last").alias("role"))),
-        F.transform(assists, lambda c: F.struct(c.alias("c"), F.lit("assist").alias("role"))),
-    )
-    rows = lists.select(F.explode(roles).alias("_r")).select("_r.c.*", "_r.role")
-    out = rows.groupBy(*UTM).agg(
-        F.count(F.when(F.col("role") == "first", 1)).alias("first_touch"),
-        F.count(F.when(F.col("role") == "last", 1)).alias("last_touch"),
-        F.count(F.when(F.col("role") == "assist", 1)).alias("assists"),
-    )
-    return out.withColumn("assist_ratio", F.when(F.col("last_touch") > 0,
-                                                 F.col("assists").cast("double") / F.col("last_touch")))
+    converted = marks.filter("converts")
+    ends = [converted.select(F.col(touch).alias("channel"), F.lit(touch).alias("role"), F.lit(1).cast("bigint").alias("n"))
+            for touch in ("first_touch", "last_touch")]
+    began = marks.filter("is_session_start").groupBy("user_id", "channel").agg(F.min("session_num").alias("_began"))
+    lengths = converted.groupBy("user_id", "sessions_by_ts").agg(F.count(F.lit(1)).alias("n"))
+    assists = began.join(lengths, "user_id").filter(F.col("_began") < F.col("sessions_by_ts")).select("channel", F.lit("assists").alias("role"), "n")
+    roles = ends[0].unionByName(ends[1]).unionByName(assists)
+    out = roles.groupBy("channel").agg(*(F.coalesce(F.sum(F.when(F.col("role") == r, F.col("n"))), F.lit(0)).alias(r)
+                                         for r in ("first_touch", "last_touch", "assists")))
+    return out.select("channel.*", "first_touch", "last_touch", "assists",
+                      F.when(F.col("last_touch") > 0, F.col("assists").cast("double") / F.col("last_touch")).alias("assist_ratio"))
 
 
 def lower_median(values: DataFrame, keys: list[str], value: str, accuracy: int = 10_000) -> DataFrame:
@@ -217,30 +206,22 @@ def model_credit_reconciliation(view: DataFrame) -> DataFrame:
     )
 
 
-def model_comparison(view: DataFrame) -> DataFrame:
-    """Credited conversions and revenue per campaign, one column pair per model."""
-    aggs = []
-    for m in MODELS:
-        is_m = F.col("model") == m
-        aggs.append(F.coalesce(F.sum(F.when(is_m, F.col("credit_conversions"))), F.lit(0))
-                    .cast(schemas.SUM_CONVERSIONS).alias(f"{m}_conversions"))
-        aggs.append(F.coalesce(F.sum(F.when(is_m, F.col("credit_revenue"))), F.lit(0))
-                    .cast(schemas.SUM_REVENUE).alias(f"{m}_revenue"))
-    return view.filter(F.col("model").isin(*MODELS)).groupBy("utm_campaign").agg(*aggs)
+def model_comparison(daily: DataFrame) -> DataFrame:
+    """Credited conversions and revenue per campaign, one column pair per model, from daily credit by model."""
+    sums = {"conversions": schemas.SUM_CONVERSIONS, "revenue": schemas.SUM_REVENUE}
+    return daily.groupBy("utm_campaign").agg(*(
+        F.coalesce(F.sum(F.when(F.col("model") == m, F.col(c))), F.lit(0)).cast(t).alias(f"{m}_{c}") for m in MODELS for c, t in sums.items()))
 
 
-def linear_vs_position(touches: DataFrame) -> DataFrame:
-    """Per campaign: credited conversions under linear and position-based weights, and the gap.
-
-    Both weights come from the same touch row, so one aggregation compares the models.
-    """
-    position = weight_from_units(position_weight_units(F.col("touch_order"), F.col("total_touches")))
-    linear = weight_from_units(linear_weight_units(F.col("total_touches")))
-    # Differences are summed per touch: subtracting two decimal(38,18) sums would cost a digit.
-    return touches.groupBy("utm_campaign").agg(
-        F.sum(linear).cast(schemas.SUM_CONVERSIONS).alias("linear_conversions"),
-        F.sum(position).cast(schemas.SUM_CONVERSIONS).alias("position_conversions"),
-        F.sum(position - linear).cast(schemas.SUM_CONVERSIONS).alias("delta"))
+def linear_vs_position(daily: DataFrame) -> DataFrame:
+    """Per campaign: credited conversions under linear and position-based weights, and the gap."""
+    linear = F.col("model") == "linear"
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(schemas.SUM_CONVERSIONS)
+    # Signed values are summed: subtracting two decimal(38,18) sums would cost a digit.
+    return daily.groupBy("utm_campaign").agg(
+        total(F.when(linear, F.col("conversions"))).alias("linear_conversions"),
+        total(F.when(~linear, F.col("conversions"))).alias("position_conversions"),
+        total(F.when(linear, -F.col("conversions")).otherwise(F.col("conversions"))).alias("delta"))
 
 
 def weekly_channel_roi(roi_rows: DataFrame) -> DataFrame:

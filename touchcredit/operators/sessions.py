@@ -6,10 +6,11 @@ time, when it comes more than ``timeout_minutes`` after the previous event, or w
 its campaign differs from the previous event's (NULL equal to NULL).
 
 A bot or shared id can hold a large share of all rows, and a window over a whole user
-is a single task. So every user's events are cut into short time buckets that are
-worked on in parallel. A small summary of each bucket carries the last event and the
-number of session starts across the borders, and one join applies the carried offsets.
-The plan is the same for every user and every size of the log.
+is a single task. So every user's events are cut into hours that are worked on in
+parallel. One small record per hour carries across the borders what the next hour must
+know: the last event, the number of sessions so far, and the events that opened the
+user's first and current session. One join hands the records on. The plan is the same for
+every user and every size of the log, and both of its branches read one shuffle of events.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from touchcredit.functions.dates import minutes_since_epoch
 from touchcredit.schemas import CONVERSION_TYPES
 
 # Width of a time bucket: visits mostly fall into one, and a dense user still spreads over many.
-BUCKET_MINUTES = 10
+BUCKET_MINUTES = 60
 
 SESSION_COLUMNS = ("session_id", "user_id", "session_num", "session_start", "session_end",
                    "entry_source", "entry_medium", "entry_campaign")
 
-_NULL_TS_BUCKET = 2**62  # sorts after every real minute bucket
+_NULL_TS_BUCKET = 2**62  # sorts after every real time bucket
 
 
 def _timeout(minutes: int) -> Column:
@@ -40,15 +41,77 @@ def _opens_session(ts: Column, camp: Column, prev_ts: Column, prev_camp: Column,
 
 
 def assign_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
-    """Events with ``is_session_start``, ``session_num``, ``session_id`` and ``sessions_by_ts``.
+    """Events with ``is_session_start``, ``session_num``, ``session_id`` and what a conversion needs.
 
-    ``sessions_by_ts`` is the number of the user's sessions that started at or before
-    the event's time (ties on time included); it is the touch count of a conversion.
+    ``sessions_by_ts`` is the number of the user's sessions that started at or before the
+    event's time (ties on time included); it is the touch count of a conversion and NULL for
+    untimed events. ``first_touch`` and ``last_touch`` are the events that opened the first
+    and the last of these sessions.
     """
-    tagged = _tag(events, timeout_minutes)
-    # Untimed events have no touch count (their conversions get no touches).
-    tagged = tagged.withColumn("sessions_by_ts", F.when(F.col("event_ts").isNotNull(), F.col("sessions_by_ts")))
-    return tagged.withColumn("session_id", _session_id())
+    ts, event = F.col("event_ts"), F.struct(*events.columns)
+    keys = ["_user", "_bucket", "_spread"]
+    cut = events.select(
+        F.coalesce(F.concat(F.lit("u"), "user_id"), F.lit("")).alias("_user"),
+        # Never NULL, or the planner would filter one branch for the join and no longer share the shuffle.
+        F.coalesce(F.floor(minutes_since_epoch(ts) / BUCKET_MINUTES).cast("bigint"), F.lit(_NULL_TS_BUCKET)).alias("_bucket"),
+        # Untimed events are spread by the start of their id, which keeps id order.
+        F.when(ts.isNull(), F.coalesce(F.substring("event_id", 1, 2), F.lit(""))).otherwise(F.lit("")).alias("_spread"),
+        ts.alias("_ts"), F.col("event_id").alias("_id"), event.alias("_e"))
+
+    in_bucket = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_ts"), "_id")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_ties = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_before")
+    opens = before.isNotNull() & _follows(F.col("_e"), before, timeout_minutes)
+    local = (
+        cut.select("*", F.lag("_e").over(in_bucket).alias("_before"))
+        .select("*", opens.alias("_opens"))
+        .select("*", F.sum(F.col("_opens").cast("bigint")).over(so_far).alias("_n"),
+                F.last(F.when(F.col("_opens") | before.isNull(), F.col("_e")), True).over(so_far).alias("_opener"))
+        .select("*", F.max(F.struct("_n", "_opener")).over(with_ties).alias("_by_ts"))
+    )
+    carried = _carry(local, keys, timeout_minutes)
+    num = lambda n: F.col("_base") + n
+    # The sessions of a bucket count from the one that is open at its start.
+    opener = F.when((F.col("_by_ts._n") == 0) & ~F.col("_first_opens"), F.col("_open")).otherwise(F.col("_by_ts._opener"))
+    timed = F.col("_ts").isNotNull()
+    return (
+        local.join(carried, keys)
+        .select("_e.*", F.when(before.isNull(), F.col("_first_opens")).otherwise(F.col("_opens")).alias("is_session_start"),
+                num(F.col("_n")).alias("session_num"),
+                F.when(timed, num(F.col("_by_ts._n"))).alias("sessions_by_ts"),
+                F.when(timed, F.col("_origin")).alias("first_touch"), F.when(timed, opener).alias("last_touch"))
+        .withColumn("session_id", _session_id())
+    )
+
+
+def _follows(event: Column, before: Column, timeout_minutes: int) -> Column:
+    """Whether ``event`` opens a session when ``before`` is the event before it."""
+    return _opens_session(event["event_ts"], event["utm_campaign"], before["event_ts"], before["utm_campaign"], timeout_minutes)
+
+
+def _carry(local: DataFrame, keys: list[str], timeout_minutes: int) -> DataFrame:
+    """What each bucket must know of its user's earlier ones.
+
+    ``_first_opens``: whether its first event opens a session; ``_base``: the number of the
+    session that this event is in; ``_open``: the event that opened the session going on at
+    the bucket's start; ``_origin``: the user's first event.
+    """
+    order = F.struct(F.col("_ts").isNull(), "_ts", "_id")
+    buckets = local.groupBy(*keys).agg(
+        F.min_by("_e", order).alias("_first"), F.max_by("_e", order).alias("_last"),
+        F.max_by("_opener", order).alias("_opener"), F.max("_n").alias("_starts"))
+    in_user = Window.partitionBy("_user").orderBy("_bucket", "_spread")
+    earlier = in_user.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.lag("_last").over(in_user)
+    opened = F.col("_first_opens").cast("bigint")
+    return (
+        buckets.select("*", (before.isNull() | _follows(F.col("_first"), before, timeout_minutes)).alias("_first_opens"))
+        .select(*keys, "_first_opens",
+                (F.coalesce(F.sum(opened + F.col("_starts")).over(earlier), F.lit(0)) + opened).alias("_base"),
+                F.last(F.when(F.col("_first_opens") | (F.col("_starts") > 0), F.col("_opener")), True).over(earlier).alias("_open"),
+                F.first("_first").over(in_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_origin"))
+    )
 
 
 def _session_id() -> Column:
@@ -80,65 +143,9 @@ def continue_sessions(tagged: DataFrame, past: DataFrame, timeout_minutes: int =
     )
 
 
-def _tag(events: DataFrame, timeout_minutes: int) -> DataFrame:
-    ts, camp = F.col("event_ts"), F.col("utm_campaign")
-    keys = ["_ukey", "_unull", "_bts", "_bid"]
-    e = (
-        events.withColumn("_unull", F.col("user_id").isNull())
-        .withColumn("_ukey", F.coalesce(F.col("user_id"), F.lit("")))
-        .withColumn("_bts", F.when(ts.isNull(), F.lit(_NULL_TS_BUCKET).cast("bigint"))
-                    .otherwise(F.floor(minutes_since_epoch(ts) / BUCKET_MINUTES).cast("bigint")))
-        # Untimed events are spread by id prefix, which keeps id order.
-        .withColumn("_bid", F.when(ts.isNull(), F.coalesce(F.substring("event_id", 1, 2), F.lit("")))
-                    .otherwise(F.lit("")))
-    )
-    wl = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"), F.asc("event_id"))
-    wl_ts = (Window.partitionBy(*keys).orderBy(F.asc_nulls_last("event_ts"))
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rn = F.row_number().over(wl)
-    local_start = (rn > 1) & _opens_session(ts, camp, F.lag(ts).over(wl), F.lag(camp).over(wl), timeout_minutes)
-    e = (
-        e.withColumn("_first_in_bucket", rn == 1)
-        .withColumn("_local_start", local_start)
-        .withColumn("_local_cum", F.sum(F.col("_local_start").cast("bigint"))
-                    .over(wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_peer_cum", F.max("_local_cum").over(wl_ts))
-    )
-    order = F.struct(ts.isNull(), ts, F.col("event_id"))
-    point = F.struct(ts.alias("ts"), camp.alias("camp"))
-    summary = e.groupBy(*keys).agg(
-        F.min_by(point, order).alias("_first"),
-        F.max_by(point, order).alias("_last"),
-        F.sum(F.col("_local_start").cast("bigint")).alias("_local_starts"),
-    )
-    sw = Window.partitionBy("_ukey", "_unull").orderBy("_bts", "_bid")
-    prev_last = F.lag("_last").over(sw)
-    first_start = _opens_session(F.col("_first.ts"), F.col("_first.camp"),
-                                 F.when(prev_last.isNotNull(), prev_last["ts"]),
-                                 prev_last["camp"], timeout_minutes)
-    # A missing previous bucket means the bucket holds the user's first event.
-    first_start = prev_last.isNull() | first_start
-    summary = (
-        summary.withColumn("_first_start", first_start)
-        .withColumn("_bucket_starts", F.col("_first_start").cast("bigint") + F.col("_local_starts"))
-        .withColumn("_offset", F.coalesce(F.sum("_bucket_starts").over(sw.rowsBetween(Window.unboundedPreceding, -1)),
-                                          F.lit(0).cast("bigint")))
-        .select(*keys, "_first_start", "_offset")
-    )
-    base = F.col("_offset") + F.col("_first_start").cast("bigint")
-    return (
-        e.join(summary, keys, "inner")
-        .withColumn("is_session_start", F.when(F.col("_first_in_bucket"), F.col("_first_start"))
-                    .otherwise(F.col("_local_start")))
-        .withColumn("session_num", base + F.col("_local_cum"))
-        .withColumn("sessions_by_ts", base + F.col("_peer_cum"))
-        .drop(*keys, "_first_in_bucket", "_local_start", "_local_cum", "_peer_cum", "_first_start", "_offset")
-    )
-
-
 def flag_session_starts(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     """Events with ``is_session_start``."""
-    return assign_sessions(events, timeout_minutes).drop("session_num", "session_id", "sessions_by_ts")
+    return assign_sessions(events, timeout_minutes).drop("session_num", "session_id", "sessions_by_ts", "first_touch", "last_touch")
 
 
 def user_sessions(tagged: DataFrame) -> DataFrame:

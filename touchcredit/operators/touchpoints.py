@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.schemas import CONVERSION_TYPES
+from touchcredit.schemas import CONVERSION_TYPES, ENTRY, UTM
 
 CONVERSION_COLUMNS = ("conversion_id", "user_id", "session_id", "event_ts", "conversion_type", "revenue")
 TOUCHPOINT_COLUMNS = ("conversion_id", "user_id", "session_id", "conversion_ts", "utm_source",
@@ -33,8 +33,9 @@ def lists_from_touches(touches: DataFrame) -> DataFrame:
 def conversion_events(tagged: DataFrame) -> DataFrame:
     """Signup and purchase events (exact, case-sensitive match) with their own session.
 
-    Besides the mart columns it keeps ``total_touches`` (NULL when the conversion
-    has no user or time and so no touches), which the attribution models use.
+    Besides the mart columns it keeps what the attribution models use: ``total_touches``
+    (NULL when the conversion has no user or time and so no touches) and the events that
+    opened its first and last touch.
     """
     timed = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
     return (
@@ -47,6 +48,7 @@ def conversion_events(tagged: DataFrame) -> DataFrame:
             F.col("event_type").alias("conversion_type"),
             "revenue",
             F.when(timed, F.col("sessions_by_ts")).alias("total_touches"),
+            "first_touch", "last_touch",
         )
     )
 
@@ -83,16 +85,21 @@ def conversion_touchpoints(conversions: DataFrame, sessions: DataFrame) -> DataF
     )
 
 
-def touch_at(conversions: DataFrame, sessions: DataFrame, which: str) -> DataFrame:
-    """The single first (``which='first'``) or last touch of each conversion, by direct lookup."""
-    ctx = _context(conversions)
-    if which == "first":
-        ctx = ctx.withColumn("touch_order", F.lit(1).cast("bigint"))
-    elif which == "last":
-        ctx = ctx.withColumn("touch_order", F.col("total_touches"))
-    else:
-        raise ValueError("which must be 'first' or 'last'")
-    return (
-        ctx.join(_session_lookup(sessions, "touch_order"), ["user_id", "touch_order"], "inner")
-        .withColumnRenamed("touch_session_id", "session_id")
-    )
+def touches_of_marks(marks: DataFrame) -> DataFrame:
+    """``conversion_touchpoints`` from the marks of ``running_credit.journey_marks``."""
+    starts = marks.filter("is_session_start").select(
+        "user_id", "session_num", "session_id", F.col("event_ts").alias("session_start"),
+        *(F.col("channel")[c].alias(e) for c, e in zip(UTM, ENTRY)))
+    conversions = marks.filter("converts").select(
+        F.col("event_id").alias("conversion_id"), "user_id", "event_ts", F.col("event_type").alias("conversion_type"), "revenue",
+        F.col("sessions_by_ts").alias("total_touches"))
+    return conversion_touchpoints(conversions, starts)
+
+
+def touch_at(conversions: DataFrame, which: str) -> DataFrame:
+    """The single first (``which='first'``) or last touch of each conversion, as the session pass carried it along."""
+    order = {"first": F.lit(1).cast("bigint"), "last": F.col("total_touches")}[which]
+    opener = F.col(f"{which}_touch")
+    return conversions.filter(F.col("total_touches").isNotNull()).select(
+        "conversion_id", "user_id", F.col("event_ts").alias("conversion_ts"), "conversion_type", "revenue", "total_touches",
+        order.alias("touch_order"), opener["event_ts"].alias("session_start"), *(opener[c].alias(c) for c in UTM))

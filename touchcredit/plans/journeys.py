@@ -1,9 +1,11 @@
 """Lazy wiring of the attribution chain from the canonical tables.
 
 ``Journeys`` holds the DataFrames of one build: keyed events, session-tagged
-events, sessions, conversions, touchpoints and the model credits. Nothing runs
-until an action; shared intermediates appear once in each plan and Spark reuses
-their exchanges.
+events, sessions, conversions, touchpoints and the model credits. Sessions,
+conversions and their first and last touches come straight from the session pass and
+stay lazy. Whatever needs sessions and conversions together reads ``marks``: the narrow
+rows that credit depends on, written once when they are first asked for, so that the
+session pass never runs twice.
 """
 
 from __future__ import annotations
@@ -13,13 +15,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchcredit.operators import attribution, roi
+from touchcredit.operators import attribution
 from touchcredit.operators.keys import keyed_events
+from touchcredit.operators.running_credit import daily_credit, journey_marks
 from touchcredit.operators.sessions import assign_sessions, user_sessions
-from touchcredit.operators.touchpoints import (
-    conversion_events, conversion_touchpoints, lists_from_touches, touch_at,
-)
+from touchcredit.operators.touchpoints import conversion_events, lists_from_touches, touch_at, touches_of_marks
 from touchcredit.schemas import UTM
+from touchcredit.sources.sinks import write_scratch
 from touchcredit.sources.tables import ad_spend, web_events
 
 #: What journeys need of an event; the long URLs stay behind.
@@ -49,19 +51,21 @@ class Journeys:
         return conversion_events(self.tagged)
 
     @cached_property
-    def touches(self) -> DataFrame:
-        return conversion_touchpoints(self.conversions, self.sessions)
+    def marks(self) -> DataFrame:
+        """Session starts and conversions, written to the scratch folder."""
+        return write_scratch(journey_marks(self.tagged), "journey_marks")
 
-    def _touch(self, which: str) -> DataFrame:
-        return touch_at(self.conversions, self.sessions, which)
+    @cached_property
+    def touches(self) -> DataFrame:
+        return touches_of_marks(self.marks)
 
     @cached_property
     def first_touch(self) -> DataFrame:
-        return attribution.single_touch(self._touch("first"), "first_touch")
+        return attribution.single_touch(touch_at(self.conversions, "first"), "first_touch")
 
     @cached_property
     def last_touch(self) -> DataFrame:
-        return attribution.single_touch(self._touch("last"), "last_touch")
+        return attribution.single_touch(touch_at(self.conversions, "last"), "last_touch")
 
     @cached_property
     def position_based(self) -> DataFrame:
@@ -78,7 +82,8 @@ class Journeys:
 
     @cached_property
     def daily_credit(self) -> DataFrame:
-        return roi.daily_channel_credit(self.position_based)
+        """Position-based credit per day and channel, from running session counts."""
+        return daily_credit(self.marks)
 
 
 def spend_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from touchcredit.functions.dates import week_start
 from touchcredit.operators import approx, attribution, datadriven, normalize, planning, propensity, reports, roi
 from touchcredit.operators.keys import event_key_violations as _key_violations
 from touchcredit.operators.keys import keyed_events
+from touchcredit.operators.running_credit import daily_credit_by_model as _by_model
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
 from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
@@ -120,7 +121,7 @@ def daily_channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_credit_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily credit per channel under each of the three models."""
-    return roi.daily_channel_credit(_j(spark, data_dir).attribution_view, by_model=True)
+    return _by_model(_j(spark, data_dir).marks)
 
 
 def attach_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assisted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: conversions closed, opened and assisted."""
-    return reports.assisted_conversions(_j(spark, data_dir).touch_lists)
+    return reports.assisted_conversions(_j(spark, data_dir).marks)
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def model_credit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign credit under each model side by side."""
-    return reports.model_comparison(_j(spark, data_dir).attribution_view)
+    return reports.model_comparison(_by_model(_j(spark, data_dir).marks))
 
 
 def new_vs_returning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,8 +493,7 @@ def streaming_channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregated-spend ROI per date and channel under each of the three attribution models."""
-    j = _j(spark, data_dir)
-    daily = roi.daily_channel_credit(j.attribution_view, by_model=True)
+    daily = _by_model(_j(spark, data_dir).marks)
     spend = roi.sum_spend(ad_spend(spark, data_dir))
     joined = daily.join(spend, list(roi.KEYS), "left").withColumn(
         "cost", F.coalesce(F.col("cost"), F.lit(0).cast(schemas.SUM_COST)).cast(schemas.SUM_COST))
@@ -508,7 +508,7 @@ def weekly_roi_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_vs_position_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, linear versus position-based credited conversions and their difference."""
-    return reports.linear_vs_position(_j(spark, data_dir).touches)
+    return reports.linear_vs_position(_by_model(_j(spark, data_dir).marks, ("linear", "position_based")))
 
 
 # --- budget planning -----------------------------------------------------------------------
@@ -545,7 +545,8 @@ def channel_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_roas_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on ad spend per channel with the range that chance allows."""
-    return planning.roas_uncertainty(_j(spark, data_dir).position_based, _roi_agg(spark, data_dir))
+    j = _j(spark, data_dir)
+    return planning.roas_uncertainty(j.position_based, roi.channel_roi(j.daily_credit, ad_spend(spark, data_dir), aggregate_spend=True))
 
 
 def paid_media_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

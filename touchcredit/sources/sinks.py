@@ -126,6 +126,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "touchcredit-" + new_version_id(), name)
 
 
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder and read from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def target_path(spark: SparkSession, name: str, data_dir: str) -> str:
     """The lasting folder of a published result, the same in every session.
 
