@@ -19,52 +19,66 @@ sums equal those over touch rows to the last digit.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.functions.numbers import decimal_from_units, linear_weight_units, position_weight_units
+from touchcredit.functions.numbers import decimal_from_units
 from touchcredit.schemas import CONVERSION_TYPES, UTM
 
-_UNITS = "decimal(38,0)"
-_SUMS = ("conversions", "customers", "revenue")
-
 
 class Weights(NamedTuple):
-    """Weights of a model in 1e-18 units, each from the number of touches: every touch, and what the first and last get beside."""
-
-    each: Callable[[Column], Column]
-    first: Callable[[Column], Column]
-    last: Callable[[Column], Column]
-
-
-def _nothing(n: Column) -> Column:
-    return F.lit(0)
-
+    """A model's weights in 1e-18 units, from the number of touches n: of every touch, and what the first and the last get beside."""
 
-def _whole(n: Column) -> Column:
-    return F.lit(10**18)
+    each: str
+    first: str
+    last: str
 
 
-def _middle(n: Column) -> Column:
-    return position_weight_units(F.lit(2), n)
-
-
-def _end(n: Column) -> Column:
-    """Nothing for one or two touches, which _middle has given everything."""
-    return position_weight_units(F.lit(1), n) - _middle(n)
-
+_WHOLE = "1000000000000000000"
+# U-shaped: all or half for one or two touches, else a fifth shared by those in the middle.
+_MIDDLE = f"CASE n WHEN 1 THEN {_WHOLE} WHEN 2 THEN {_WHOLE} div 2 ELSE ({_WHOLE} * 2 div 5 + n - 2) div (2 * (n - 2)) END"
+_END = f"IF(n > 2, {_WHOLE} * 2 div 5 - {_MIDDLE}, 0)"
 
 MODELS = {
-    "first_touch": Weights(_nothing, _whole, _nothing),
-    "last_touch": Weights(_nothing, _nothing, _whole),
-    "position_based": Weights(_middle, _end, _end),
-    "linear": Weights(linear_weight_units, _nothing, _nothing),
+    "first_touch": Weights("0", _WHOLE, "0"),
+    "last_touch": Weights("0", "0", _WHOLE),
+    "position_based": Weights(_MIDDLE, _END, _END),
+    "linear": Weights(f"({_WHOLE} * 2 + n) div (2 * n)", "0", "0"),
 }
 
+_CONVERSIONS = """
+WITH conversion AS (
+  SELECT user_id, date(event_ts) AS date, n, first_touch, last_touch, event_type = 'purchase' AS bought,
+         cast(coalesce(revenue, 0) * 10000 AS decimal(18,0)) AS money, bigint({each}) AS each, bigint({first}) AS first, bigint({last}) AS last
+  FROM (SELECT *, sessions_by_ts AS n FROM {marks} WHERE converts)),
+"""
+_ENDS = """
+ends AS (
+  SELECT date, channel, cast(w AS decimal(38,0)) AS c, cast(IF(bought, w, 0) AS decimal(38,0)) AS p, cast(cast(w AS decimal(19,0)) * money AS decimal(38,0)) AS r
+  FROM (SELECT date, bought, money, inline(array(struct(first_touch AS channel, first AS w), struct(last_touch AS channel, last AS w))) FROM conversion)
+  WHERE w != 0)
+"""
+_EVERY_TOUCH = """,
+earned AS (
+  SELECT user_id, date, n, sum(cast(each AS decimal(38,0))) AS c, sum(cast(IF(bought, each, 0) AS decimal(38,0))) AS p,
+         sum(cast(cast(each AS decimal(19,0)) * money AS decimal(38,0))) AS r
+  FROM conversion GROUP BY user_id, date, n),
+start AS (SELECT user_id, date(event_ts) AS date, session_num AS n, channel FROM {marks} WHERE is_session_start),
+same_day AS (
+  SELECT date, channel, sum(c) OVER later AS c, sum(p) OVER later AS p, sum(r) OVER later AS r
+  FROM (SELECT user_id, date, n, channel, NULL AS c, NULL AS p, NULL AS r FROM start UNION ALL SELECT user_id, date, n, NULL, c, p, r FROM earned)
+  WINDOW later AS (PARTITION BY user_id, date ORDER BY n DESC RANGE UNBOUNDED PRECEDING)),
+begun AS (SELECT user_id, date, channel, count(*) AS sessions FROM start GROUP BY user_id, date, channel),
+paid AS (SELECT user_id, date, sum(c) AS c, sum(p) AS p, sum(r) AS r FROM earned GROUP BY user_id, date),
+before AS (
+  SELECT paid.date, channel, c * sessions AS c, p * sessions AS p, r * sessions AS r
+  FROM begun JOIN paid ON begun.user_id = paid.user_id AND begun.date < paid.date)
+"""
+_SUMS = "SELECT date, channel, sum(c) AS conversions, sum(p) AS customers, sum(r) AS revenue FROM ({rows}) GROUP BY date, channel"
+
 
 def journey_marks(tagged: DataFrame) -> DataFrame:
     """The events that credit depends on: those that open a session or convert, of known users and times."""
@@ -75,54 +89,23 @@ def journey_marks(tagged: DataFrame) -> DataFrame:
                     "session_num", "session_id", "sessions_by_ts", F.struct(*UTM).alias("channel"), channel("first_touch"), channel("last_touch")))
 
 
-def _shares(weight: Column) -> list[Column]:
-    """Credited conversions, purchases and revenue of a conversion under ``weight``, in units."""
-    weight = weight.cast("decimal(19,0)")
-    cents = (F.coalesce(F.col("revenue"), F.lit(0).cast(schemas.MONEY)) * 10_000).cast("decimal(18,0)")
-    return [weight.cast(_UNITS).alias("conversions"), F.when(F.col("event_type") == "purchase", weight).otherwise(0).cast(_UNITS).alias("customers"),
-            (weight * cents).cast(_UNITS).alias("revenue")]
-
-
-def _sums() -> list[Column]:
-    return [F.sum(c).alias(c) for c in _SUMS]
-
-
 def daily_credit(marks: DataFrame, model: str = "position_based") -> DataFrame:
     """Sums of one model's credit per conversion date and channel, from ``journey_marks``.
 
     ``customers`` is fractional purchase credit, not a count of people. Rows and values are
     those of summing the model's touch rows.
     """
-    weights, n = MODELS[model], F.col("sessions_by_ts")
-    marks = marks.withColumn("date", F.to_date("event_ts"))
-    converted = marks.filter("converts")
-    ends = [converted.select("date", F.col(touch).alias("channel"), *_shares(weight(n))).filter("conversions != 0")
-            for touch, weight in (("first_touch", weights.first), ("last_touch", weights.last)) if weight is not _nothing]
-    parts = ends if weights.each is _nothing else [*ends, *_every_touch(marks, weights.each)]
-    rows = functools.reduce(DataFrame.unionByName, parts)
+    weights = MODELS[model]
+    rows = "SELECT * FROM ends"
+    if weights.each != "0":
+        rows += " UNION ALL SELECT * FROM same_day WHERE channel IS NOT NULL AND c IS NOT NULL UNION ALL SELECT * FROM before"
+    query = _CONVERSIONS + _ENDS + (_EVERY_TOUCH if weights.each != "0" else "") + _SUMS.replace("{rows}", rows)
+    for name, weight in weights._asdict().items():
+        query = query.replace("{%s}" % name, weight)
     scales = {"conversions": 18, "customers": 18, "revenue": 22}
-    return (rows.groupBy("date", "channel").agg(*_sums())
-            .select("date", "channel.*", *(decimal_from_units(F.col(c), s).alias(c) for c, s in scales.items())))
+    return marks.sparkSession.sql(query, marks=marks).select("date", "channel.*", *(decimal_from_units(F.col(c), s).alias(c) for c, s in scales.items()))
 
 
 def daily_credit_by_model(marks: DataFrame, models: tuple[str, ...] = schemas.MODELS) -> DataFrame:
     """``daily_credit`` of several models, with a ``model`` column."""
     return functools.reduce(DataFrame.unionByName, (daily_credit(marks, m).select(F.lit(m).alias("model"), "*") for m in models))
-
-
-def _every_touch(marks: DataFrame, weight: Callable[[Column], Column]) -> list[DataFrame]:
-    """Credit of all touches alike: of sessions begun on the conversion's day, and before it."""
-    none = [F.lit(None).cast(_UNITS).alias(c) for c in _SUMS]
-    start = F.struct(F.col("session_num").alias("num"), F.col("channel").alias("opened"), *none)
-    conversion = F.struct(F.col("sessions_by_ts").alias("num"), F.lit(None).alias("opened"), *_shares(weight(F.col("sessions_by_ts"))))
-    steps = marks.select("user_id", "date", F.inline(F.array_compact(F.array(F.when(F.col("is_session_start"), start), F.when(F.col("converts"), conversion)))))
-    later = Window.partitionBy("user_id", "date").orderBy(F.desc("num")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = (steps.select("date", F.col("opened").alias("channel"), *(F.sum(c).over(later).alias(c) for c in _SUMS))
-                .filter(F.col("channel").isNotNull() & F.col("conversions").isNotNull()))
-
-    earned = marks.filter("converts").select("user_id", "date", *_shares(weight(F.col("sessions_by_ts")))).groupBy("user_id", "date").agg(*_sums())
-    begun = (marks.filter("is_session_start").groupBy("user_id", F.col("date").alias("begun"), "channel")
-             .agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("sessions")))
-    before = (begun.join(earned, "user_id").filter(F.col("begun") < F.col("date"))
-              .select("date", "channel", *((F.col(c) * F.col("sessions")).cast(_UNITS).alias(c) for c in _SUMS)))
-    return [same_day, before]

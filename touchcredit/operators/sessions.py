@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions.dates import minutes_since_epoch
-from touchcredit.schemas import CONVERSION_TYPES
+from touchcredit.schemas import CONVERSION_TYPES, UTM
 
 # Width of a time bucket: visits mostly fall into one, and a dense user still spreads over many.
 BUCKET_MINUTES = 60
@@ -45,8 +45,8 @@ def assign_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
 
     ``sessions_by_ts`` is the number of the user's sessions that started at or before the
     event's time (ties on time included); it is the touch count of a conversion and NULL for
-    untimed events. ``first_touch`` and ``last_touch`` are the events that opened the first
-    and the last of these sessions.
+    untimed events. ``first_touch`` and ``last_touch`` are the time and channel at which the
+    first and the last of these sessions opened.
     """
     ts, event = F.col("event_ts"), F.struct(*events.columns)
     keys = ["_user", "_bucket", "_spread"]
@@ -61,13 +61,13 @@ def assign_sessions(events: DataFrame, timeout_minutes: int = 30) -> DataFrame:
     in_bucket = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_ts"), "_id")
     so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_ties = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("_before")
+    before, entry = F.col("_before"), F.struct(*(F.col("_e")[c].alias(c) for c in ("event_ts", *UTM)))
     opens = before.isNotNull() & _follows(F.col("_e"), before, timeout_minutes)
     local = (
         cut.select("*", F.lag("_e").over(in_bucket).alias("_before"))
         .select("*", opens.alias("_opens"))
         .select("*", F.sum(F.col("_opens").cast("bigint")).over(so_far).alias("_n"),
-                F.last(F.when(F.col("_opens") | before.isNull(), F.col("_e")), True).over(so_far).alias("_opener"))
+                F.last(F.when(F.col("_opens") | before.isNull(), entry), True).over(so_far).alias("_opener"))
         .select("*", F.max(F.struct("_n", "_opener")).over(with_ties).alias("_by_ts"))
     )
     carried = _carry(local, keys, timeout_minutes)
@@ -100,7 +100,7 @@ def _carry(local: DataFrame, keys: list[str], timeout_minutes: int) -> DataFrame
     order = F.struct(F.col("_ts").isNull(), "_ts", "_id")
     buckets = local.groupBy(*keys).agg(
         F.min_by("_e", order).alias("_first"), F.max_by("_e", order).alias("_last"),
-        F.max_by("_opener", order).alias("_opener"), F.max("_n").alias("_starts"))
+        F.max_by("_opener", order).alias("_opener"), F.min_by("_opener", order).alias("_entry"), F.max("_n").alias("_starts"))
     in_user = Window.partitionBy("_user").orderBy("_bucket", "_spread")
     earlier = in_user.rowsBetween(Window.unboundedPreceding, -1)
     before = F.lag("_last").over(in_user)
@@ -110,7 +110,7 @@ def _carry(local: DataFrame, keys: list[str], timeout_minutes: int) -> DataFrame
         .select(*keys, "_first_opens",
                 (F.coalesce(F.sum(opened + F.col("_starts")).over(earlier), F.lit(0)) + opened).alias("_base"),
                 F.last(F.when(F.col("_first_opens") | (F.col("_starts") > 0), F.col("_opener")), True).over(earlier).alias("_open"),
-                F.first("_first").over(in_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_origin"))
+                F.first("_entry").over(in_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_origin"))
     )
 
 

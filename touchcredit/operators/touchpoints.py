@@ -48,7 +48,7 @@ def conversion_events(tagged: DataFrame) -> DataFrame:
             F.col("event_type").alias("conversion_type"),
             "revenue",
             F.when(timed, F.col("sessions_by_ts")).alias("total_touches"),
-            "first_touch", "last_touch",
+            *(c for c in ("first_touch", "last_touch") if c in tagged.columns),
         )
     )
 

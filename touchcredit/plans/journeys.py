@@ -20,13 +20,10 @@ from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.running_credit import daily_credit, journey_marks
 from touchcredit.operators.sessions import assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import conversion_events, lists_from_touches, touch_at, touches_of_marks
-from touchcredit.schemas import UTM
+from touchcredit.schemas import JOURNEY_COLUMNS
 from touchcredit.sources.sinks import write_scratch
 from touchcredit.sources.tables import ad_spend, web_events
 
-#: What journeys need of an event; the long URLs stay behind.
-EVENT_COLUMNS = ("event_id", "user_id", "event_ts", "event_type", *UTM, "revenue")
-
 
 @dataclass
 class Journeys:
@@ -36,7 +33,7 @@ class Journeys:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kwargs) -> "Journeys":
         """Journeys over the keyed events of ``<data_dir>/web_events``."""
-        return cls(keyed_events(web_events(spark, data_dir), EVENT_COLUMNS), **kwargs)
+        return cls(keyed_events(web_events(spark, data_dir), JOURNEY_COLUMNS), **kwargs)
 
     @cached_property
     def tagged(self) -> DataFrame:

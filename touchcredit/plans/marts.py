@@ -103,7 +103,7 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     raw_spend = load_raw_spend(spend, folder)
 
     # Sessions and conversions both come from one sessionisation pass.
-    tagged = assign_sessions(raw_events.table, timeout_minutes).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = assign_sessions(raw_events.table.select(*schemas.JOURNEY_COLUMNS), timeout_minutes).drop("first_touch", "last_touch").persist(StorageLevel.MEMORY_AND_DISK)
     sessions = _write(user_sessions(tagged), os.path.join(folder, "sessions"))
     conversions = _write(conversion_events(tagged), os.path.join(folder, "conversions"))
     tagged.unpersist()

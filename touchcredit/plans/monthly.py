@@ -143,7 +143,7 @@ def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: l
     place = lambda name: os.path.join(folder, name)
     events.write.parquet(place("events"))
     spend.write.parquet(place("spend"))
-    tagged = assign_sessions(events, timeout_minutes)
+    tagged = assign_sessions(events.select(*schemas.JOURNEY_COLUMNS), timeout_minutes).drop("first_touch", "last_touch")
     if months:
         tagged = continue_sessions(tagged, _sessions(spark, months), timeout_minutes)
     else:

@@ -221,7 +221,7 @@ def heavy_user_report(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     theirs = events.join(F.broadcast(top_users.select("user_id")), "user_id", "left_semi")
     days = (theirs.filter(F.col("event_ts").isNotNull()).groupBy("user_id")
             .agg(F.countDistinct(F.to_date("event_ts")).alias("active_days")))
-    sessions = (_assign_sessions(theirs).filter(F.col("is_session_start")).groupBy("user_id")
+    sessions = (_assign_sessions(theirs.select(*schemas.JOURNEY_COLUMNS)).filter(F.col("is_session_start")).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("sessions")))
     w = Window.orderBy(F.desc("events"), F.asc("user_id"))
     return (top_users.join(days, "user_id", "left").join(sessions, "user_id", "left")

@@ -27,6 +27,9 @@ EVENT_COLUMNS = (
     "referrer", "page_url", "revenue",
 )
 
+#: What journeys need of an event; the long URLs stay behind.
+JOURNEY_COLUMNS = ("event_id", "user_id", "event_ts", "event_type", *UTM, "revenue")
+
 RAW_WEB_EVENTS = T.StructType([
     T.StructField("event_id", T.StringType()),
     T.StructField("user_id", T.StringType()),

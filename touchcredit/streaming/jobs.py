@@ -97,7 +97,7 @@ def _revise(stream: DataFrame, root: str, compute: Callable[[DataFrame], DataFra
 def sessions(stream: DataFrame, root: str) -> DataFrame:
     """Sessions kept current: a batch recomputes the sessions of the users it touches."""
     def compute(keyed: DataFrame) -> DataFrame:
-        return user_sessions(assign_sessions(keyed)).select(*SESSION_COLUMNS)
+        return user_sessions(assign_sessions(keyed.select(*schemas.JOURNEY_COLUMNS))).select(*SESSION_COLUMNS)
 
     schema = ("session_id string, user_id string, session_num bigint, session_start timestamp_ntz, "
               "session_end timestamp_ntz, entry_source string, entry_medium string, entry_campaign string")
@@ -147,7 +147,7 @@ def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
         landing.append(batch, batch_id)
         landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
         affected = _affected(landed, batch, user).persist()
-        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user)).touches), batch_id)
+        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user).select(*schemas.JOURNEY_COLUMNS)).touches), batch_id)
         before, now = credit.current(spark, before=batch_id), credit.current(spark)
         theirs = before.unionByName(now).join(affected, user.eqNullSafe(F.col("_akey")), "left_semi")
         days = theirs.select(F.col("date").alias("_day")).distinct().persist()
