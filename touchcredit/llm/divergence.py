@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,15 @@ def joint_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _joint_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joint tables of the terms (lang, sources, at, n), which lists the sources that have a term and its counts there."""
+    """Joint tables of terms (lang, groups, at, n), each with the places of the sources that have it and its counts there.
+
+    Tables of a task's blocks are added up before they leave it.
+    """
+    columns, tables = ["at", "n", "other_at", "other_n"], {}
+
+    def added(lang: str) -> pd.DataFrame:
+        return pd.concat(tables[lang]).groupby(columns, sort=False, as_index=False).sum()
+
     for batch in batches:
         langs = batch["lang"].to_pylist()
         by_lang: dict[str, list[int]] = {}
@@ -94,10 +103,11 @@ def _joint_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts = counts[np.argsort(counts.max(1), kind="stable")]  # rare terms share their levels
             for at in range(0, len(counts), _TERMS):
                 levels, terms = joint_levels(counts[at:at + _TERMS])
-                levels, where = np.unique(levels, axis=0, return_inverse=True)
-                terms = np.bincount(where.ravel(), terms, len(levels)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(levels), pa.string()), *(pa.array(c) for c in levels.T), pa.array(terms)],
-                                                 ["lang", "at", "n", "other_at", "other_n", "terms"])
+                tables.setdefault(lang, []).append(pd.DataFrame(levels, columns=columns).assign(terms=terms))
+                if len(tables[lang]) > 16:
+                    tables[lang] = [added(lang)]
+    for lang in tables:
+        yield from pa.Table.from_pandas(added(lang).assign(lang=lang)[["lang", *columns, "terms"]], preserve_index=False).replace_schema_metadata().to_batches(100_000)
 
 
 _SHARE = "(1 + 1000000000 * ({n} + 1) div ({total} + {v}))"
@@ -116,7 +126,8 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counted = docs.select("lang", "source", F.col("text").cast("binary").alias("text")).mapInArrow(
         _count_terms, "lang string, source string, term binary, n long, docs long")
-    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One shuffle serves both sums: the tasks have added up their counts before it.
+    by_source = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = write_scratch(
         by_source.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"), F.sum("n").alias("n"), F.sum("docs").alias("docs"))
         .filter(F.col("docs") >= MIN_DOCUMENTS).select("lang", F.col("term").cast("string").alias("term"), "n", "counts"), "terms")
