@@ -1,4 +1,6 @@
-from touchcredit.llm.pages import extract, extract_pages
+import time
+
+from touchcredit.llm.pages import extract, extract_pages, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Menu entry</a></li></ul></nav><!-- ad <p>x</p> --><div class="ad">Buy this now, it is a very good offer.</div>
@@ -57,3 +59,33 @@ def test_furniture_words_on_wrappers_of_the_article():
     for names in (("content has-sidebar", "entry"), ("site", "elementor-widget"), ("no-sidebar", "widget"), ("page", "entry")):
         assert extract(page.format(*names, story, "I do not agree."), None) == f"Head\n{story.strip()}", names
     assert extract(page.format("has-sidebar", "entry", "Short text.", "I do not agree. " * 3), None) == "Head\nShort text."
+
+
+def test_form_around_the_whole_page():
+    story = "Some long text of this story. " * 9
+    page = f"<body><form id=main action=/><nav>Menu</nav><div class=entry><h1>Head</h1><p>{story}</p></div><div class=search>Find it</div></form></body>"
+    assert extract(page, None) == f"Head\n{story.strip()}"
+
+
+def test_headline_in_the_header_of_an_article():
+    story = "Some long text of this story. " * 9
+    for header in ("<header>", "<header class=entry-header>", "<div class=post-header>"):
+        end = header[1:].split()[0].rstrip(">")
+        page = f"<body><header><h1>Site name</h1></header><article>{header}<h1>Head</h1></{end}><p>{story}</p><form><p>Your name</p></form></article></body>"
+        assert extract(page, None) == f"Head\n{story.strip()}", header
+
+
+def test_time_grows_with_the_length_of_damaged_pages():
+    # Made up for the test: tags that are never closed, and end tags of elements that were never opened.
+    n, start = 100_000, time.monotonic()
+    assert extract("<body><article>" + "<span>" * n + "deep" + "</b>" * n + "</article>", None) == "deep"
+    assert extract("<body><article>" + "<span><b>x</i>" * n + "</article>", None) == "x" * n
+    assert time.monotonic() - start < 30
+
+
+def test_page_table(spark, tmp_path):
+    rows = [(1, "http://a.example/1", "<body><article><p>caf&eacute;  au\nlait</p></article></body>"), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = page_texts(spark, str(tmp_path))
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted(map(tuple, got.collect())) == [(1, "http://a.example/1", "caf\u00e9 au lait", 12), (2, None, "", 0)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
@@ -38,14 +38,18 @@ _RAW = frozenset("script style textarea title noscript iframe noframes xmp".spli
 _CONTAINERS = frozenset("article body div main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote caption center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li nav ol p pre summary table tbody tfoot th thead tr ul".split())
-#: Elements and words in class, id or role that mark page furniture. The words do not count on
-#: an element with most of the page's text, such as a wrapper of class "content has-sidebar".
-_FURNITURE_TAGS = frozenset("aside button datalist dialog footer form head header menu nav object select svg template".split())
+#: Elements that are always page furniture, with everything inside.
+_FURNITURE_TAGS = frozenset("aside button datalist dialog footer head menu nav object select svg template".split())
+#: Words that mark likely furniture as an element's tag or in its class, id or role; forms are likely furniture too.
+#: They do not count on an element with most of the page's text, such as a form or a "content has-sidebar" around it all.
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus footer
     header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related reply replies
     respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 _COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Within these elements a header belongs to the article and holds its headline.
+_ARTICLES = frozenset("article main".split())
+_FURNITURE_IN_ARTICLES = _FURNITURE_NAMES - {"header"}
 #: Share of a page's text outside links above which an element is no furniture. Comments can outweigh a short article.
 MOST, MOST_COMMENTS = 0.5, 0.9
 #: An element of the left kind ends when one of the right kind begins inside it.
@@ -60,10 +64,12 @@ class _Element:
     path: int  # hash of the tags and names of the containers down to this one
     furniture: bool  # by its tag or one around it
     link: bool
-    named: _Element | None = field(default=None, repr=False)  # the nearest element, from this one up, that a word marks as furniture
+    named: _Element | None = field(default=None, repr=False)  # the nearest element, from this one up, that is likely furniture
     most: float = MOST
     container: _Element | None = field(default=None, repr=False)
     titled: bool = False  # directly holds a main headline
+    in_article: bool = False
+    closable: _Element | None = field(default=None, repr=False)  # the nearest element, from this one up within its scope, that a later tag can end
 
 
 def _open(tag: str, rest: str, parent: _Element | None) -> _Element:
@@ -72,8 +78,12 @@ def _open(tag: str, rest: str, parent: _Element | None) -> _Element:
     if parent is None:
         element = _Element(tag, None, 0, furniture, tag == "a")
     else:
-        element = _Element(tag, parent, 0, furniture or parent.furniture, tag == "a" or parent.link, parent.named, container=parent.container)
-    if tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names):
+        element = _Element(tag, parent, 0, furniture or parent.furniture, tag == "a" or parent.link, parent.named, container=parent.container,
+                           in_article=parent.in_article or tag in _ARTICLES, closable=None if tag in _SCOPES else parent.closable)
+    if tag in _CLOSED_BY:
+        element.closable = element
+    words = _FURNITURE_IN_ARTICLES if element.in_article else _FURNITURE_NAMES
+    if tag not in ("html", "body") and (tag == "form" or tag in words or not words.isdisjoint(names)):
         element.named = element
         element.most = MOST if _COMMENT_NAMES.isdisjoint(names) else MOST_COMMENTS
     if tag in _CONTAINERS:
@@ -93,7 +103,7 @@ def texts(page: str) -> list[tuple[_Element, str, int]]:
 
 
 def _without_named(pieces: list[tuple[_Element, str, int]], least: float) -> list[tuple[_Element, str, int]]:
-    """``pieces`` outside elements that a word marks as furniture, of those that need a share of ``least`` or more to stay."""
+    """``pieces`` outside elements that are likely furniture, of those that need a share of ``least`` or more to stay."""
     total, held = 0, {}
     named: list[_Element] = []  # outer ones first
     for element, text, _ in pieces:
@@ -118,9 +128,19 @@ def _without_named(pieces: list[tuple[_Element, str, int]], least: float) -> lis
 
 
 def _texts(page: str) -> Iterator[tuple[_Element, str, int]]:
-    """The same with what only words mark as furniture."""
-    root = here = _open("html", "", None)
+    """The same with what is only likely to be furniture."""
+    here = _open("html", "", None)
     at, block = 0, 0
+    unclosed: Counter[str] = Counter()  # elements from here up, by tag, so that a stray end tag need not look for its own
+
+    def leave(element: _Element) -> _Element:
+        """Close all elements from ``here`` up to ``element``."""
+        up = here
+        while up is not element.parent:
+            unclosed[up.tag] -= 1
+            up = up.parent
+        return up
+
     while True:
         m = _TOKEN.search(page, at)
         if not here.furniture and (end := m.start() if m else len(page)) > at:
@@ -134,11 +154,11 @@ def _texts(page: str) -> Iterator[tuple[_Element, str, int]]:
         if tag in _BLOCKS:
             block += 1
         if m["end"]:
-            element = here
-            while element.parent and element.tag != tag:
-                element = element.parent
-            if element.parent:
-                here = element.parent
+            if unclosed[tag]:
+                element = here
+                while element.tag != tag:
+                    element = element.parent
+                here = leave(element)
         elif tag == "br":
             if not here.furniture:
                 yield here, " ", block
@@ -148,14 +168,15 @@ def _texts(page: str) -> Iterator[tuple[_Element, str, int]]:
             if end:
                 at = _TOKEN.match(page, at).end()
         elif tag not in _VOID and tag != "html":
-            element = here
-            while element.parent and element.tag not in _SCOPES:
-                if tag in _CLOSED_BY.get(element.tag, ()):
-                    here = element.parent
-                element = element.parent
-            if element.parent and tag in _CLOSED_BY.get(element.tag, ()):
-                here = element.parent
+            ended, element = None, here.closable
+            while element:
+                if tag in _CLOSED_BY[element.tag]:
+                    ended = element
+                element = None if element.tag in _SCOPES else element.parent.closable
+            if ended:
+                here = leave(ended)
             here = _open(tag, m["rest"], here)
+            unclosed[tag] += 1
 
 
 def container_scores(pieces: list[tuple[_Element, str, int]]) -> dict[int, float]:
