@@ -1,5 +1,7 @@
 """Marts brought forward month by month equal one full build."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from touchcredit.plans import marts, monthly
@@ -7,7 +9,7 @@ from touchcredit.sources.tables import ad_spend, web_events
 from tests.conftest import normalized_rows, sf_dir
 
 
-def test_months_equal_a_full_build_after_a_stop(spark, tmp_path):
+def test_months_equal_a_full_build_after_a_stop(spark, tmp_path, monkeypatch):
     events, spend = web_events(spark, sf_dir("odd")), ad_spend(spark, sf_dir("odd"))
     # Made up for the test: users active around midnight at a month's end, and again without a time.
     visits = [("a", "2024-03-31 23:50:00", "x"), ("a", "2024-04-01 00:10:00", "x"), ("a", None, "x"), ("b", "2024-03-31 23:50:00", "x"),
@@ -34,6 +36,7 @@ def test_months_equal_a_full_build_after_a_stop(spark, tmp_path):
     assert sum(r.touchpoints for r in rows) == full["touchpoints"].count()
     opened = {r.month: r.n for r in full["sessions"].groupBy(F.trunc(F.to_date("session_start"), "month").alias("month")).agg(F.count("*").alias("n")).collect()}
     assert {r.month: r.sessions_opened for r in rows if r.sessions_opened} == opened
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("nothing has changed, so nothing may be written"))
     assert normalized_rows(monthly.append_months(events, spend, out).collect()) == normalized_rows(rows)
 
 

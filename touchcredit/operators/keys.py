@@ -22,6 +22,24 @@ def _row_hashes(cols) -> tuple[Column, Column]:
     return F.xxhash64(*parts), F.xxhash64(F.lit("touchcredit-row"), *reversed(parts))
 
 
+def _agreeing(events: DataFrame, *values: Column) -> DataFrame:
+    """``values`` and row hashes (_a, _c) of each event_id whose rows are all the same."""
+    h1, h2 = _row_hashes(schemas.EVENT_COLUMNS)
+    per_id = (
+        events.filter(F.col("event_id").isNotNull())
+        .select(*schemas.EVENT_COLUMNS, h1.alias("_h1"), h2.alias("_h2"))
+        .groupBy("event_id")
+        .agg(F.min("_h1").alias("_a"), F.max("_h1").alias("_b"), F.min("_h2").alias("_c"), F.max("_h2").alias("_d"), *values)
+    )
+    return per_id.filter((F.col("_a") == F.col("_b")) & (F.col("_c") == F.col("_d")))
+
+
+def keyed_hashes(events: DataFrame) -> DataFrame:
+    """Id, time and row hashes of the rows that ``keyed_events`` keeps; no other column is shuffled."""
+    found = _agreeing(events, F.max("event_ts").alias("event_ts"))
+    return found.select("event_id", "event_ts", F.col("_a").alias("_h1"), F.col("_c").alias("_h2"))
+
+
 def keyed_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Rows that satisfy the event_id key: exact repeats loaded once, violators withheld.
 
@@ -31,17 +49,10 @@ def keyed_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> D
     these are carried, as one value: branches of a plan that use different columns then
     still share one scan and one shuffle.
     """
-    h1, h2 = _row_hashes(schemas.EVENT_COLUMNS)
-    rest = [c for c in schemas.EVENT_COLUMNS if c != "event_id"]
-    per_id = (
-        events.filter(F.col("event_id").isNotNull())
-        .select(*schemas.EVENT_COLUMNS, h1.alias("_h1"), h2.alias("_h2"))
-        .groupBy("event_id")
-        .agg(F.min("_h1").alias("_a"), F.max("_h1").alias("_b"), F.min("_h2").alias("_c"), F.max("_h2").alias("_d"),
-             *([F.max(F.struct(*columns)).alias("_row")] if columns else [F.max(c).alias(c) for c in rest]))
-    )
-    same = (F.col("_a") == F.col("_b")) & (F.col("_c") == F.col("_d"))
-    return per_id.filter(same).select(*([F.col("_row")[c].alias(c) for c in columns] if columns else schemas.EVENT_COLUMNS))
+    if columns:
+        return _agreeing(events, F.max(F.struct(*columns)).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in columns])
+    rest = [F.max(c).alias(c) for c in schemas.EVENT_COLUMNS if c != "event_id"]
+    return _agreeing(events, *rest).select(*schemas.EVENT_COLUMNS)
 
 
 def event_key_violations(events: DataFrame) -> DataFrame:

@@ -6,16 +6,19 @@ Such sessions are kept apart until the next month settles them. Each month has i
 ``month=<label>-<id>`` folder, which also keeps the month's rows. Rows without a date come
 after all months, as their users' last events do.
 
-A month whose rows have changed is done again together with all that follow it, and so are
-the rows without a date whenever a month is added. A ``marts=<id>`` list names the folders
-that make up the marts. It is replaced only when all that was published before is there
-again, so readers never miss a month, and a run that stops part way is never read.
+Each month's counts and hash sums are compared with the published ones before anything is
+written. A month whose rows have changed is done again together with all that follow it, and
+so are the rows without a date whenever a month is added. Earlier months stay as they are.
+A ``marts=<id>`` list names the folders that make up the marts. It is replaced only when all
+that was published before is there again, so readers never miss a month, and a run that stops
+part way is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.operators.keys import _row_hashes, keyed_events
+from touchcredit.operators.keys import _row_hashes, keyed_events, keyed_hashes
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, continue_sessions, user_sessions
 from touchcredit.operators.touchpoints import conversion_events
 from touchcredit.plans.marts import MARTS, mart_columns, show_views, view_tables, write_credit
@@ -42,9 +45,13 @@ def _label(day: Column) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(_UNDATED))
 
 
-def _by_month(rows: DataFrame, day: Column, path: str) -> DataFrame:
-    """``rows`` written in one folder a month, so that each month reads only its own."""
-    labelled = rows.withColumn("_label", _label(day))
+def _hashes(columns: Iterable[str]) -> list[Column]:
+    return [h.alias(name) for h, name in zip(_row_hashes(columns), ("_h1", "_h2"))]
+
+
+def _by_month(rows: DataFrame, day: Column, since: str, path: str) -> DataFrame:
+    """``rows`` from the month ``since`` on, written in one folder a month, so that each month reads only its own."""
+    labelled = rows.withColumn("_label", _label(day)).filter(F.col("_label") >= since)
     labelled.write.partitionBy("_label").parquet(path)
     return rows.sparkSession.read.schema(labelled.schema).parquet(path)
 
@@ -71,27 +78,32 @@ def _publish(spark: SparkSession, out: str, months: list[_Month]) -> None:
         show_views(monthly_marts(spark, out))
 
 
-def _contents(*tables: DataFrame) -> dict[str, str]:
-    """Counts and hash sums of the rows that each month has in each of the tables."""
+def _contents(events: DataFrame, spend: DataFrame) -> dict[str, str]:
+    """Counts and hash sums of the events and spend lines that each month has, from their row hashes."""
     found: dict[str, list[str]] = {}
-    for k, table in enumerate(tables):
-        sums = [F.sum(h.cast("decimal(20,0)")) for h in _row_hashes(c for c in table.columns if c != "_label")]
-        for label, *values in table.groupBy("_label").agg(F.count(F.lit(1)), *sums).collect():
+    sums = [F.sum(F.col(h).cast("decimal(20,0)")) for h in ("_h1", "_h2")]
+    for k, (rows, day) in enumerate([(events, F.to_date("event_ts")), (spend, F.col("date"))]):
+        for label, *values in rows.groupBy(_label(day)).agg(F.count(F.lit(1)), *sums).collect():
             found.setdefault(label, []).append(" ".join(map(str, (k, *values))))
     return {label: ", ".join(found[label]) for label in sorted(found)}
 
 
-def _with_published(events: DataFrame, spend: DataFrame, months: list[_Month]) -> tuple[DataFrame, DataFrame]:
-    """Keyed events and spend lines, and the published ones that they do not replace."""
-    spark = events.sparkSession
-    keyed = keyed_events(events)
+def _events_now(keyed: DataFrame, given: DataFrame, months: list[_Month]) -> DataFrame:
+    """``keyed`` rows of the ``given`` events, and the published ones of ``months`` that these do not replace."""
+    if not months:
+        return keyed
+    had = given.sparkSession.read.schema(keyed.schema).parquet(*(os.path.join(m.folder, "events") for m in months))
+    return keyed.unionByName(had.join(given.select("event_id").distinct(), "event_id", "left_anti"))
+
+
+def _spend_now(spend: DataFrame, months: list[_Month]) -> DataFrame:
+    """The ``spend`` lines given, and the published ones of the months for which none are given."""
     spend = spend.select(*(F.col(f.name).cast(f.dataType) for f in schemas.AD_SPEND.fields))
     if not months:
-        return keyed, spend
-    had_events, had_spend = (spark.read.parquet(*(os.path.join(m.folder, name) for m in months)) for name in ("events", "spend"))
+        return spend
     given = spend.select(_label(F.col("date")).alias("_given")).distinct()
-    return (keyed.unionByName(had_events.join(events.select("event_id").distinct(), "event_id", "left_anti")),
-            spend.unionByName(had_spend.join(given, _label(F.col("date")) == F.col("_given"), "left_anti")))
+    had = spend.sparkSession.read.parquet(*(os.path.join(m.folder, "spend") for m in months))
+    return spend.unionByName(had.join(given, _label(F.col("date")) == F.col("_given"), "left_anti"))
 
 
 def _sessions(spark: SparkSession, months: list[str]) -> DataFrame:
@@ -116,12 +128,15 @@ def append_months(events: DataFrame, spend: DataFrame, out: str, timeout_minutes
     """
     spark = events.sparkSession
     shown = _published(spark, out)
-    events, spend = _with_published(events, spend, shown)
-    staged = scratch_path(spark, "months")
-    events = _by_month(events, F.to_date("event_ts"), os.path.join(staged, "events"))
-    spend = _by_month(spend, F.col("date"), os.path.join(staged, "spend"))
-    contents = list(_contents(events, spend).items())
+    hashed, lines = _events_now(keyed_hashes(events), events, shown), _spend_now(spend, shown)
+    contents = list(_contents(hashed, lines.select("date", *_hashes(lines.columns))).items())
     months = [m for m, _ in takewhile(lambda pair: pair[0][:2] == pair[1], zip(shown, contents))]
+    if len(contents) > len(months):
+        since = contents[len(months)][0]
+        staged = scratch_path(spark, "months")
+        events = _events_now(keyed_events(events), events, [m for m in shown if m.label >= since])
+        events = _by_month(events, F.to_date("event_ts"), since, os.path.join(staged, "events"))
+        spend = _by_month(lines, F.col("date"), since, os.path.join(staged, "spend"))
     for label, rows in contents[len(months):]:
         this = F.col("_label") == label
         folder = _append(events.filter(this).drop("_label"), spend.filter(this).drop("_label"), out, label, [m.folder for m in months], timeout_minutes)
@@ -141,7 +156,7 @@ def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: l
     month = None if label == _UNDATED else dt.date.fromisoformat(f"{label}-01")
     folder = os.path.join(out, f"{_PREFIX}{label}-{new_version_id()}")
     place = lambda name: os.path.join(folder, name)
-    events.write.parquet(place("events"))
+    events.select("*", *_hashes(schemas.EVENT_COLUMNS)).write.parquet(place("events"))
     spend.write.parquet(place("spend"))
     tagged = assign_sessions(events.select(*schemas.JOURNEY_COLUMNS), timeout_minutes).drop("first_touch", "last_touch")
     if months:
