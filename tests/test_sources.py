@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.functions.numbers import positive_number
@@ -89,9 +90,9 @@ def test_versioned_publish_and_rebuild(spark):
     assert first.counts == second.counts and first.folder != second.folder
     current = marts.current_marts(spark, out)
     assert current["channel_roi"].count() == second.counts["channel_roi"]
-    counts = {r.relation: r.row_count for r in marts.row_counts(
-        {k: current[k] for k in ("sessions", "touchpoints")}).collect()}
-    assert counts == {"sessions": second.counts["sessions"], "touchpoints": second.counts["touchpoints"]}
+    assert second.counts == {name: table.count() for name, table in current.items()}
+    plan = marts.row_counts(spark, second.folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedAggregation: [COUNT(*)]") == len(second.counts)
     # A build that stopped before publishing is never current.
     os.makedirs(os.path.join(out, "build=99999999999999999-partial", "sessions"))
     assert marts.current_marts(spark, out)["sessions"].count() == second.counts["sessions"]
@@ -115,10 +116,41 @@ def test_exports_from_csv_equal_parquet(spark):
 
 def test_canonical_jobs_report_rows_before_and_after(spark, caplog):
     data = sf_dir("odd")
-    with caplog.at_level("INFO"):
-        rows = queries.export_spend_to_canonical(spark, data).count()
-    before = spark.read.parquet(f"{data}/spend_export.parquet").count()
-    assert f"normalize_spend: {before} rows before, {rows} after" in caplog.text
+    jobs = {"spend": queries.export_spend_to_canonical, "event": queries.export_events_to_canonical}
+    for kind, job in jobs.items():
+        with caplog.at_level("INFO"):
+            rows = job(spark, data).count()
+        before = spark.read.parquet(f"{data}/{kind}_export.parquet").count()
+        assert 0 < rows < before
+        assert f"normalize_{job.__name__.split('_')[1]}: {before} rows before, {rows} after" in caplog.text
+
+
+def test_csv_delivery_replaces_the_last_one_unchanged(spark, tmp_path):
+    # Made up for the test: texts that careless CSV writers damage.
+    texts = ["a,b", '"q" \\" z', " pad\t", "l1\nl2", "cr\r\nlf\rz", "\\", "007", "", None, "#c", '""', "été", "NA", "\n"]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "t string, i int").withColumn(
+        "at", F.lit("2024-03-01 10:00:00.123456").cast("timestamp_ntz")).withColumn("cost", F.lit("-1.2500").cast("decimal(18,4)"))
+    target = str(tmp_path / "out")
+    for _ in range(2):
+        back = sinks.replace_csv({"x": rows, "y": rows.filter("i < 3")}, target)
+        assert back["x"].schema == rows.schema and sorted(back["x"].collect(), key=lambda r: r.i) == rows.collect()
+        assert back["y"].count() == 3
+    with pytest.raises(Exception, match="made up"):  # a run that stops while it writes
+        sinks.replace_csv({"x": rows.limit(1), "y": rows.select(F.raise_error(F.lit("made up")).alias("t"))}, target)
+    assert back["x"].count() == len(texts)
+    (tmp_path / "out").rename(tmp_path / "_out-before-99990101")  # a run that stopped between its two moves
+    with pytest.raises(Exception, match="made up"):
+        sinks.replace_csv({"x": rows.select(F.raise_error(F.lit("made up")).alias("t"))}, target)
+    assert back["x"].count() == len(texts)
+
+
+def test_canonical_csv_holds_both_deliveries(spark):
+    data = sf_dir("odd")
+    for _ in range(2):
+        got = queries.publish_canonical_csv(spark, data)
+    for delivery, job in {"events": queries.export_events_to_canonical, "ad_spend": queries.export_spend_to_canonical}.items():
+        want = job(spark, data)
+        assert normalized_rows(got.filter(F.col("delivery") == delivery).select(*want.columns).collect()) == normalized_rows(want.collect())
 
 
 def test_csv_folder_is_recognised(spark, tmp_path):

@@ -6,7 +6,7 @@ narrow pass. The only shuffle is the global sort that dates event-export rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
@@ -115,14 +115,16 @@ def coerce_spend_date(df: DataFrame, date: str = "Date", out: str = "spend_date"
     return df.withColumn(out, iso_date_or_null(_col(df, date))).filter(F.col(out).isNotNull())
 
 
-def normalize_events(export: DataFrame) -> DataFrame:
+def normalize_events(export: DataFrame, before: Observation | None = None) -> DataFrame:
     """Event export (NA tokens nulled) to canonical web events.
 
     Rows without a customer id take their timeline slot (sorted as 'nan') and are
-    dropped afterwards, so other rows' times do not move.
+    dropped afterwards, so other rows' times do not move. ``before`` observes how many ``rows`` there were.
     """
     used = ["CustomerID", *TIMELINE_TIEBREAK]
     dated = assign_timeline(export.select(*[_col(export, c).alias(c) for c in used]), "CustomerID", TIMELINE_TIEBREAK)
+    if before:
+        dated = dated.observe(before, F.count(F.lit(1)).alias("rows"))
     shaped = classify_events(normalize_campaign(derive_medium(normalize_source(dated))))
     return (
         shaped.filter(F.col("CustomerID").isNotNull())
@@ -137,11 +139,14 @@ def normalize_events(export: DataFrame) -> DataFrame:
     )
 
 
-def normalize_spend(export: DataFrame, counts: tuple[str, ...] = ()) -> DataFrame:
+def normalize_spend(export: DataFrame, counts: tuple[str, ...] = (), before: Observation | None = None) -> DataFrame:
     """Spend export (NA tokens nulled) to canonical spend lines; undated lines are dropped, nothing summed.
 
     ``counts`` names further number columns to keep, in lower case and read like the cost.
+    ``before`` observes how many ``rows`` there were.
     """
+    if before:
+        export = export.observe(before, F.count(F.lit(1)).alias("rows"))
     shaped = coerce_cost(coerce_spend_date(
         normalize_campaign(derive_medium(normalize_source(export, "Channel_Used", None), "Campaign_Type"),
                            "Campaign_Type")))

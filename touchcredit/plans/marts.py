@@ -26,7 +26,7 @@ from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import event_key_violations, keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS, conversion_events, conversion_touchpoints
-from touchcredit.sources.sinks import _VERSION_PREFIX, latest_complete, mark_complete, new_version_id
+from touchcredit.sources.sinks import _VERSION_PREFIX, counting, latest_complete, mark_complete, new_version_id
 
 log = logging.getLogger(__name__)
 
@@ -61,17 +61,18 @@ def load_raw_events(events: DataFrame, folder: str) -> LoadResult:
     spark = events.sparkSession
     quarantine = quarantined_events(events)
     _write(quarantine, os.path.join(folder, "_quarantine", "raw_web_events"))
-    table = _write(keyed_events(events), os.path.join(folder, "raw_web_events"))
-    rows = table.count()
+    keyed, seen = counting(keyed_events(events))
+    table = _write(keyed, os.path.join(folder, "raw_web_events"))
+    rows = seen.get["rows"]
     log.info("loaded raw_web_events: %d rows", rows)
     return LoadResult(table, rows, os.path.join(folder, "raw_web_events"))
 
 
 def load_raw_spend(spend: DataFrame, folder: str) -> LoadResult:
     """Write spend lines as given (no key): repeats, NULLs and negative costs stay."""
-    table = _write(spend.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AD_SPEND.fields]),
-                   os.path.join(folder, "ad_spend"))
-    rows = table.count()
+    lines, seen = counting(spend.select(*[F.col(f.name).cast(f.dataType) for f in schemas.AD_SPEND.fields]))
+    table = _write(lines, os.path.join(folder, "ad_spend"))
+    rows = seen.get["rows"]
     log.info("loaded ad_spend: %d rows", rows)
     return LoadResult(table, rows, os.path.join(folder, "ad_spend"))
 
@@ -109,7 +110,7 @@ def build_marts(events: DataFrame, spend: DataFrame, out: str, timeout_minutes:
     tagged.unpersist()
     write_credit(conversions, sessions, raw_spend.table, folder)
     tables = open_marts(spark, folder)
-    counts = {r.relation: r.row_count for r in row_counts(tables).collect()}
+    counts = {r.relation: r.row_count for r in row_counts(spark, folder).collect()}
     mark_complete(spark, folder)
     show_views(tables)
     log.info("published build %s: %s", folder, counts)
@@ -193,11 +194,20 @@ def coverage(tables: dict[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, map(covered, (*MARTS, *VIEWS)))
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One (relation, row_count) row per named table, computed as one union of counts."""
-    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(name).alias("relation"), "row_count") for name, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each table and view of the build in ``folder``, from the footers of its Parquet files.
+
+    Conversion ids are unique, so v_attribution has as many rows as the three credit tables together.
+    """
+    # Counts reach the footers only by settings that other queries of the session should not see.
+    apart = spark.newSession()
+    apart.conf.set("spark.sql.sources.useV1SourceList", "")
+    apart.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    stored = {name: [name] for name in (*RAW, *MARTS)}
+    stored |= {"v_attribution": [name for name in MARTS if name.startswith("attribution_")], "v_roi": ["channel_roi"]}
+
+    def counted(relation: str) -> DataFrame:
+        files = apart.read.parquet(*(os.path.join(folder, name) for name in stored[relation]))
+        return files.agg(F.coalesce(F.count(F.lit(1)), F.lit(0)).alias("row_count")).select(F.lit(relation).alias("relation"), "row_count")
+
+    return functools.reduce(DataFrame.unionByName, map(counted, stored))

@@ -12,7 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
@@ -28,7 +28,7 @@ from touchcredit.plans import marts, monthly
 from touchcredit.plans.journeys import Journeys
 from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
-from touchcredit.sources.sinks import latest_complete, replace_table, scratch_path, target_path
+from touchcredit.sources.sinks import latest_complete, replace_csv, replace_table, scratch_path, target_path
 from touchcredit.sources.tables import ad_spend, table_path, web_events
 
 log = logging.getLogger(__name__)
@@ -371,10 +371,11 @@ def campaign_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.campaign_slug_collisions(_event_export(spark, data_dir), _spend_export(spark, data_dir))
 
 
-def _publish_canonical(export: DataFrame, shape: Callable[[DataFrame], DataFrame], target: str) -> DataFrame:
+def _publish_canonical(export: DataFrame, shape: Callable[..., DataFrame], target: str) -> DataFrame:
     """Publish the canonical form of an export and report the row counts before and after."""
-    folder, rows = replace_table(shape(export), target)
-    log.info("%s: %d rows before, %d after", shape.__name__, export.count(), rows)
+    before = Observation()
+    folder, rows = replace_table(shape(export, before=before), target)
+    log.info("%s: %d rows before, %d after", shape.__name__, before.get["rows"], rows)
     return export.sparkSession.read.parquet(folder)
 
 
@@ -388,6 +389,14 @@ def export_spend_to_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_canonical(_spend_export(spark, data_dir), normalize.normalize_spend, target_path(spark, "canonical_ad_spend", data_dir))
 
 
+def publish_canonical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical events and spend handed on as CSV, in place of the last delivery, and read back from there."""
+    tables = {"events": normalize.normalize_events(_event_export(spark, data_dir)), "ad_spend": normalize.normalize_spend(_spend_export(spark, data_dir))}
+    written = [df.withColumn("delivery", F.lit(name)) for name, df in replace_csv(tables, target_path(spark, "canonical_csv", data_dir)).items()]
+    return written[0].unionByName(written[1], allowMissingColumns=True).select(
+        "delivery", "event_id", "user_id", "event_ts", "event_type", "date", *UTM, "referrer", "page_url", "revenue", "cost")
+
+
 # --- loading and end-to-end builds ---------------------------------------------------------
 
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

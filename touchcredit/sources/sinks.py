@@ -16,7 +16,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -63,15 +64,25 @@ def latest_complete(spark: SparkSession, location: str, prefix: str = _VERSION_P
     return None
 
 
+def counting(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation whose ``get["rows"]`` is its row count once it has been written.
+
+    Put it after the last shuffle before the write: rows of earlier stages can be seen twice.
+    """
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def replace_table(df: DataFrame, target: str, fmt: str = "parquet", **options) -> tuple[str, int]:
     """Full-refresh sink: publish ``df`` as the new current version of ``target``.
 
-    Returns the version folder and its row count (read back from the written files).
+    Returns the version folder and its row count, which is taken while writing.
     """
     spark = df.sparkSession
     folder = os.path.join(target, _VERSION_PREFIX + new_version_id())
-    df.write.mode("errorifexists").format(fmt).options(**options).save(folder)
-    rows = spark.read.format(fmt).options(**options).load(folder).count()
+    counted, seen = counting(df)
+    counted.write.mode("errorifexists").format(fmt).options(**options).save(folder)
+    rows = seen.get["rows"]
     mark_complete(spark, folder)
     log.info("published %s with %d rows", folder, rows)
     return folder, rows
@@ -95,6 +106,51 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+#: CSV with a header in which every text comes back unchanged, line breaks and quotes included.
+_EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: No field holds this text, so that only fields without quotes are read as NULL and "" stays an empty text.
+_NO_VALUE = "\x00no value\x00"
+
+
+def replace_csv(tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write the tables as CSV folders ``target/<name>``, in place of what ``target`` holds; returns them as read back.
+
+    All are written beside ``target`` first and then moved there together, so a run that stops
+    while writing leaves the earlier files as they were. These are kept under
+    ``_<target>-before-<id>`` next to it. A run that stops between the two moves leaves them
+    there, and the next call moves them back before it does anything else.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    fs, place = filesystem(spark, target)
+    target = target.rstrip("/")
+    beside = lambda what: os.path.join(os.path.dirname(target), f"_{os.path.basename(target)}-{what}-")
+
+    def move(source: str, to: str) -> None:
+        paths = [filesystem(spark, p)[1] for p in (source, to)]
+        if not fs.rename(*paths):
+            raise OSError(f"cannot move {source} to {to}")
+
+    if not fs.exists(place):
+        earlier = fs.globStatus(filesystem(spark, beside("before") + "*")[1])
+        if found := sorted(s.getPath().toString() for s in earlier or ()):
+            move(found[-1], target)
+    version = new_version_id()
+    for name, df in tables.items():
+        # As text, times keep their microseconds.
+        text = df.select(*(F.col(c).cast("string") for c in df.columns))
+        text.write.options(**_EXACT_CSV).csv(os.path.join(beside("new") + version, name))
+    if fs.exists(place):
+        move(target, beside("before") + version)
+    move(beside("new") + version, target)
+    return {name: _read_exact_csv(spark, os.path.join(target, name), df) for name, df in tables.items()}
+
+
+def _read_exact_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    text = ", ".join(f"`{c}` string" for c in like.columns)
+    rows = spark.read.schema(text).options(**_EXACT_CSV, multiLine=True, nullValue=_NO_VALUE).csv(path)
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in like.schema.fields))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
