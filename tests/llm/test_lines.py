@@ -1,7 +1,8 @@
 import random
+import time
 from itertools import combinations
 
-from touchcredit.llm.lines import aligned, deduplicate_lines
+from touchcredit.llm.lines import aligned, deduplicate_lines, without_copied
 
 A = [f"line {w} has five words" for w in "abcdefgh"]
 
@@ -54,3 +55,29 @@ def test_repeated_and_moved_lines_go_too(spark):
     df = spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id long, text string")
     got = {r.doc_id: r.text for r in deduplicate_lines(df).collect()}
     assert got == {1: "\n".join(texts[1]), 2: "own first line of text", 3: "own second line of text", 4: "own third line of text"}
+
+
+def test_short_lines_go_only_with_aligned_blocks(spark):
+    texts = {
+        1: [A[0], "Yes.", A[1], "No.", A[2], "Maybe."],
+        2: [A[0], "Yes.", A[1], "No.", "own last line of text"],
+        3: [A[2], "Maybe.", A[0], "Yes.", A[1], "No."],
+    }
+    df = spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in deduplicate_lines(df).collect()}
+    assert got == {1: "\n".join(texts[1]), 2: "own last line of text", 3: "Maybe."}
+
+
+def test_repeated_lines_align_between_unique_ones():
+    assert aligned([(0, 0, True), (1, 2, False), (2, 1, False), (3, 3, True), (4, 2, False)]) in ({0, 1, 3}, {0, 2, 3})
+    assert aligned([(0, 0, False), (1, 0, False), (2, 1, False)]) in ({0, 2}, {1, 2})
+    assert aligned([]) == set()
+
+
+def test_a_reversed_document_takes_one_pass():
+    n = 30000
+    text = "\n".join(f"this is line {i} of many" for i in range(n))
+    matches = [{"of": 1, "of_version": 1, "place": i, "of_place": n - 1 - i, "alone": True, "same_short": True} for i in range(n)]
+    start = time.monotonic()
+    assert without_copied(text, matches, 5) == ("", n)
+    assert time.monotonic() - start < 5

@@ -2,19 +2,19 @@
 
 Every line of some length is looked up in the corpus and paired with the first document
 that has it. A line shared by many documents costs one pair for each of them, so frequent
-lines need no limit. For each pair of documents, the lines that are unique in both are
-aligned as in patience diff: the longest run of matches in the same order stands, and
-repeated lines join where they continue a match. What is left is aligned again, without
-unique lines as a longest common subsequence, until the documents share no line. Aligned
-lines are deleted from the later document, together with the short lines that follow them
-if these agree as well.
+lines need no limit. Each pair of documents is aligned as in patience diff: the longest run
+of matches in the same order stands, first among lines that are unique in both, then among
+repeated ones in each gap between these. Aligned lines form common blocks, which go from the
+later document with the short lines inside them. A copied line that no order explains goes
+alone: the short lines around it belong to the later document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 import xxhash
@@ -61,49 +61,49 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
     return versions.mapInPandas(rows, "doc_id long, version long, place int, line long, check long, alone boolean, short long")
 
 
-def aligned(matches: list[tuple[int, int, bool]]) -> set[int]:
-    """Places of a later document that align with an earlier one.
-
-    ``matches`` has the place in either document and whether the line is unique in both.
-    Without unique lines all matches count, and copies of a line can share its earlier place.
-    """
-    matches = sorted(matches)
-    piles: list[int] = []  # least earlier place that ends an ordered run of each length
+def longest_order(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of (later place, earlier place) that rises in both."""
+    matches = sorted(matches, key=lambda m: (m[0], -m[1]))
+    ends: list[int] = []  # least earlier place that ends a run of each length
     tops: list[int] = []
-    before: dict[int, int] = {}
-    anchors = [(a, b) for a, b, alone in matches if alone] or [(a, b) for a, b, _ in matches]
-    for k, (_, b) in enumerate(anchors):
-        at = bisect_right(piles, b)
-        piles[at:at + 1], tops[at:at + 1] = [b], [k]
-        before[k] = tops[at - 1] if at else -1
-    found, k = {}, tops[-1] if tops else -1
+    before: list[int] = []
+    for k, (_, b) in enumerate(matches):
+        at = bisect_left(ends, b)
+        ends[at:at + 1], tops[at:at + 1] = [b], [k]
+        before.append(tops[at - 1] if at else -1)
+    run, k = [], tops[-1] if tops else -1
     while k >= 0:
-        found[anchors[k][0]] = anchors[k][1]
+        run.append(matches[k])
         k = before[k]
-    for way in (1, -1):  # lines that repeat continue a match forwards or backwards
-        for a, b, _ in matches[::way]:
-            if a not in found and found.get(a - way) == b - way:
-                found[a] = b
-    return set(found)
+    return run[::-1]
 
 
-def without_aligned(text: str, matches: list, min_words: int) -> tuple[str, int]:
-    """``text`` without the lines that align with earlier documents, and the number of lines deleted."""
-    pairs, same_short = defaultdict(list), {}
+def aligned(matches: list[tuple[int, int, bool]]) -> set[int]:
+    """Places of a later document that align with an earlier one.
+
+    ``matches`` has the place in either document and whether the line is unique in both.
+    """
+    anchors = longest_order([(a, b) for a, b, alone in matches if alone])
+    gaps = defaultdict(list)
+    for a, b, alone in matches:
+        gap = bisect_left(anchors, (a, b))
+        if not alone and gap == bisect_left(anchors, b, key=itemgetter(1)):
+            gaps[gap].append((a, b))
+    return {a for run in (anchors, *map(longest_order, gaps.values())) for a, _ in run}
+
+
+def without_copied(text: str, matches: list, min_words: int) -> tuple[str, int]:
+    """``text`` without the lines that earlier documents have, and the number of lines deleted."""
+    pairs = defaultdict(list)
     for m in matches:
         pairs[m["of"], m["of_version"]].append((m["place"], m["of_place"], m["alone"]))
-        same_short[m["place"]] = m["same_short"]
-    gone: set[int] = set()
-    for left in pairs.values():
-        while left:
-            found = aligned(left)
-            gone |= found
-            left = [m for m in left if m[0] not in found]
+    in_block = set().union(*map(aligned, pairs.values()))
+    whole = {m["place"]: m["same_short"] and m["place"] in in_block for m in matches}
     lines, kept, end = text.split("\n"), [], 0
     for k, (a, b, line, _) in enumerate(units(text, min_words)):
-        if k not in gone:
+        if k not in whole:
             kept += lines[a:b]
-        elif not same_short[k]:
+        elif not whole[k]:
             part = lines[a:b]
             part.remove(line)
             kept += part
@@ -133,7 +133,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     @F.pandas_udf("text string, lines int")
     def clean(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(None, 0) if t is None else without_aligned(t, m, min_words) for t, m in zip(texts, found)], columns=["text", "lines"])
+        return pd.DataFrame([(None, 0) if t is None else without_copied(t, m, min_words) for t, m in zip(texts, found)], columns=["text", "lines"])
 
     names = [c for c in docs.columns if c != "removed_lines"]
     hit = F.col("_matches").isNotNull()
