@@ -170,3 +170,14 @@ def test_a_renamed_column_gives_a_warning(spark, caplog, tmp_path):
     ad_spend(spark, sf_dir("sf0.001")).withColumnRenamed("cost", "price").write.parquet(str(tmp_path / "ad_spend.parquet"))
     assert ad_spend(spark, str(tmp_path)).filter("cost IS NOT NULL").count() == 0
     assert "cost" in caplog.text
+
+
+def test_spend_dates_can_be_stored_and_named(spark, tmp_path):
+    # Made-up spend lines for the test.
+    lines = [("1", "2024-03-05"), ("2", "2024-02-30")]
+    spark.createDataFrame(lines, "Campaign_ID string, Date string").write.parquet(str(tmp_path / "spend_export.parquet"))
+    dates = queries.coerce_spend_date(spark, str(tmp_path))
+    assert dates.columns == ["Campaign_ID", "Date", "date"]
+    dates.write.parquet(str(tmp_path / "dates"))
+    assert [tuple(map(str, r)) for r in dates.select("date", "Date").collect()] == [("2024-03-05", "2024-03-05")]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"

@@ -351,7 +351,12 @@ def coerce_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_spend_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed spend date; lines without a readable date are dropped."""
+    """Parsed spend date; lines without a readable date are dropped.
+
+    The result's ``Date`` and ``date`` differ only in case, so it comes from a session that tells them apart.
+    """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.caseSensitive", "true")
     return normalize.coerce_spend_date(_spend_export(spark, data_dir)).select(
         "Campaign_ID", "Date", F.col("spend_date").alias("date"))
 
