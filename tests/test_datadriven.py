@@ -13,6 +13,7 @@ from touchcredit.operators import approx, datadriven, propensity
 from touchcredit.operators.keys import keyed_events
 from touchcredit.plans import queries
 from touchcredit.plans.journeys import Journeys
+from touchcredit.sources.sinks import replace_table
 from touchcredit.sources.tables import web_events
 from tests.conftest import sf_dir
 
@@ -216,3 +217,17 @@ def test_lower_median_exact_on_large_skewed_group(spark):
     for key in ("hot", "small"):
         vals = sorted(v for k, v in rows if k == key)
         assert got[key] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def _visits(spark):
+    # Made-up visits of 40 users over two months; every third user buys in each month.
+    rows = [(f"e{u}-{m}-{k}", f"u{u}", f"2024-0{m}-{10 + k:02d} 08:00:00", "purchase" if u % 3 == 0 and k == 2 else "page_view")
+            for u in range(40) for m in (3, 4) for k in range(3 + u % 4)]
+    return spark.createDataFrame(rows, "event_id string, user_id string, event_ts string, event_type string").withColumn(
+        "event_ts", F.col("event_ts").cast("timestamp_ntz"))
+
+
+def test_buyers_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    scores = {r.user_id: r.score for r in propensity.next_buyers(_visits(spark), "2024-05-01 00:00:00").collect()}
+    assert len(scores) == 40 and scores["u0"] > 0.5 > scores["u1"]

@@ -84,6 +84,8 @@ def next_buyers(events: DataFrame, moment: str, days: int = 30) -> DataFrame:
     past = past.fillna(0.0, ["label"])
     if past.isEmpty():
         return known.select("user_id", F.lit(0.0).alias("score"))
-    assemble = VectorAssembler(inputCols=[c for c in known.columns if c != "user_id"], outputCol="features")
-    model = Pipeline(stages=[assemble, LogisticRegression(regParam=0.01)]).fit(past)
-    return model.transform(known).select("user_id", vector_to_array("probability")[1].alias("score"))
+    features = [c for c in known.columns if c != "user_id"]
+    model = LogisticRegression(regParam=0.01).fit(VectorAssembler(inputCols=features, outputCol="features").transform(past))
+    # The fitted model holds its session, which can't go to the executors once it has observed a write; its numbers can.
+    margin = sum((F.col(c) * float(w) for c, w in zip(features, model.coefficients)), F.lit(0.0)) + F.lit(float(model.intercept))
+    return known.select("user_id", (1 / (1 + F.exp(-margin))).alias("score"))
