@@ -231,3 +231,8 @@ def test_buyers_are_scored_in_a_session_that_has_observed_a_write(spark, tmp_pat
     replace_table(spark.range(3), str(tmp_path))
     scores = {r.user_id: r.score for r in propensity.next_buyers(_visits(spark), "2024-05-01 00:00:00").collect()}
     assert len(scores) == 40 and scores["u0"] > 0.5 > scores["u1"]
+
+
+def test_buyers_are_scored_from_one_row_per_visitor(spark):
+    scores = propensity.next_buyers(_visits(spark), "2024-05-01 00:00:00")
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.operators.datadriven import channel_label
 from touchcredit.schemas import CONVERSION_TYPES, ENTRY
+from touchcredit.sources.sinks import write_scratch
 
 NUMERIC = ("hour", "weekday", "session_num", "duration_s", "browse_events")
 
@@ -56,32 +57,37 @@ def conversion_propensity(features: DataFrame, holdout_suffix: str = "7", seed:
     return scored.select("session_id", vector_to_array("probability")[1].alias("score"))
 
 
-def visitor_features(events: DataFrame, moment: Column) -> DataFrame:
-    """What each visitor with an event before ``moment`` did in the 30 and 7 days before it."""
-    age = F.timestamp_diff("SECOND", F.col("event_ts"), moment) / 86_400
-    past = events.filter(F.col("user_id").isNotNull() & (F.col("event_ts") < moment)).withColumn("_age", age)
+def _history(moment: Column) -> list[Column]:
+    """What a visitor did in the 30 and 7 days before ``moment``; ``idle_days`` is NULL without an event before it."""
+    age = F.when(F.col("event_ts") < moment, F.timestamp_diff("SECOND", F.col("event_ts"), moment) / 86_400)
     counts = {
-        f"{name}_{days}": F.log1p(F.count(F.when((F.col("_age") <= days) & kind, 1)))
+        f"{name}_{days}": F.log1p(F.count(F.when((age <= days) & kind, 1)))
         for days in (7, 30) for name, kind in (("events", F.lit(True)), ("purchases", F.col("event_type") == "purchase"),
                                                ("signups", F.col("event_type") == "signup"))
     }
-    active = F.countDistinct(F.when(F.col("_age") <= 30, F.to_date("event_ts")))
-    return past.groupBy("user_id").agg(*[c.alias(n) for n, c in counts.items()], F.log1p(active).alias("active_days"),
-                                       F.log1p(F.least(F.min("_age"), F.lit(30.0))).alias("idle_days"))
+    # Each of the last 30 days is a bit, so that distinct days need no shuffle of their own.
+    day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(F.to_date(moment), F.to_date("event_ts")))
+    active = F.bit_count(F.coalesce(F.bit_or(F.when(age <= 30, day)), F.lit(0).cast("bigint")))
+    idle = F.when(F.min(age).isNotNull(), F.log1p(F.least(F.min(age), F.lit(30.0))))
+    return [*[c.alias(n) for n, c in counts.items()], F.log1p(active).alias("active_days"), idle.alias("idle_days")]
 
 
 def next_buyers(events: DataFrame, moment: str, days: int = 30) -> DataFrame:
     """Chance that each visitor known at ``moment`` purchases in the ``days`` after it.
 
     Learned from the same number of days before ``moment``, so no later event has a part in
-    any score. Without visitors to learn from, all scores are 0.
+    any score. Without visitors to learn from, all scores are 0. The events are read once, into
+    one row per visitor that holds what to learn from and what to score.
     """
     now = F.lit(moment).cast("timestamp_ntz")
     earlier = now - F.expr(f"INTERVAL {int(days)} DAYS")
-    bought = events.filter((F.col("event_type") == "purchase") & (F.col("event_ts") >= earlier) & (F.col("event_ts") < now))
-    known = visitor_features(events, now)
-    past = visitor_features(events, earlier).join(bought.select("user_id", F.lit(1.0).alias("label")).distinct(), "user_id", "left")
-    past = past.fillna(0.0, ["label"])
+    bought = F.coalesce((F.col("event_type") == "purchase") & (F.col("event_ts") >= earlier), F.lit(False))
+    visitors = write_scratch(
+        events.filter(F.col("user_id").isNotNull() & (F.col("event_ts") < now)).groupBy("user_id").agg(
+            F.struct(*_history(now)).alias("now"), F.struct(*_history(earlier)).alias("past"), F.max(bought.cast("double")).alias("label")),
+        "visitors")
+    known = visitors.select("user_id", "now.*")
+    past = visitors.filter("past.idle_days IS NOT NULL").select("past.*", "label")
     if past.isEmpty():
         return known.select("user_id", F.lit(0.0).alias("score"))
     features = [c for c in known.columns if c != "user_id"]

@@ -575,4 +575,5 @@ SCORING_MOMENT = "2024-05-01 00:00:00"
 
 def next_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each known visitor is to purchase in the next 30 days, to choose whom to retarget."""
-    return propensity.next_buyers(_j(spark, data_dir).events, SCORING_MOMENT)
+    events = keyed_events(web_events(spark, data_dir), ("user_id", "event_ts", "event_type"))
+    return propensity.next_buyers(events, SCORING_MOMENT)
