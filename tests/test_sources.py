@@ -181,3 +181,19 @@ def test_spend_dates_can_be_stored_and_named(spark, tmp_path):
     dates.write.parquet(str(tmp_path / "dates"))
     assert [tuple(map(str, r)) for r in dates.select("date", "Date").collect()] == [("2024-03-05", "2024-03-05")]
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def _events(spark):
+    # Made-up events for the test: one sent twice, one id on two different rows, one without an id.
+    rows = [("a", "u1", "signup"), ("a", "u1", "signup"), ("b", "u1", "purchase"), ("b", "u2", "purchase"), (None, "u3", "page_view")]
+    return spark.createDataFrame(rows, "event_id string, user_id string, event_type string").select(
+        "event_id", "user_id", F.lit("2024-03-05 10:00:00").cast("timestamp_ntz").alias("event_ts"), "event_type",
+        *(F.lit("x").alias(c) for c in ("utm_source", "utm_medium", "utm_campaign", "referrer", "page_url")), F.lit(1).cast("decimal(18,4)").alias("revenue"))
+
+
+def test_load_finds_failing_ids_with_the_rows_it_keeps(spark, tmp_path):
+    loaded = marts.load_raw_events(_events(spark), str(tmp_path))
+    assert loaded.rows == 1 and [r.event_id for r in loaded.table.collect()] == ["a"]
+    held = tmp_path / "_quarantine"
+    assert [r.event_id for r in spark.read.parquet(str(held / "event_ids")).collect()] == ["b"]
+    assert sorted(r.user_id for r in spark.read.parquet(str(held / "raw_web_events")).collect()) == ["u1", "u2", "u3"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.operators import attribution, roi
-from touchcredit.operators.keys import event_key_violations, keyed_events
+from touchcredit.operators.keys import judged_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS, conversion_events, conversion_touchpoints
 from touchcredit.sources.sinks import _VERSION_PREFIX, counting, latest_complete, mark_complete, new_version_id
@@ -42,9 +42,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def quarantined_events(events: DataFrame) -> DataFrame:
-    """Rows withheld from the raw table: NULL ids, and ids shared by rows that differ."""
-    bad_ids = event_key_violations(events).filter(F.col("distinct_rows") > 1).select("event_id")
+def quarantined_events(events: DataFrame, bad_ids: DataFrame) -> DataFrame:
+    """Rows withheld from the raw table: NULL ids, and the ``bad_ids`` shared by rows that differ."""
     return (events.filter(F.col("event_id").isNull())
             .unionByName(events.join(bad_ids, "event_id", "left_semi").select(*schemas.EVENT_COLUMNS)))
 
@@ -57,12 +56,17 @@ class LoadResult:
 
 
 def load_raw_events(events: DataFrame, folder: str) -> LoadResult:
-    """Check the event_id key, quarantine violators beside the table, write the keyed rows."""
-    spark = events.sparkSession
-    quarantine = quarantined_events(events)
-    _write(quarantine, os.path.join(folder, "_quarantine", "raw_web_events"))
-    keyed, seen = counting(keyed_events(events))
+    """Check the event_id key, write the keyed rows, quarantine violators beside the table.
+
+    The rows are shuffled once, for both the check and the table. The ids that fail are written
+    first, so that the planner knows how few they are when it fetches their rows.
+    """
+    judged = judged_events(events).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed, seen = counting(judged.filter("agrees").drop("agrees"))
     table = _write(keyed, os.path.join(folder, "raw_web_events"))
+    bad_ids = _write(judged.filter("NOT agrees").select("event_id"), os.path.join(folder, "_quarantine", "event_ids"))
+    judged.unpersist()
+    _write(quarantined_events(events, bad_ids), os.path.join(folder, "_quarantine", "raw_web_events"))
     rows = seen.get["rows"]
     log.info("loaded raw_web_events: %d rows", rows)
     return LoadResult(table, rows, os.path.join(folder, "raw_web_events"))
