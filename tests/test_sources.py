@@ -197,3 +197,11 @@ def test_load_finds_failing_ids_with_the_rows_it_keeps(spark, tmp_path):
     held = tmp_path / "_quarantine"
     assert [r.event_id for r in spark.read.parquet(str(held / "event_ids")).collect()] == ["b"]
     assert sorted(r.user_id for r in spark.read.parquet(str(held / "raw_web_events")).collect()) == ["u1", "u2", "u3"]
+
+
+def test_attribution_view_is_dated_without_a_join(spark, tmp_path):
+    spend = spark.createDataFrame([], "date date, utm_source string, utm_medium string, utm_campaign string, cost decimal(18,4)")
+    build = marts.build_marts(_events(spark), spend, str(tmp_path))
+    view = build.tables["v_attribution"]
+    assert {str(r.date) for r in view.collect()} == {"2024-03-05"} and view.count() == 3
+    assert "Join" not in view._jdf.queryExecution().executedPlan().toString()

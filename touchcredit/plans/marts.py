@@ -154,17 +154,17 @@ def mart_columns(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def open_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables and views in a build's folder; fails if one of them is missing."""
-    tables = mart_columns({name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)})
-    return tables | view_tables(tables)
+    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in (*RAW, *MARTS)}
+    return mart_columns(tables) | view_tables(tables)
 
 
 def view_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """v_attribution (three models stacked, dated by conversion) and v_roi over the marts."""
-    conv_date = tables["conversions"].select("conversion_id", F.to_date("event_ts").alias("date"))
-    stacked = (tables["attribution_first_touch"].unionByName(tables["attribution_last_touch"])
-               .unionByName(tables["attribution_position"]))
-    v_attribution = stacked.join(conv_date, "conversion_id", "left").select(*attribution.VIEW_COLUMNS)
-    return {"v_attribution": v_attribution, "v_roi": tables["channel_roi"]}
+    """v_attribution (three models stacked, dated by conversion) and v_roi over the marts as written.
+
+    The files of the credit marts hold the conversion's date, so the view needs no join.
+    """
+    stacked = [tables[name].select(*attribution.VIEW_COLUMNS) for name in MARTS if name.startswith("attribution_")]
+    return {"v_attribution": functools.reduce(DataFrame.unionByName, stacked), "v_roi": tables["channel_roi"]}
 
 
 def show_views(tables: dict[str, DataFrame]) -> None:

@@ -116,8 +116,8 @@ def monthly_marts(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     if not months:
         raise FileNotFoundError(f"no complete month under {out}")
     tables = {name: spark.read.parquet(*(os.path.join(m, name) for m in months)) for name in MARTS if name != "sessions"}
-    tables = mart_columns(tables | {"sessions": _sessions(spark, months)})
-    return tables | view_tables(tables)
+    tables["sessions"] = _sessions(spark, months)
+    return mart_columns(tables) | view_tables(tables)
 
 
 def append_months(events: DataFrame, spend: DataFrame, out: str, timeout_minutes: int = 30) -> DataFrame:
