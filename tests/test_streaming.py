@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from touchcredit import schemas
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS
 from touchcredit.plans.journeys import Journeys
@@ -123,3 +124,14 @@ def test_a_batch_writes_only_the_parts_it_changes(spark, tmp_path):
     assert normalized_rows(table.current(spark, before=1).collect()) == normalized_rows(first)
     table.replace(keys(*(u for u, _ in first)), rows([]), 2)
     assert table.current(spark).count() == 0
+
+
+def test_affected_events_are_keyed_once(spark):
+    # Made-up rows for the test: id "b" is on two users' rows, so it counts for neither.
+    rows = [("a", "u1"), ("a", "u1"), ("b", "u1"), ("b", "u2"), ("c", "u2"), ("d", "u3")]
+    landed = spark.createDataFrame(rows, "event_id string, user_id string").select(
+        "*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_WEB_EVENTS if f.name not in ("event_id", "user_id")))
+    affected = spark.createDataFrame([("u1",), ("u3",)], "_akey string")
+    keyed = jobs._keyed_for(landed, affected, F.col("user_id"), ("event_id", "user_id"))
+    assert sorted(map(tuple, keyed.collect())) == [("a", "u1"), ("d", "u3")]
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()

@@ -27,7 +27,7 @@ from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, user_sessions
 from touchcredit.plans.journeys import Journeys
-from touchcredit.sources.sinks import _exists
+from touchcredit.sources.sinks import _exists, write_scratch
 from touchcredit.streaming.landing import Landing, ResultTable
 
 STREAM_COUNT_COLUMNS = ("date", "utm_source", "utm_medium", "utm_campaign", "signups", "purchases", "revenue")
@@ -70,13 +70,15 @@ def _affected(landed: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
     return batch.select(key.alias("_akey")).unionByName(sharing.select(key.alias("_akey"))).distinct()
 
 
-def _keyed_for(landed: DataFrame, affected: DataFrame, key: Column) -> DataFrame:
-    """Keyed events whose key is affected, judged over every landed row of their ids."""
-    hit = F.col("_key").eqNullSafe(F.col("_akey"))
-    rows = landed.withColumn("_key", key).join(affected, hit, "left_semi")
+def _keyed_for(landed: DataFrame, affected: DataFrame, key: Column, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of the keyed events whose key is affected, judged over every landed row of their ids.
+
+    All rows of a keyed event are the same, so one affected row of its id tells that it is affected.
+    They are written once, because the session pass reads them in two branches.
+    """
+    rows = landed.withColumn("_key", key).join(affected, F.col("_key").eqNullSafe(F.col("_akey")), "left_semi")
     ids = rows.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
-    keyed = keyed_events(landed.join(ids, "event_id", "left_semi"))
-    return keyed.withColumn("_key", key).join(affected, hit, "left_semi").drop("_key")
+    return write_scratch(keyed_events(landed, columns, ids), "keyed_events")
 
 
 def _revise(stream: DataFrame, root: str, compute: Callable[[DataFrame], DataFrame], key: Column, result: ResultTable) -> DataFrame:
@@ -87,7 +89,7 @@ def _revise(stream: DataFrame, root: str, compute: Callable[[DataFrame], DataFra
         landing.append(batch, batch_id)
         landed = landing.table(batch.sparkSession, schemas.RAW_WEB_EVENTS)
         affected = _affected(landed, batch, key).persist()
-        result.replace(affected, compute(_keyed_for(landed, affected, key)), batch_id)
+        result.replace(affected, compute(_keyed_for(landed, affected, key, schemas.JOURNEY_COLUMNS)), batch_id)
         affected.unpersist()
 
     _run(stream, root, handle)
@@ -147,7 +149,7 @@ def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
         landing.append(batch, batch_id)
         landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
         affected = _affected(landed, batch, user).persist()
-        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user).select(*schemas.JOURNEY_COLUMNS)).touches), batch_id)
+        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user, schemas.JOURNEY_COLUMNS)).touches), batch_id)
         before, now = credit.current(spark, before=batch_id), credit.current(spark)
         theirs = before.unionByName(now).join(affected, user.eqNullSafe(F.col("_akey")), "left_semi")
         days = theirs.select(F.col("date").alias("_day")).distinct().persist()
