@@ -23,12 +23,13 @@ from touchcredit.operators.keys import keyed_events
 from touchcredit.operators.running_credit import daily_credit_by_model as _by_model
 from touchcredit.operators.sessions import assign_sessions as _assign_sessions
 from touchcredit.operators.sessions import SESSION_COLUMNS
+from touchcredit.operators.sessions import user_sessions as _user_sessions
 from touchcredit.operators.touchpoints import CONVERSION_COLUMNS, TOUCHPOINT_COLUMNS
 from touchcredit.plans import marts, monthly
 from touchcredit.plans.journeys import Journeys
 from touchcredit.streaming import jobs as streaming
 from touchcredit.sources import exports
-from touchcredit.sources.sinks import latest_complete, replace_csv, replace_table, scratch_path, target_path
+from touchcredit.sources.sinks import latest_complete, replace_csv, replace_table, scratch_path, target_path, write_scratch
 from touchcredit.sources.tables import ad_spend, table_path, web_events
 
 log = logging.getLogger(__name__)
@@ -472,8 +473,9 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion probability for held-out sessions (users whose id ends in 7)."""
     j = _j(spark, data_dir)
-    # Fitting and scoring make several passes; sessionise once and keep the features.
-    features = propensity.session_features(j.tagged, j.sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    # Sessions and their browsing are counted apart, and fitting makes several passes: sessionise once and keep the features.
+    tagged = write_scratch(j.tagged.drop("event_id", "revenue", "sessions_by_ts", "first_touch", "last_touch", "session_id"), "tagged")
+    features = propensity.session_features(tagged, _user_sessions(tagged)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder, _ = replace_table(propensity.conversion_propensity(features), scratch_path(spark, "propensity"))
     finally:
