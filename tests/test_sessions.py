@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 from touchcredit.operators import attribution, roi
 from touchcredit.operators.keys import keyed_events
-from touchcredit.operators.sessions import assign_sessions, user_sessions
+from touchcredit.operators.sessions import assign_sessions, continue_sessions, user_sessions
 from touchcredit.operators.touchpoints import conversion_events, conversion_touchpoints
 from touchcredit.plans.journeys import Journeys
 from touchcredit.sources.tables import web_events
@@ -144,3 +144,15 @@ def test_touches_are_the_sessions_started_by_the_conversion(spark):
     want = [(c.conversion_id, n) for c in j.conversions.collect() if c.user_id is not None and c.event_ts is not None
             for n, t in starts[c.user_id] if t is not None and t <= c.event_ts]
     assert sorted(want) == sorted((r.conversion_id, r.touch_order) for r in j.touches.collect())
+
+
+def test_later_events_go_on_from_past_sessions_in_one_pass(spark, golden):
+    """Cut at a midnight that one visit crosses, later events get the sessions and touches of an undivided log."""
+    is_late = F.coalesce(F.col("event_ts") >= "2024-01-02", F.lit(True))
+    whole, past = assign_sessions(golden), user_sessions(assign_sessions(golden.filter(~is_late)))
+    past = spark.createDataFrame(past.collect(), past.schema)
+    late = continue_sessions(golden.filter(is_late), past)
+    assert normalized_rows(late.select(*whole.columns).collect()) == normalized_rows(whole.filter(is_late).collect())
+    assert sorted(r.event_id for r in late.filter("goes_on").collect()) == ["e09", "e14"]
+    windows = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+    assert windows(late) == windows(whole)

@@ -25,18 +25,21 @@ from typing import NamedTuple
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from touchcredit import schemas
 from touchcredit.operators.keys import _row_hashes, keyed_events, keyed_hashes
 from touchcredit.operators.sessions import SESSION_COLUMNS, assign_sessions, continue_sessions, user_sessions
 from touchcredit.operators.touchpoints import conversion_events
 from touchcredit.plans.marts import MARTS, mart_columns, show_views, view_tables, write_credit
-from touchcredit.sources.sinks import latest_complete, mark_complete, new_version_id, scratch_path
+from touchcredit.sources.sinks import filesystem, latest_complete, mark_complete, new_version_id, scratch_path
 
 _PREFIX = "month="
 _LIST_PREFIX = "marts="
 #: Label of the rows without a date. It sorts after every month.
 _UNDATED = "undated"
+#: The rows of a month's events: the keyed events with the hashes that later runs compare.
+_STAGED = StructType([*schemas.RAW_WEB_EVENTS.fields, StructField("_h1", LongType()), StructField("_h2", LongType())])
 _SUMMARY = ("month date, events bigint, spend_lines bigint, sessions_opened bigint, sessions_extended bigint, "
             "conversions bigint, touchpoints bigint")
 
@@ -127,19 +130,24 @@ def append_months(events: DataFrame, spend: DataFrame, out: str, timeout_minutes
     id. Spend lines have no key, so the lines given for a month replace all that it had.
     """
     spark = events.sparkSession
-    shown = _published(spark, out)
-    hashed, lines = _events_now(keyed_hashes(events), events, shown), _spend_now(spend, shown)
+    shown, staged = _published(spark, out), os.path.join(out, f"staged-{new_version_id()}")
+
+    def stage(since: str) -> DataFrame:
+        rows = _events_now(keyed_events(events, schemas.EVENT_COLUMNS), events, [m for m in shown if m.label >= since])
+        return _by_month(rows.select("*", *_hashes(schemas.EVENT_COLUMNS)), F.to_date("event_ts"), since, os.path.join(staged, "events"))
+
+    # The first time every month has to be written, so there is nothing to find out before that.
+    hashed, lines = _events_now(keyed_hashes(events), events, shown) if shown else stage(""), _spend_now(spend, shown)
     contents = list(_contents(hashed, lines.select("date", *_hashes(lines.columns))).items())
     months = [m for m, _ in takewhile(lambda pair: pair[0][:2] == pair[1], zip(shown, contents))]
     if len(contents) > len(months):
         since = contents[len(months)][0]
-        staged = scratch_path(spark, "months")
-        events = _events_now(keyed_events(events), events, [m for m in shown if m.label >= since])
-        events = _by_month(events, F.to_date("event_ts"), since, os.path.join(staged, "events"))
+        if shown:
+            stage(since)
         spend = _by_month(lines, F.col("date"), since, os.path.join(staged, "spend"))
     for label, rows in contents[len(months):]:
         this = F.col("_label") == label
-        folder = _append(events.filter(this).drop("_label"), spend.filter(this).drop("_label"), out, label, [m.folder for m in months], timeout_minutes)
+        folder = _append(os.path.join(staged, "events", f"_label={label}"), spend.filter(this).drop("_label"), out, label, [m.folder for m in months], timeout_minutes)
         months.append(_Month(label, rows, folder))
         if label == contents[-1][0] or all(m.label <= label for m in shown):
             _publish(spark, out, months)
@@ -151,27 +159,36 @@ def append_months(events: DataFrame, spend: DataFrame, out: str, timeout_minutes
     return spark.read.schema(_SUMMARY).parquet(*(os.path.join(m.folder, "summary") for m in months))
 
 
-def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: list[str], timeout_minutes: int) -> str:
-    spark = events.sparkSession
+def _move_events(spark: SparkSession, staged: str, to: str) -> DataFrame:
+    """The events of a month, moved from where this run has staged them; a month without events has no such folder."""
+    fs, source = filesystem(spark, staged)
+    if fs.exists(source):
+        fs.mkdirs(filesystem(spark, os.path.dirname(to))[1])
+        if not fs.rename(source, filesystem(spark, to)[1]):
+            raise OSError(f"cannot move {staged} to {to}")
+    else:
+        spark.createDataFrame([], _STAGED).write.parquet(to)
+    return spark.read.schema(_STAGED).parquet(to)
+
+
+def _append(staged_events: str, spend: DataFrame, out: str, label: str, months: list[str], timeout_minutes: int) -> str:
+    """Write one month's folder from its staged events, which are moved there, and its spend lines."""
+    spark = spend.sparkSession
     month = None if label == _UNDATED else dt.date.fromisoformat(f"{label}-01")
     folder = os.path.join(out, f"{_PREFIX}{label}-{new_version_id()}")
     place = lambda name: os.path.join(folder, name)
-    events.select("*", *_hashes(schemas.EVENT_COLUMNS)).write.parquet(place("events"))
+    events = _move_events(spark, staged_events, place("events"))
     spend.write.parquet(place("spend"))
-    tagged = assign_sessions(events.select(*schemas.JOURNEY_COLUMNS), timeout_minutes).drop("first_touch", "last_touch")
-    if months:
-        tagged = continue_sessions(tagged, _sessions(spark, months), timeout_minutes)
-    else:
-        tagged = tagged.withColumn("goes_on", F.lit(False))
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    journeys = events.select(*schemas.JOURNEY_COLUMNS)
+    tagged = continue_sessions(journeys, _sessions(spark, months), timeout_minutes) if months else assign_sessions(journeys, timeout_minutes)
+    tagged = tagged.drop("first_touch", "last_touch", "goes_on").persist(StorageLevel.MEMORY_AND_DISK)
 
-    seen = user_sessions(tagged).select(*SESSION_COLUMNS)
-    carried = tagged.filter("goes_on").select(F.col("user_id").alias("_user"), F.col("session_num").alias("_num")).distinct()
-    same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("session_num") == F.col("_num"))
-    opened = seen.join(carried, same, "left_anti")
+    seen = user_sessions(tagged).select(*SESSION_COLUMNS, "opened").persist(StorageLevel.MEMORY_AND_DISK)
+    opened, carried = seen.filter("opened").drop("opened"), seen.filter("NOT opened")
     rows = opened
     if months:
-        ends = seen.select(F.col("user_id").alias("_user"), F.col("session_num").alias("_num"), F.col("session_end").alias("_end"))
+        ends = carried.select(F.col("user_id").alias("_user"), F.col("session_num").alias("_num"), F.col("session_end").alias("_end"))
+        same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("session_num") == F.col("_num"))
         waiting = spark.read.parquet(os.path.join(months[-1], "open_sessions")).join(ends, same, "left")
         rows = opened.unionByName(waiting.withColumn("session_end", F.greatest("session_end", "_end")).select(*SESSION_COLUMNS))
     # Only an event within the timeout can still change a session's end.
@@ -184,5 +201,6 @@ def _append(events: DataFrame, spend: DataFrame, out: str, label: str, months: l
     touches = write_credit(conversions, _sessions(spark, [*months, folder]), spend, folder)
     counts = [df.count() for df in (events, spend, opened, carried, conversions, touches)]
     tagged.unpersist()
+    seen.unpersist()
     spark.createDataFrame([(month, *counts)], _SUMMARY).coalesce(1).write.parquet(place("summary"))
     return folder
