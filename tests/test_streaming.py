@@ -135,3 +135,19 @@ def test_affected_events_are_keyed_once(spark):
     keyed = jobs._keyed_for(landed, affected, F.col("user_id"), ("event_id", "user_id"))
     assert sorted(map(tuple, keyed.collect())) == [("a", "u1"), ("d", "u3")]
     assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_first_batch_looks_nothing_up(spark, tmp_path, monkeypatch):
+    """Whatever comes first is all that is known, so only later batches search the landed rows for what they affect."""
+    monkeypatch.setattr(jobs, "_affected", lambda *_: pytest.fail("no rows were landed before"))
+    # Made-up rows for the test: "b" comes twice, and "d" with two users, so it counts for neither.
+    rows = [("a", "u1", 1, "page_view", "x"), ("b", "u1", 2, "purchase", "y"), ("b", "u1", 2, "purchase", "y"), ("c", "u2", 3, "signup", "x"),
+            ("d", "u1", 4, "purchase", "x"), ("d", "u2", 4, "purchase", "x"), (None, "u2", 5, "purchase", "x")]
+    events = spark.createDataFrame(rows, "event_id string, user_id string, day int, event_type string, utm_source string").select(
+        "*", F.expr("timestamp_ntz'2024-03-01 08:00:00' + make_dt_interval(day)").alias("event_ts"))
+    given = set(events.columns)
+    events = events.select(*(F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_WEB_EVENTS))
+    events.write.parquet(str(tmp_path / "in" / "web_events.parquet"))
+    got = jobs.channel_roi(jobs.event_stream(spark, str(tmp_path / "in")), spark.createDataFrame([], schemas.AD_SPEND), str(tmp_path / "roi"))
+    assert sorted((str(r.date), r.utm_source, float(r.conversions)) for r in got.collect()) == [
+        ("2024-03-03", "x", 0.5), ("2024-03-03", "y", 0.5), ("2024-03-04", "x", 1.0)]

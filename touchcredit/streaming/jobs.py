@@ -63,10 +63,10 @@ def event_dedup(stream: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_WEB_EVENTS).parquet(out)
 
 
-def _affected(landed: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
-    """Distinct keys touched by the batch: its own rows and landed rows sharing an id with it."""
+def _affected(earlier: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
+    """Distinct keys touched by the batch: its own rows and earlier rows sharing an id with it."""
     ids = batch.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
-    sharing = landed.join(ids, "event_id", "left_semi")
+    sharing = earlier.join(ids, "event_id", "left_semi")
     return batch.select(key.alias("_akey")).unionByName(sharing.select(key.alias("_akey"))).distinct()
 
 
@@ -81,15 +81,27 @@ def _keyed_for(landed: DataFrame, affected: DataFrame, key: Column, columns: tup
     return write_scratch(keyed_events(landed, columns, ids), "keyed_events")
 
 
+def _land(landing: Landing, batch: DataFrame, batch_id: int, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Land the batch; returns the keys that it affects, persisted, and their keyed events.
+
+    With nothing landed before, every row is affected, so no row has to be looked up.
+    """
+    spark = batch.sparkSession
+    landing.append(batch, batch_id)
+    landed, earlier = landing.table(spark, schemas.RAW_WEB_EVENTS), landing.table(spark, schemas.RAW_WEB_EVENTS, before=batch_id)
+    if earlier is None:
+        return landed.select(key.alias("_akey")).distinct().persist(), keyed_events(landed, schemas.JOURNEY_COLUMNS)
+    affected = _affected(earlier, batch, key).persist()
+    return affected, _keyed_for(landed, affected, key, schemas.JOURNEY_COLUMNS)
+
+
 def _revise(stream: DataFrame, root: str, compute: Callable[[DataFrame], DataFrame], key: Column, result: ResultTable) -> DataFrame:
     """Run the stream; each batch recomputes the result rows of the keys that it touches."""
     landing = Landing(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing.append(batch, batch_id)
-        landed = landing.table(batch.sparkSession, schemas.RAW_WEB_EVENTS)
-        affected = _affected(landed, batch, key).persist()
-        result.replace(affected, compute(_keyed_for(landed, affected, key, schemas.JOURNEY_COLUMNS)), batch_id)
+        affected, keyed = _land(landing, batch, batch_id, key)
+        result.replace(affected, compute(keyed), batch_id)
         affected.unpersist()
 
     _run(stream, root, handle)
@@ -125,7 +137,8 @@ def conversion_counts(stream: DataFrame, root: str) -> DataFrame:
     return _revise(stream, root, conversion_counts_for, F.to_date("event_ts"), ResultTable(root, "counts", "date", schema))
 
 
-CREDIT_SCHEMA = ("conversion_id string, user_id string, date date, conversion_type string, utm_source string, "
+#: What daily credit needs of a credit row. Conversion ids, which do not compress, stay behind.
+CREDIT_SCHEMA = ("user_id string, date date, conversion_type string, utm_source string, "
                  "utm_medium string, utm_campaign string, weight decimal(19,18), "
                  "credit_conversions decimal(19,18), credit_revenue decimal(38,22)")
 
@@ -146,10 +159,8 @@ def channel_roi(stream: DataFrame, spend: DataFrame, root: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landing.append(batch, batch_id)
-        landed = landing.table(spark, schemas.RAW_WEB_EVENTS)
-        affected = _affected(landed, batch, user).persist()
-        credit.replace(affected, attribution.position_based(Journeys(_keyed_for(landed, affected, user, schemas.JOURNEY_COLUMNS)).touches), batch_id)
+        affected, keyed = _land(landing, batch, batch_id, user)
+        credit.replace(affected, attribution.position_based(Journeys(keyed).touches), batch_id)
         before, now = credit.current(spark, before=batch_id), credit.current(spark)
         theirs = before.unionByName(now).join(affected, user.eqNullSafe(F.col("_akey")), "left_semi")
         days = theirs.select(F.col("date").alias("_day")).distinct().persist()

@@ -50,16 +50,18 @@ class Landing:
         batch.write.mode("errorifexists").parquet(attempt)
         mark_complete(spark, attempt)
 
-    def table(self, spark: SparkSession, schema) -> DataFrame:
-        """All landed rows (first complete attempt of every batch)."""
+    def table(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame | None:
+        """All landed rows (first complete attempt of every batch), or those of batches before ``before``: None if there are none."""
         paths = []
         if _exists(spark, self.root):
             fs, hpath = filesystem(spark, self.root)
-            for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
-                found = _complete_attempt(spark, os.path.join(self.root, st.getPath().getName()))
+            for name in sorted(s.getPath().getName() for s in fs.listStatus(hpath)):
+                found = None if before is not None and name >= f"batch={_batch_name(before)}" else _complete_attempt(spark, os.path.join(self.root, name))
                 if found:
                     paths.append(found)
         if not paths:
+            if before is not None:
+                return None
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
